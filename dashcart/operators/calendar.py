@@ -1,0 +1,43 @@
+"""The calendar dimension: one row per day from a start date to a year past ``as_of``."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import labels
+
+
+def dim_date(spark: SparkSession, as_of, start=dt.date(2022, 1, 1)) -> DataFrame:
+    """Calendar rows with ISO and fiscal (April-March) parts and rolling-window flags.
+
+    The rolling flags have no upper bound, so future dates are flagged too.
+    """
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
+    end = as_of + dt.timedelta(days=365)
+    days = (end - start).days + 1
+    d = F.col("full_date")
+    base = spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date"))
+    month = F.month(d)
+    fy_start = F.when(month >= 4, F.year(d)).otherwise(F.year(d) - 1)
+    iso_year = F.expr("extract(YEAROFWEEK FROM full_date)")
+    a = F.lit(as_of)
+    return base.select(
+        F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d,
+        F.year(d).alias("year"), F.quarter(d).alias("quarter_number"),
+        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
+        month.alias("month_number"), F.date_format(d, "MMMM").alias("month_name"),
+        F.date_format(d, "MMM").alias("month_short"), F.weekofyear(d).alias("iso_week_number"),
+        F.dayofweek(d).alias("day_of_week"), F.date_format(d, "EEEE").alias("day_name"),
+        F.date_format(d, "EEE").alias("day_short"), F.dayofmonth(d).alias("day_of_month"),
+        F.dayofyear(d).alias("day_of_year"), F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        fy_start.alias("fiscal_year_start"), F.concat(F.lit("FY"), fy_start.cast("string")).alias("fiscal_year_label"),
+        labels.fiscal_quarter(month).alias("fiscal_quarter"),
+        F.date_format(d, "yyyy-MM").alias("year_month"),
+        F.concat(iso_year.cast("string"), F.lit("-W"), F.lpad(F.weekofyear(d).cast("string"), 2, "0"))
+        .alias("year_week"),
+        (d == a).alias("is_today"), (d >= F.date_sub(a, 7)).alias("is_last_7d"),
+        (d >= F.date_sub(a, 30)).alias("is_last_30d"), (d >= F.date_sub(a, 90)).alias("is_last_90d"))
