@@ -42,18 +42,22 @@ def safe_div(num, den) -> Column:
     return F.try_divide(num, den)
 
 
-def as_dec(c, scale: int = 2) -> Column:
-    return F.col(c).cast(DecimalType(38, scale)) if isinstance(c, str) else c.cast(DecimalType(38, scale))
+def as_dec(c, scale: int = 6, precision: int = 24) -> Column:
+    """Cast to a decimal narrow enough that Spark keeps 14+ fraction digits when dividing by it."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast(DecimalType(precision, scale))
 
 
 def ratio_round(num, den, places: int, scale_by: int = 1) -> Column:
     """Round ``scale_by * num / den`` half up to ``places`` digits, as a double.
 
-    The division runs on decimals so that the half-up rounding is exact (a double
-    such as 1.005 would otherwise round down); NULL on a zero or NULL divisor.
+    The division runs on narrow decimals, so the quotient keeps at least 14
+    fraction digits and the half-up rounding is exact (a double such as 1.005
+    would otherwise round down, and a wide decimal would be rounded twice);
+    NULL on a zero or NULL divisor.
     """
-    n = F.lit(scale_by).cast(DecimalType(10, 0)) * as_dec(num, 6) if scale_by != 1 else as_dec(num, 6)
-    q = F.try_divide(n, as_dec(den, 6))
+    n = as_dec(num) if scale_by == 1 else as_dec(as_dec(num) * scale_by)
+    q = F.try_divide(n, as_dec(den))
     return F.round(q, places).cast("double")
 
 
@@ -73,16 +77,18 @@ def round_money(c) -> Column:
 
 def mean_round(col, places: int) -> Column:
     """Mean of a numeric column rounded half up, computed as exact sum / count."""
-    s = F.sum(as_dec(col, 6))
-    n = F.count(col)
-    return F.round(F.try_divide(s, n.cast(DecimalType(38, 0))), places).cast("double")
+    c = F.col(col) if isinstance(col, str) else col
+    s = as_dec(F.sum(as_dec(c)))
+    n = F.count(c)
+    return F.round(F.try_divide(s, n.cast(DecimalType(20, 0))), places).cast("double")
 
 
 def mean_money(col) -> Column:
     """Mean of a money column rounded half up to 2 places, kept as decimal(18,2)."""
-    s = F.sum(col)
-    n = F.count(col)
-    return F.round(F.try_divide(s.cast(DecimalType(38, 6)), n.cast(DecimalType(38, 0))), 2).cast(MONEY)
+    c = F.col(col) if isinstance(col, str) else col
+    s = as_dec(F.sum(c), 4)
+    n = F.count(c)
+    return F.round(F.try_divide(s, n.cast(DecimalType(20, 0))), 2).cast(MONEY)
 
 
 def surrogate_key(*cols) -> Column:

@@ -185,3 +185,90 @@ def check_sequential(df: DataFrame, col: str, by: str, step: int = 1, unit: str
 def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:
     """Column combinations seen more than once (NULLs group together)."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1)
+
+
+# Reference SQL for the project's default data tests (DuckDB over the raw tables,
+# staging CTEs added by ``staging.with_staging``).
+ORDERS_WITHOUT_STORE_SQL = "SELECT * FROM delivery_orders WHERE store_id IS NULL"
+
+REPEATED_CUSTOMER_IDS_SQL = """
+SELECT customer_id AS unique_field, count(*) AS n_records FROM customers
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+"""
+
+UNEXPECTED_STATUSES_SQL = """
+SELECT order_status AS value_field, count(*) AS n_records FROM stg_orders
+WHERE order_status IS NOT NULL AND order_status NOT IN ('DELIVERED', 'CANCELLED', 'FAILED_DELIVERY')
+GROUP BY order_status
+"""
+
+QUANTITY_OUT_OF_RANGE_SQL = "SELECT * FROM stg_order_items WHERE quantity < 1 OR quantity > 50"
+
+STORES_WITHOUT_DELIVERY_TIMES_SQL = """
+SELECT store_id, count(*) AS rows FROM stg_orders GROUP BY store_id HAVING count(actual_delivery_minutes) = 0
+"""
+
+DISCOUNT_ABOVE_REVENUE_SQL = "SELECT order_id, revenue, discount FROM stg_orders WHERE NOT (discount <= revenue)"
+
+FORBIDDEN_EVENT_TYPES_SQL = """
+SELECT DISTINCT event_type AS value_field FROM stg_events WHERE event_type IN ('app_open', 'search')
+"""
+
+SINGLE_RIDER_STORES_SQL = """
+SELECT store_id, min(rider_id) AS rider_id FROM stg_orders
+WHERE order_status = 'DELIVERED' AND rider_id IS NOT NULL
+GROUP BY store_id HAVING count(DISTINCT rider_id) = 1
+"""
+
+EMPTY_FIRST_NAMES_SQL = "SELECT customer_id, first_name FROM stg_customers WHERE trim(first_name) = ''"
+
+LOW_DELIVERY_TIME_FILL_SQL = """
+SELECT store_id, count(actual_delivery_minutes) / count(*) AS fill_rate FROM stg_orders
+WHERE order_status = 'DELIVERED' GROUP BY store_id
+HAVING count(actual_delivery_minutes) / count(*) < 0.99 OR count(actual_delivery_minutes) / count(*) > 1
+"""
+
+STALE_STORES_SQL = """
+SELECT store_id, max(order_timestamp) AS latest FROM stg_orders GROUP BY store_id
+HAVING max(order_timestamp) IS NULL OR max(order_timestamp) < TIMESTAMP '2026-06-29 00:00:00'
+"""
+
+SPEND_DAY_GAPS_SQL = """
+SELECT channel, spend_date, previous_date FROM (
+  SELECT channel, spend_date, lag(spend_date) OVER (PARTITION BY channel ORDER BY spend_date) AS previous_date
+  FROM stg_marketing_spend WHERE spend_date IS NOT NULL) t
+WHERE previous_date IS NOT NULL AND spend_date <> previous_date + INTERVAL 1 DAY
+"""
+
+REPEATED_SPEND_DAYS_SQL = """
+SELECT spend_date, channel, count(*) AS n_records FROM stg_marketing_spend
+GROUP BY spend_date, channel HAVING count(*) > 1
+"""
+
+ISSUES_NOT_BELOW_LINES_SQL = """
+SELECT a.product_id, a.rows_a, b.rows_b
+FROM (SELECT product_id, count(*) AS rows_a FROM stg_order_issues GROUP BY product_id) a
+JOIN (SELECT product_id, count(*) AS rows_b FROM stg_order_items GROUP BY product_id) b
+  ON a.product_id IS NOT DISTINCT FROM b.product_id
+WHERE a.rows_a >= b.rows_b
+"""
+
+PRICE_DISAGREEMENTS_SQL = """
+WITH a AS (SELECT DISTINCT product_id, selling_price AS price FROM stg_products),
+     b AS (SELECT DISTINCT product_id, unit_price AS price FROM stg_order_items)
+SELECT *, 'a_minus_b' AS which_diff FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT *, 'b_minus_a' AS which_diff FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+_ORPHANS = """SELECT '{rel}' AS relation, c.{col} AS child_value, count(*) AS rows FROM {child} c
+WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {field} FROM {parent} WHERE {field} IS NOT NULL)
+GROUP BY c.{col}"""
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(_ORPHANS.format(rel=r, child=c, col=k, parent=p, field=f) for r, c, k, p, f in [
+    ("orders.customer_id", "stg_orders", "customer_id", "stg_customers", "customer_id"),
+    ("orders.store_id", "stg_orders", "store_id", "stg_dark_stores", "store_id"),
+    ("orders.rider_id", "stg_orders", "rider_id", "stg_delivery_partners", "rider_id"),
+    ("order_items.order_id", "stg_order_items", "order_id", "stg_orders", "order_id"),
+    ("order_items.product_id", "stg_order_items", "product_id", "stg_products", "product_id"),
+    ("order_issues.order_id", "stg_order_issues", "order_id", "stg_orders", "order_id"),
+    ("events.customer_id", "stg_events", "customer_id", "stg_customers", "customer_id")])

@@ -19,7 +19,7 @@ from ..functions import labels
 from ..functions.expr import MONEY, mean_money, mean_round, pct, round_money
 from .orders import CANCELLED, DELIVERED, issue_rollup
 from .ranking import add_ntile
-from .staging import DEFAULT_AS_OF
+from .staging import DEFAULT_AS_OF, half_up_sql
 
 
 def _date(d) -> dt.date:
@@ -279,3 +279,32 @@ LTV_DROPPED = ["customer_sk", "first_name", "last_name", "home_store_id", "rfm_s
 def customer_ltv(dim: DataFrame) -> DataFrame:
     """Customers who have bought, with history, segment, churn tier and value tier (past revenue, not a forecast)."""
     return dim.where(F.col("total_orders") > 0).drop(*LTV_DROPPED)
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
+CANCELLATION_SQL = f"""
+SELECT customer_id, count(DISTINCT order_id) AS total_orders_all,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled_orders,
+       {half_up_sql("100 * count(*) FILTER (WHERE order_status = 'CANCELLED')", "count(DISTINCT order_id)", 2)}
+            AS cancellation_rate_pct
+FROM stg_orders GROUP BY customer_id
+"""
+
+_MODE_SQL = """(SELECT t.v FROM (SELECT o2.{col} AS v, count(*) AS n FROM stg_orders o2
+  WHERE o2.customer_id = o.customer_id AND o2.order_status = 'DELIVERED' AND o2.{col} IS NOT NULL
+  GROUP BY o2.{col}) t ORDER BY t.n DESC, t.v LIMIT 1)"""
+
+PREFERENCES_SQL = f"""
+SELECT customer_id, {_MODE_SQL.format(col='payment_method')} AS preferred_payment_method,
+       {_MODE_SQL.format(col='platform')} AS preferred_platform
+FROM (SELECT DISTINCT customer_id FROM stg_orders WHERE order_status = 'DELIVERED') o
+"""
+
+RECENT_ENGAGEMENT_SQL = """
+SELECT customer_id, count(*) AS events_30d, count(*) FILTER (WHERE event_type = 'page_view') AS page_views_30d,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_carts_30d,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases_30d,
+       count(DISTINCT event_date) AS active_days_30d
+FROM stg_events WHERE customer_id IS NOT NULL AND event_date >= DATE '2026-06-01'
+GROUP BY customer_id
+"""

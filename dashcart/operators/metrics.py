@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.expr import MONEY, frac, round_money
 from .orders import DELIVERED
+from .staging import half_up_sql
 
 REVENUE_DAILY_KEYS = ["order_date", "order_year", "order_month", "order_week", "order_hour", "customer_state",
                       "customer_city", "store_city", "store_locality", "platform", "payment_method",
@@ -73,8 +74,7 @@ def revenue_daily(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.col("total_items_sold").cast("bigint").alias("total_items_sold"),
         frac(F.col("total_items_sold"), F.col("delivered_orders"), 1).alias("avg_basket_size"),
         frac(gross, F.col("delivered_orders"), 2).alias("avg_order_value"),
-        F.round(F.try_divide(F.col("_min_sum"), F.col("_min_n").cast(DecimalType(38, 0))), 1).cast("double")
-        .alias("avg_delivery_minutes"),
+        frac(F.col("_min_sum"), F.col("_min_n"), 1).alias("avg_delivery_minutes"),
         frac(F.col("_on_time"), F.col("_dlv_rows"), 4).alias("on_time_pct"),
         frac(F.col("delivered_orders"), F.col("total_orders"), 4).alias("fulfilment_rate_pct"),
         F.col("orders_with_issues").cast("bigint").alias("orders_with_issues"),
@@ -136,10 +136,14 @@ def marketing_attribution(spend: DataFrame, orders: DataFrame) -> DataFrame:
     n_orders = F.when(known, F.coalesce(F.col("_dlv_orders"), F.lit(0)))
     s, total = F.col("spend_inr"), F.col("_day_spend")
     share_ok = total != 0
-    attributed_rev = F.when(share_ok, F.try_divide(s * rev, total))
-    attributed_orders = F.when(share_ok, F.try_divide(s * n_orders.cast(DecimalType(20, 0)), total))
-    roas = F.when(share_ok & (s != 0), F.try_divide(rev, total))
-    cac = F.when(share_ok & (s != 0) & (n_orders != 0), F.try_divide(total, n_orders.cast(DecimalType(20, 0))))
+    # Narrow decimal operands keep 12+ fraction digits in each quotient, so the
+    # final half-up rounding is exact.
+    narrow = DecimalType(22, 2)
+    total_n = total.cast(narrow)
+    attributed_rev = F.when(share_ok, F.try_divide((s * rev).cast(DecimalType(28, 4)), total_n))
+    attributed_orders = F.when(share_ok, F.try_divide((s * n_orders.cast(DecimalType(20, 0))).cast(narrow), total_n))
+    roas = F.when(share_ok & (s != 0), F.try_divide(rev, total_n))
+    cac = F.when(share_ok & (s != 0) & (n_orders != 0), F.try_divide(total_n, n_orders.cast(DecimalType(20, 0))))
     return j.select(
         "spend_date", "channel", "spend_inr", "impressions", "clicks", "app_installs", "cpc_inr", "ctr_pct",
         F.round(F.try_divide(s, F.col("app_installs").cast(DecimalType(20, 0))), 2).cast(MONEY)
@@ -149,3 +153,35 @@ def marketing_attribution(spend: DataFrame, orders: DataFrame) -> DataFrame:
         F.round(roas, 2).cast("double").alias("roas"),
         F.round(cac, 2).cast("double").alias("cac_inr"))
 
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
+def _distinct_with(event_type: str | None) -> str:
+    flt = f" FILTER (WHERE event_type = '{event_type}')" if event_type else ""
+    return f"count(DISTINCT customer_id){flt}"
+
+
+DAILY_FUNNEL_SQL = f"""
+SELECT event_date, count(*) AS total_events, {_distinct_with(None)} AS unique_visitors,
+       {_distinct_with('page_view')} AS page_viewers, {_distinct_with('add_to_cart')} AS add_to_carters,
+       {_distinct_with('reorder_click')} AS reorder_clickers, {_distinct_with('purchase')} AS purchasers,
+       {half_up_sql(_distinct_with('add_to_cart'), _distinct_with('page_view'), 4)} AS view_to_cart_pct,
+       {half_up_sql(_distinct_with('purchase'), _distinct_with('page_view'), 4)} AS overall_conversion_pct,
+       {half_up_sql(_distinct_with('purchase'), _distinct_with('add_to_cart'), 4)} AS cart_to_purchase_pct,
+       {half_up_sql(_distinct_with('reorder_click'), _distinct_with(None), 4)} AS reorder_click_rate_pct
+FROM stg_events WHERE customer_id IS NOT NULL AND customer_id <> ''
+GROUP BY event_date
+"""
+
+FUNNEL_STAGES_SQL = """
+WITH c AS (SELECT event_date,
+       count(DISTINCT customer_id) FILTER (WHERE event_type = 'page_view') AS p,
+       count(DISTINCT customer_id) FILTER (WHERE event_type = 'add_to_cart') AS a,
+       count(DISTINCT customer_id) FILTER (WHERE event_type = 'reorder_click') AS r,
+       count(DISTINCT customer_id) FILTER (WHERE event_type = 'purchase') AS u
+  FROM stg_events WHERE customer_id IS NOT NULL AND customer_id <> '' GROUP BY event_date)
+SELECT event_date, 'Page Views' AS stage_name, 1 AS stage_order, p AS user_count FROM c
+UNION ALL SELECT event_date, 'Add to Cart', 2, a FROM c
+UNION ALL SELECT event_date, 'Reorder Click', 3, r FROM c
+UNION ALL SELECT event_date, 'Purchase', 4, u FROM c
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import labels
 from ..functions.expr import MONEY, frac, mean_round, round_money, upper_trim
 from .orders import CANCELLED, DELIVERED
+from .staging import half_up_sql
 
 
 def store_fleet(riders: DataFrame) -> DataFrame:
@@ -128,3 +129,39 @@ def dim_riders(riders: DataFrame, stores: DataFrame, orders: DataFrame,
     out = j.select("*", labels.rider_performance_tier("on_time_pct").alias("performance_tier"),
                    labels.experience_tier("total_deliveries").alias("experience_tier"))
     return out.select(*DIM_RIDER_COLUMNS)
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
+STORE_FLEET_SQL = """
+SELECT home_store_id AS store_id, count(DISTINCT rider_id) AS total_riders,
+       count(*) FILTER (WHERE vehicle_type = 'Electric Scooter') AS electric_scooter_riders,
+       count(*) FILTER (WHERE vehicle_type = 'Bike') AS bike_riders,
+       count(*) FILTER (WHERE vehicle_type = 'Bicycle') AS bicycle_riders
+FROM stg_delivery_partners GROUP BY home_store_id
+"""
+
+STORE_ORDER_STATS_SQL = f"""
+SELECT store_id, count(DISTINCT order_id) AS total_orders,
+       count(*) FILTER (WHERE order_status = 'DELIVERED') AS delivered_orders,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled_orders,
+       {half_up_sql("sum(actual_delivery_minutes) FILTER (WHERE order_status = 'DELIVERED')",
+                    "count(actual_delivery_minutes) FILTER (WHERE order_status = 'DELIVERED')", 1)}
+            AS avg_delivery_minutes,
+       {half_up_sql("count(*) FILTER (WHERE order_status = 'DELIVERED' AND is_on_time)",
+                    "count(*) FILTER (WHERE order_status = 'DELIVERED')", 4)} AS on_time_pct,
+       CAST(round(sum(revenue), 2) AS DECIMAL(18, 2)) AS total_revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM stg_orders GROUP BY store_id
+"""
+
+RIDER_STATS_SQL = f"""
+SELECT rider_id, count(DISTINCT order_id) AS total_deliveries,
+       {half_up_sql("sum(actual_delivery_minutes)", "count(actual_delivery_minutes)", 1)} AS avg_delivery_minutes,
+       {half_up_sql("count(*) FILTER (WHERE is_on_time)", "count(DISTINCT order_id)", 4)} AS on_time_pct,
+       CAST(round(sum(revenue), 2) AS DECIMAL(18, 2)) AS total_order_revenue,
+       min(order_date) AS first_delivery_date, max(order_date) AS last_delivery_date,
+       date_diff('day', min(order_date), max(order_date)) AS active_span_days,
+       {half_up_sql("count(DISTINCT order_id)", "count(DISTINCT order_date)", 1)} AS avg_deliveries_per_day
+FROM stg_orders WHERE order_status = 'DELIVERED' AND rider_id IS NOT NULL AND rider_id <> ''
+GROUP BY rider_id
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import labels
 from ..functions.expr import MONEY, pct, round_money, sunday_week
+from .staging import cents_sql, half_up_sql
 
 DELIVERED, CANCELLED, FAILED = "DELIVERED", "CANCELLED", "FAILED_DELIVERY"
 
@@ -216,3 +217,56 @@ def calendar_bounds(as_of, start=dt.date(2022, 1, 1)):
     start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
     return start, as_of + dt.timedelta(days=365)
 
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
+BASKET_ROLLUP_SQL = """
+SELECT order_id, sum(quantity) AS total_items_quantity, CAST(sum(line_revenue) AS DECIMAL(18, 2)) AS items_revenue,
+       count(DISTINCT product_id) AS unique_products, count(*) FILTER (WHERE is_substituted) AS substituted_item_count,
+       bool_or(is_substituted) AS has_substitution
+FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+_ISSUE_ROLLUP_SQL = """
+SELECT {key}, count(issue_id) AS {count_name}, CAST(sum(refund_amount) AS DECIMAL(18, 2)) AS total_refund_amount,
+       (SELECT t.issue_type FROM (SELECT i2.issue_type, count(*) AS n FROM stg_order_issues i2
+         WHERE i2.{key} IS NOT DISTINCT FROM i.{key} AND i2.issue_type IS NOT NULL GROUP BY i2.issue_type) t
+        ORDER BY t.n DESC, t.issue_type LIMIT 1) AS {type_name}
+FROM stg_order_issues i GROUP BY {key}
+"""
+ISSUES_PER_ORDER_SQL = _ISSUE_ROLLUP_SQL.format(key="order_id", count_name="issue_count",
+                                                 type_name="primary_issue_type")
+ISSUES_PER_PRODUCT_SQL = _ISSUE_ROLLUP_SQL.format(key="product_id", count_name="total_issues",
+                                                   type_name="top_issue_type")
+
+DELIVERY_PERFORMANCE_SQL = """
+SELECT order_id, order_status, promised_delivery_minutes, actual_delivery_minutes, is_on_time,
+       CASE WHEN order_status <> 'DELIVERED' OR actual_delivery_minutes IS NULL THEN NULL
+            WHEN actual_delivery_minutes > promised_delivery_minutes
+            THEN actual_delivery_minutes - promised_delivery_minutes ELSE 0 END AS delivery_delay_minutes,
+       CASE WHEN order_status <> 'DELIVERED' THEN 'Not Delivered' WHEN actual_delivery_minutes IS NULL THEN 'Unknown'
+            WHEN actual_delivery_minutes <= 10 THEN '0-10 min' WHEN actual_delivery_minutes <= 15 THEN '11-15 min'
+            WHEN actual_delivery_minutes <= 20 THEN '16-20 min' ELSE '20+ min' END AS delivery_time_bucket
+FROM stg_orders
+"""
+
+ORDER_MONEY_SQL = f"""
+SELECT o.order_id, o.revenue, coalesce(o.discount, 0) AS discount, coalesce(o.delivery_fee, 0) AS delivery_fee,
+       coalesce(r.refund, 0) AS refund_amount,
+       CAST(round(o.revenue + coalesce(o.delivery_fee, 0), 2) AS DECIMAL(18, 2)) AS gross_revenue,
+       CAST(round(o.revenue + coalesce(o.delivery_fee, 0) - coalesce(o.discount, 0) - coalesce(r.refund, 0), 2)
+            AS DECIMAL(18, 2)) AS net_revenue,
+       CASE WHEN o.revenue > 0 THEN {half_up_sql(f"100 * {cents_sql('coalesce(o.discount, 0)')}",
+                                                 cents_sql('o.revenue'), 2)} END AS discount_pct
+FROM stg_orders o
+LEFT JOIN (SELECT order_id, sum(refund_amount) AS refund FROM stg_order_issues GROUP BY order_id) r
+  ON o.order_id = r.order_id
+"""
+
+CALENDAR_PROMO_SQL = """
+SELECT order_id, CAST(order_datetime AS DATE) AS order_date,
+       (day(order_datetime) IN (1, 2, 15, 16)
+        OR CAST(order_datetime AS DATE) >= last_day(CAST(order_datetime AS DATE)) - INTERVAL 1 DAY)
+       AS is_calendar_promo
+FROM delivery_orders WHERE order_datetime IS NOT NULL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import labels
 from ..functions.expr import MONEY, mean_money, pct, ratio_round, round_money
 from .orders import DELIVERED, issue_rollup
+from .staging import cents_sql, half_up_sql
 
 
 def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -102,3 +103,20 @@ def dim_products(products: DataFrame, profitability: DataFrame) -> DataFrame:
 def product_performance(dim: DataFrame) -> DataFrame:
     """The product scorecard: the dimension without its surrogate key and shelf life days."""
     return dim.drop("product_sk", "shelf_life_days")
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
+PRODUCT_SALES_SQL = f"""
+SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders, sum(i.quantity) AS total_units_sold,
+       count(DISTINCT i.item_id) AS total_line_items, CAST(round(sum(i.line_revenue), 2) AS DECIMAL(18, 2))
+            AS total_revenue,
+       CAST({half_up_sql(f"sum({cents_sql('i.unit_price')})", "count(i.unit_price)", 0)} / 100 AS DECIMAL(18, 2))
+            AS avg_selling_price,
+       count(*) FILTER (WHERE i.is_substituted) AS substitution_count,
+       {half_up_sql("100 * count(*) FILTER (WHERE i.is_substituted)", "count(DISTINCT i.item_id)", 2)}
+            AS substitution_rate_pct,
+       min(o.order_date) AS first_sold_date, max(o.order_date) AS last_sold_date,
+       date_diff('day', min(o.order_date), max(o.order_date)) AS selling_span_days
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id AND o.order_status = 'DELIVERED'
+GROUP BY i.product_id
+"""

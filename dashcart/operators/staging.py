@@ -135,3 +135,117 @@ def clean_spend(raw: DataFrame) -> DataFrame:
                     "spend_inr", "impressions", "clicks", "app_installs",
                     F.round(F.try_divide(F.col("spend_inr"), clicks), 4).cast(d4).alias("cpc_inr"),
                     F.round(F.try_divide(clicks * 100, impressions), 4).cast(d4).alias("ctr_pct")))
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each staging job returns.
+def _title_sql(x: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower(trim({x})), ' '), "
+            f"lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')")
+
+
+def half_up_sql(num: str, den: str, places: int) -> str:
+    """SQL for num / den rounded half up to ``places`` digits, in exact integer arithmetic.
+
+    ``num`` and ``den`` must be non-negative integer expressions; NULL when den is 0.
+    """
+    k = 10 ** places
+    return (f"(CAST((CAST({num} AS HUGEINT) * {2 * k} + CAST({den} AS HUGEINT)) "
+            f"// nullif(2 * CAST({den} AS HUGEINT), 0) AS DOUBLE) / {k})")
+
+
+def cents_sql(x: str) -> str:
+    return f"CAST(round({x} * 100) AS HUGEINT)"
+
+
+STAGED_ORDERS_SQL = """
+SELECT order_id, customer_id, store_id, rider_id, order_datetime AS order_timestamp,
+       CAST(order_datetime AS DATE) AS order_date, upper(trim(status)) AS order_status,
+       upper(trim(payment_method)) AS payment_method,
+       upper(substr(trim(platform), 1, 1)) || lower(substr(trim(platform), 2)) AS platform,
+       promised_delivery_minutes, CAST(round(actual_delivery_minutes) AS BIGINT) AS actual_delivery_minutes,
+       is_on_time, item_count, revenue, discount, delivery_fee
+FROM delivery_orders
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_datetime IS NOT NULL
+"""
+
+STAGED_ORDER_ITEMS_SQL = """
+SELECT order_item_id AS item_id, order_id, product_id, quantity, unit_price, is_substituted,
+       CAST(round(quantity * unit_price, 2) AS DECIMAL(18, 2)) AS line_revenue
+FROM order_items
+WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL
+"""
+
+STAGED_CUSTOMERS_SQL = """
+SELECT customer_id, trim(string_split(name, ' ')[1]) AS first_name, trim(string_split(name, ' ')[2]) AS last_name,
+       CASE WHEN instr(email, '@') > 0 THEN lower(split_part(email, '@', 1) || '_' || customer_id || '@'
+            || split_part(email, '@', 2)) END AS email,
+       upper(trim(state)) AS state_name, upper(trim(city)) AS city_name, trim(home_locality) AS home_locality,
+       upper(trim(home_store_id)) AS home_store_id, is_pass_member, signup_date,
+       date_diff('day', signup_date, DATE '2026-07-01') AS days_since_signup
+FROM customers
+WHERE customer_id IS NOT NULL AND email IS NOT NULL
+"""
+
+STAGED_PRODUCTS_SQL = """
+SELECT product_id, trim(product_name) AS product_name, trim(category) AS category_name, trim(brand) AS brand_name,
+       lower(trim(pack_size)) AS pack_size, mrp, selling_price, cost_price, is_perishable, shelf_life_days
+FROM products
+WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+"""
+
+STAGED_STORES_SQL = """
+SELECT store_id, upper(trim(city)) AS city_name, upper(trim(state)) AS state_name, upper(trim(locality)) AS locality,
+       CAST(latitude AS DECIMAL(12, 6)) AS latitude, CAST(longitude AS DECIMAL(12, 6)) AS longitude, sku_capacity,
+       CAST(delivery_radius_km AS DECIMAL(12, 6)) AS delivery_radius_km, launch_date,
+       date_diff('day', launch_date, DATE '2026-07-01') AS days_since_launch
+FROM dark_stores
+WHERE store_id IS NOT NULL
+"""
+
+STAGED_RIDERS_SQL = f"""
+SELECT rider_id, trim(name) AS full_name, trim(string_split(name, ' ')[1]) AS first_name,
+       trim(string_split(name, ' ')[2]) AS last_name, upper(trim(store_id)) AS home_store_id,
+       upper(trim(city)) AS city_name, {_title_sql('vehicle_type')} AS vehicle_type, join_date,
+       date_diff('day', join_date, DATE '2026-07-01') AS days_since_join
+FROM delivery_partners
+WHERE rider_id IS NOT NULL
+"""
+
+STAGED_ISSUES_SQL = f"""
+SELECT issue_id, order_id, product_id, reported_at, CAST(reported_at AS DATE) AS reported_date,
+       {_title_sql('issue_type')} AS issue_type, {_title_sql('resolution')} AS resolution, resolved_same_day,
+       refund_amount
+FROM order_issues
+WHERE issue_id IS NOT NULL
+"""
+
+STAGED_EVENTS_SQL = """
+SELECT event_id, customer_id, lower(trim(event_type)) AS event_type, event_timestamp,
+       CAST(event_timestamp AS DATE) AS event_date
+FROM app_events
+WHERE event_id IS NOT NULL AND event_timestamp IS NOT NULL
+"""
+
+STAGED_SPEND_SQL = f"""
+SELECT spend_id, "date" AS spend_date, lower(trim(channel)) AS channel, spend_inr, impressions, clicks, app_installs,
+       CAST({half_up_sql(cents_sql('spend_inr'), '100 * clicks', 4)} AS DECIMAL(18, 4)) AS cpc_inr,
+       CAST({half_up_sql('100 * clicks', 'impressions', 4)} AS DECIMAL(18, 4)) AS ctr_pct
+FROM marketing_spend
+WHERE spend_id IS NOT NULL
+"""
+
+
+def with_staging(sql: str) -> str:
+    """Prefix a query with the staging CTEs it may reference (stg_orders, stg_order_items, ...)."""
+    ctes = {"stg_orders": STAGED_ORDERS_SQL, "stg_order_items": STAGED_ORDER_ITEMS_SQL,
+            "stg_customers": STAGED_CUSTOMERS_SQL, "stg_products": STAGED_PRODUCTS_SQL,
+            "stg_dark_stores": STAGED_STORES_SQL, "stg_delivery_partners": STAGED_RIDERS_SQL,
+            "stg_order_issues": STAGED_ISSUES_SQL, "stg_events": STAGED_EVENTS_SQL,
+            "stg_marketing_spend": STAGED_SPEND_SQL}
+    used = [f"{n} AS ({q})" for n, q in ctes.items() if n in sql]
+    if not used:
+        return sql
+    body = sql.strip()
+    if body[:4].upper() == "WITH":
+        return "WITH " + ",\n".join(used) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(used) + "\n" + body

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import calendar, churn, customers, metrics, operations, orders, products, staging
+from ..operators import churn, dates, customers, metrics, operations, orders, products, staging
 from ..sources.raw import RawTables
 
 DEFAULT_AS_OF = staging.DEFAULT_AS_OF
@@ -133,7 +133,7 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return calendar.dim_date(self.spark, self.as_of, self.calendar_start)
+        return dates.dim_date(self.spark, self.as_of, self.calendar_start)
 
     @cached_property
     def primary_product(self) -> DataFrame:

@@ -1,12 +1,64 @@
 """Reference SQL for the queries whose result plain SQL can state.
 
 Each constant lives beside the code of its query; this module only gathers
-them by query name. The SQL is written for DuckDB over the raw tables
-registered as views under their own names.
+them by query name and prefixes the staging CTEs they use. The SQL is written
+for DuckDB over the raw tables registered as views under their own names.
 """
 
 from __future__ import annotations
 
+from .operators import checks, customers, metrics, operations, orders, products, staging, utilities
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    plain = {
+        "clean_orders": staging.STAGED_ORDERS_SQL,
+        "clean_order_items": staging.STAGED_ORDER_ITEMS_SQL,
+        "clean_customers": staging.STAGED_CUSTOMERS_SQL,
+        "clean_products": staging.STAGED_PRODUCTS_SQL,
+        "clean_stores": staging.STAGED_STORES_SQL,
+        "clean_riders": staging.STAGED_RIDERS_SQL,
+        "clean_issues": staging.STAGED_ISSUES_SQL,
+        "clean_events": staging.STAGED_EVENTS_SQL,
+        "clean_spend": staging.STAGED_SPEND_SQL,
+        "basket_rollup": orders.BASKET_ROLLUP_SQL,
+        "issue_rollup_by_order": orders.ISSUES_PER_ORDER_SQL,
+        "issue_rollup_by_product": orders.ISSUES_PER_PRODUCT_SQL,
+        "delivery_performance": orders.DELIVERY_PERFORMANCE_SQL,
+        "order_financials": orders.ORDER_MONEY_SQL,
+        "promo_day_flag": orders.CALENDAR_PROMO_SQL,
+        "cancellation_stats": customers.CANCELLATION_SQL,
+        "customer_preferences": customers.PREFERENCES_SQL,
+        "recent_engagement": customers.RECENT_ENGAGEMENT_SQL,
+        "store_fleet": operations.STORE_FLEET_SQL,
+        "store_order_stats": operations.STORE_ORDER_STATS_SQL,
+        "rider_stats": operations.RIDER_STATS_SQL,
+        "product_sales": products.PRODUCT_SALES_SQL,
+        "daily_conversion": metrics.DAILY_FUNNEL_SQL,
+        "funnel_stages": metrics.FUNNEL_STAGES_SQL,
+        "check_not_null": checks.ORDERS_WITHOUT_STORE_SQL,
+        "check_unique": checks.REPEATED_CUSTOMER_IDS_SQL,
+        "check_accepted_values": checks.UNEXPECTED_STATUSES_SQL,
+        "check_range": checks.QUANTITY_OUT_OF_RANGE_SQL,
+        "check_at_least_one": checks.STORES_WITHOUT_DELIVERY_TIMES_SQL,
+        "check_expression": checks.DISCOUNT_ABOVE_REVENUE_SQL,
+        "check_forbidden_values": checks.FORBIDDEN_EVENT_TYPES_SQL,
+        "check_not_constant": checks.SINGLE_RIDER_STORES_SQL,
+        "check_not_empty": checks.EMPTY_FIRST_NAMES_SQL,
+        "check_fill_rate": checks.LOW_DELIVERY_TIME_FILL_SQL,
+        "check_recency": checks.STALE_STORES_SQL,
+        "check_sequential": checks.SPEND_DAY_GAPS_SQL,
+        "check_unique_combination": checks.REPEATED_SPEND_DAYS_SQL,
+        "check_fewer_rows": checks.ISSUES_NOT_BELOW_LINES_SQL,
+        "table_diff": checks.PRICE_DISAGREEMENTS_SQL,
+        "check_references": checks.ORPHAN_KEYS_SQL,
+        "pivot_values": utilities.STATUS_PIVOT_SQL,
+        "unpivot_columns": utilities.PRICE_FIELDS_SQL,
+        "union_tables": utilities.PEOPLE_DIRECTORY_SQL,
+        "frequent_values": utilities.EVENT_TYPE_FREQUENCY_SQL,
+        "blank_to_null": utilities.BLANK_EVENTS_SQL,
+        "histogram": utilities.DELIVERY_TIME_HISTOGRAM_SQL,
+        "site_distances": utilities.SAME_CITY_STORE_DISTANCES_SQL,
+        "deduplicate": utilities.LATEST_ORDER_COPY_SQL,
+    }
+    return {name: staging.with_staging(sql).strip() for name, sql in plain.items()}
