@@ -46,3 +46,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         b = b.config(k, v)
     b = b.config("spark.driver.memory", "8g")
     return b.getOrCreate()
+
+
+def reliable_checkpoint(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    The rows are persisted while the checkpoint is written, so the plan runs once
+    instead of once for the action and again for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

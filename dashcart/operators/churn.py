@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY
+from ..functions.session import reliable_checkpoint
 from .ranking import exact_quantiles
 
 FEATURES = ["days_since_last_order", "orders_30d", "aov_trend", "delivery_time_trend", "issue_rate_trend",
@@ -38,6 +39,8 @@ def churn_scores(features: DataFrame, c_value: float = 0.1, max_iter: int = 500)
     MLlib minimises mean loss + regParam/2 * |w|^2, so regParam = 1 / (C * n) gives
     the same optimum. Empty input gives no rows; a single label class raises.
     """
+    # The feature rows feed the statistics, the fit and the scoring: compute them once.
+    features = reliable_checkpoint(features.select("customer_id", *FEATURES))
     training = churn_training_set(features)
     zcols = [f"z_{c}" for c in FEATURES]
     summary = training.agg(F.count(F.lit(1)).alias("n"), F.min("is_churned").alias("lo"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.session import checkpoint_dir
+from ..functions.session import reliable_checkpoint
 
 _ROW_BITS = 33
 
@@ -26,11 +26,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank") ->
     The order must be total (end with a unique key) for the numbering to be
     deterministic.
     """
-    checkpoint_dir(df.sparkSession)
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    numbered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    numbered = reliable_checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                                   .withColumn("_mid", F.monotonically_increasing_id()))
     mask = (1 << _ROW_BITS) - 1
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(mask)))

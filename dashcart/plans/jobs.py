@@ -485,9 +485,8 @@ def health_summary(spark: SparkSession, folder: str) -> DataFrame:
 def run_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = _w(spark, folder, as_of)
     raw = {t: w.raw[t] for t in RAW_TABLES}
-    marts = {"fact_orders": w.fact_orders, "dim_customers": w.dim_customers, "dim_products": w.dim_products,
-             "dim_dark_stores": w.dim_dark_stores, "dim_delivery_partners": w.dim_delivery_partners,
-             "dim_date": w.dim_date}
+    marts = {name: w.model(name) for name in
+             ["fact_orders", "dim_customers", "dim_products", "dim_dark_stores", "dim_delivery_partners", "dim_date"]}
     return quality.run_checks(raw, marts)
 
 
