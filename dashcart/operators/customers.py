@@ -19,7 +19,7 @@ from ..functions import labels
 from ..functions.expr import MONEY, mean_money, mean_round, pct, round_money
 from .orders import CANCELLED, DELIVERED, issue_rollup
 from .ranking import add_ntile
-from .staging import DEFAULT_AS_OF, half_up_sql
+from .staging import DEFAULT_AS_OF, cents_sql, half_up_sql
 
 
 def _date(d) -> dt.date:
@@ -308,3 +308,51 @@ SELECT customer_id, count(*) AS events_30d, count(*) FILTER (WHERE event_type =
 FROM stg_events WHERE customer_id IS NOT NULL AND event_date >= DATE '2026-06-01'
 GROUP BY customer_id
 """
+
+_DELIVERED_WITH_ISSUES = """SELECT o.*, r.issue_count, r.refund FROM stg_orders o
+LEFT JOIN (SELECT order_id, count(issue_id) AS issue_count, sum(refund_amount) AS refund
+           FROM stg_order_issues GROUP BY order_id) r ON o.order_id = r.order_id
+WHERE o.order_status = 'DELIVERED'"""
+
+CUSTOMER_ORDER_STATS_SQL = f"""
+WITH d AS ({_DELIVERED_WITH_ISSUES})
+SELECT customer_id, date_diff('day', max(order_date), DATE '2026-07-01') AS days_since_last_order,
+       count(DISTINCT order_id) AS total_orders, CAST(sum(revenue) AS DECIMAL(18, 2)) AS lifetime_revenue,
+       CAST({half_up_sql(f"sum({cents_sql('revenue')})", 'count(revenue)', 0)} / 100 AS DECIMAL(18, 2))
+            AS avg_order_value,
+       CAST(sum(revenue + coalesce(delivery_fee, 0) - coalesce(discount, 0) - coalesce(refund, 0)) AS DECIMAL(18, 2))
+            AS lifetime_net_revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       date_diff('day', min(order_date), max(order_date)) AS customer_tenure_days,
+       {half_up_sql('sum(actual_delivery_minutes)', 'count(actual_delivery_minutes)', 1)} AS avg_delivery_minutes,
+       count(*) FILTER (WHERE is_on_time) AS on_time_deliveries,
+       {half_up_sql('100 * count(*) FILTER (WHERE is_on_time)', 'count(DISTINCT order_id)', 2)} AS on_time_pct,
+       {half_up_sql('sum(item_count)', 'count(item_count)', 1)} AS avg_basket_size,
+       count(*) FILTER (WHERE issue_count > 0) AS orders_with_issues,
+       {half_up_sql('100 * count(*) FILTER (WHERE issue_count > 0)', 'count(DISTINCT order_id)', 2)} AS issue_rate_pct,
+       {half_up_sql(f"100 * sum({cents_sql('discount')})", f"sum({cents_sql('revenue')})", 2)} AS avg_discount_pct
+FROM d GROUP BY customer_id
+"""
+
+_RECENT = "order_date >= DATE '2026-06-01'"
+
+RECENT_VS_LIFETIME_SQL = f"""
+WITH d AS ({_DELIVERED_WITH_ISSUES})
+SELECT customer_id, count(DISTINCT order_id) AS lifetime_orders,
+       CAST({half_up_sql(f"sum({cents_sql('revenue')})", 'count(revenue)', 0)} / 100 AS DECIMAL(18, 2))
+            AS avg_order_value_lifetime,
+       {half_up_sql('sum(actual_delivery_minutes)', 'count(actual_delivery_minutes)', 1)} AS avg_delivery_min_lifetime,
+       {half_up_sql('100 * count(*) FILTER (WHERE is_on_time)', 'count(DISTINCT order_id)', 2)} AS on_time_pct_lifetime,
+       {half_up_sql('100 * count(*) FILTER (WHERE issue_count > 0)', 'count(DISTINCT order_id)', 2)}
+            AS issue_rate_pct_lifetime,
+       count(DISTINCT order_id) FILTER (WHERE {_RECENT}) AS orders_30d,
+       CAST({half_up_sql(f"sum({cents_sql('revenue')}) FILTER (WHERE {_RECENT})",
+                         f'count(revenue) FILTER (WHERE {_RECENT})', 0)} / 100 AS DECIMAL(18, 2)) AS avg_order_value_30d,
+       {half_up_sql(f'sum(actual_delivery_minutes) FILTER (WHERE {_RECENT})',
+                    f'count(actual_delivery_minutes) FILTER (WHERE {_RECENT})', 1)} AS avg_delivery_min_30d,
+       {half_up_sql(f'100 * count(*) FILTER (WHERE is_on_time AND {_RECENT})',
+                    f'count(DISTINCT order_id) FILTER (WHERE {_RECENT})', 2)} AS on_time_pct_30d,
+       {half_up_sql(f'100 * count(*) FILTER (WHERE issue_count > 0 AND {_RECENT})',
+                    f'count(DISTINCT order_id) FILTER (WHERE {_RECENT})', 2)} AS issue_rate_pct_30d
+FROM d GROUP BY customer_id
+"""

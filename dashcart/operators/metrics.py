@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ..functions.expr import MONEY, frac, round_money
-from .orders import DELIVERED
-from .staging import half_up_sql
+from .orders import DELIVERED, FACT_ORDERS_SQL
+from .staging import cents_sql, half_up_sql
 
 REVENUE_DAILY_KEYS = ["order_date", "order_year", "order_month", "order_week", "order_hour", "customer_state",
                       "customer_city", "store_city", "store_locality", "platform", "payment_method",
@@ -185,3 +185,50 @@ UNION ALL SELECT event_date, 'Add to Cart', 2, a FROM c
 UNION ALL SELECT event_date, 'Reorder Click', 3, r FROM c
 UNION ALL SELECT event_date, 'Purchase', 4, u FROM c
 """
+
+REVENUE_DAILY_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL})
+SELECT order_date, order_year, order_month, order_week, order_hour, customer_state, customer_city, store_city,
+       store_locality, platform, payment_method, customer_type, is_pass_member,
+       count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT order_id) FILTER (WHERE is_delivered = 1) AS delivered_orders,
+       sum(is_cancelled) AS cancelled_orders, sum(is_failed_delivery) AS failed_deliveries,
+       count(DISTINCT customer_sk) AS unique_customers,
+       CAST(coalesce(sum(revenue) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS gross_revenue,
+       CAST(coalesce(sum(discount) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_discount,
+       CAST(coalesce(sum(delivery_fee) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_delivery_fees,
+       CAST(coalesce(sum(refund_amount) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_refunds,
+       CAST(coalesce(sum(net_revenue) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS net_revenue,
+       sum(total_items) AS total_items_sold,
+       {half_up_sql("sum(total_items)", "count(DISTINCT order_id) FILTER (WHERE is_delivered = 1)", 1)}
+            AS avg_basket_size,
+       {half_up_sql(f"coalesce(sum({cents_sql('revenue')}) FILTER (WHERE is_delivered = 1), 0)",
+                    "100 * count(DISTINCT order_id) FILTER (WHERE is_delivered = 1)", 2)} AS avg_order_value,
+       {half_up_sql("sum(actual_delivery_minutes) FILTER (WHERE is_delivered = 1)",
+                    "count(actual_delivery_minutes) FILTER (WHERE is_delivered = 1)", 1)} AS avg_delivery_minutes,
+       {half_up_sql("count(*) FILTER (WHERE is_delivered = 1 AND is_on_time)",
+                    "count(*) FILTER (WHERE is_delivered = 1)", 4)} AS on_time_pct,
+       {half_up_sql("count(DISTINCT order_id) FILTER (WHERE is_delivered = 1)", "count(DISTINCT order_id)", 4)}
+            AS fulfilment_rate_pct,
+       count(*) FILTER (WHERE has_order_issue) AS orders_with_issues, sum(issue_count) AS total_issues
+FROM f
+GROUP BY ALL
+"""
+
+MARKETING_ATTRIBUTION_SQL = f"""
+WITH t AS (SELECT spend_date, sum(spend_inr) AS day_spend FROM stg_marketing_spend GROUP BY spend_date),
+     d AS (SELECT order_date, count(*) AS n, sum(revenue) AS rev FROM stg_orders
+           WHERE order_status = 'DELIVERED' GROUP BY order_date),
+     j AS (SELECT s.*, {cents_sql('t.day_spend')} AS total_c, {cents_sql('s.spend_inr')} AS spend_c,
+                  CASE WHEN s.spend_date IS NOT NULL THEN {cents_sql('coalesce(d.rev, 0)')} END AS rev_c,
+                  CASE WHEN s.spend_date IS NOT NULL THEN coalesce(d.n, 0) END AS n
+           FROM stg_marketing_spend s LEFT JOIN t ON s.spend_date = t.spend_date
+           LEFT JOIN d ON s.spend_date = d.order_date)
+SELECT spend_date, channel, spend_inr, impressions, clicks, app_installs, cpc_inr, ctr_pct,
+       CAST({half_up_sql('spend_c', 'app_installs', 0)} / 100 AS DECIMAL(18, 2)) AS cost_per_install,
+       CAST({half_up_sql('spend_c * rev_c', 'total_c', 0)} / 100 AS DECIMAL(18, 2)) AS attributed_revenue,
+       CAST({half_up_sql('spend_c * n', 'total_c', 0)} AS BIGINT) AS attributed_orders,
+       CASE WHEN spend_c <> 0 THEN {half_up_sql('rev_c', 'total_c', 2)} END AS roas,
+       CASE WHEN spend_c <> 0 AND n <> 0 THEN {half_up_sql('total_c', '100 * n', 2)} END AS cac_inr
+FROM j
+"""

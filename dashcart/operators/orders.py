@@ -270,3 +270,93 @@ SELECT order_id, CAST(order_datetime AS DATE) AS order_date,
        AS is_calendar_promo
 FROM delivery_orders WHERE order_datetime IS NOT NULL
 """
+
+_ORDER_ISSUE_TOTALS = """SELECT order_id, count(issue_id) AS issue_count, sum(refund_amount) AS refund,
+       (SELECT t.issue_type FROM (SELECT i2.issue_type, count(*) AS n FROM stg_order_issues i2
+         WHERE i2.order_id = i.order_id AND i2.issue_type IS NOT NULL GROUP BY i2.issue_type) t
+        ORDER BY t.n DESC, t.issue_type LIMIT 1) AS primary_issue_type
+FROM stg_order_issues i WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+ENRICHED_ORDERS_SQL = f"""
+WITH basket AS (SELECT order_id, sum(quantity) AS q, count(DISTINCT product_id) AS up,
+                       count(*) FILTER (WHERE is_substituted) AS sc, bool_or(is_substituted) AS hs
+                FROM stg_order_items GROUP BY order_id),
+     iss AS ({_ORDER_ISSUE_TOTALS})
+SELECT o.order_id, o.customer_id, o.store_id, o.rider_id, o.order_timestamp, o.order_date,
+       CAST(year(o.order_date) AS BIGINT) AS order_year, CAST(month(o.order_date) AS BIGINT) AS order_month,
+       CAST(floor((dayofyear(o.order_date) + 7 - (dayofweek(o.order_date) + 1)) / 7) AS BIGINT) AS order_week,
+       CAST(dayofweek(o.order_date) + 1 AS BIGINT) AS order_day_of_week,
+       CAST(hour(o.order_timestamp) AS BIGINT) AS order_hour,
+       o.order_status, o.payment_method, o.platform, o.promised_delivery_minutes, o.actual_delivery_minutes,
+       o.is_on_time,
+       CASE WHEN o.order_status <> 'DELIVERED' OR o.actual_delivery_minutes IS NULL THEN NULL
+            WHEN o.actual_delivery_minutes > o.promised_delivery_minutes
+            THEN o.actual_delivery_minutes - o.promised_delivery_minutes ELSE 0 END AS delivery_delay_minutes,
+       CASE WHEN o.order_status <> 'DELIVERED' THEN 'Not Delivered' WHEN o.actual_delivery_minutes IS NULL THEN 'Unknown'
+            WHEN o.actual_delivery_minutes <= 10 THEN '0-10 min' WHEN o.actual_delivery_minutes <= 15 THEN '11-15 min'
+            WHEN o.actual_delivery_minutes <= 20 THEN '16-20 min' ELSE '20+ min' END AS delivery_time_bucket,
+       c.city_name AS customer_city, c.state_name AS customer_state, c.home_locality AS customer_home_locality,
+       s.city_name AS store_city, s.state_name AS store_state, s.locality AS store_locality,
+       (o.store_id = c.home_store_id) AS is_home_store_order,
+       r.full_name AS rider_name, r.vehicle_type AS rider_vehicle_type,
+       coalesce(b.q, o.item_count) AS total_items, coalesce(b.up, 0) AS unique_products,
+       coalesce(b.sc, 0) AS substituted_item_count, coalesce(b.hs, false) AS has_substitution,
+       o.revenue, coalesce(o.discount, 0) AS discount, coalesce(o.delivery_fee, 0) AS delivery_fee,
+       coalesce(iss.refund, 0) AS refund_amount,
+       CAST(round(o.revenue + coalesce(o.delivery_fee, 0), 2) AS DECIMAL(18, 2)) AS gross_revenue,
+       CAST(round(o.revenue + coalesce(o.delivery_fee, 0) - coalesce(o.discount, 0) - coalesce(iss.refund, 0), 2)
+            AS DECIMAL(18, 2)) AS net_revenue,
+       CASE WHEN o.revenue > 0 THEN {half_up_sql(f"100 * {cents_sql('coalesce(o.discount, 0)')}",
+                                                 cents_sql('o.revenue'), 2)} END AS discount_pct,
+       coalesce(iss.issue_count, 0) AS issue_count, coalesce(iss.issue_count, 0) > 0 AS has_order_issue,
+       iss.primary_issue_type, c.is_pass_member, c.signup_date AS customer_signup_date, c.days_since_signup,
+       CASE WHEN c.signup_date = o.order_date THEN 'New' ELSE 'Returning' END AS customer_type,
+       CASE WHEN o.revenue < 200 THEN 'Micro' WHEN o.revenue < 500 THEN 'Small' WHEN o.revenue < 1000 THEN 'Medium'
+            ELSE 'Large' END AS basket_size_tier
+FROM stg_orders o
+LEFT JOIN basket b ON o.order_id = b.order_id
+LEFT JOIN iss ON o.order_id = iss.order_id
+LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+LEFT JOIN stg_dark_stores s ON o.store_id = s.store_id
+LEFT JOIN stg_delivery_partners r ON o.rider_id = r.rider_id
+"""
+
+PRIMARY_PRODUCT_SQL = """
+SELECT order_id, product_id AS primary_product_id, md5(product_id) AS primary_product_sk FROM (
+  SELECT i.order_id, i.product_id, row_number() OVER (PARTITION BY i.order_id
+           ORDER BY i.line_revenue DESC NULLS LAST, i.product_id, i.item_id) AS rn
+  FROM stg_order_items i JOIN stg_products p ON i.product_id = p.product_id) t
+WHERE rn = 1
+"""
+
+# The customer dimension has one row per profile row, times its history rows, times its feature rows.
+_CUSTOMER_DIMENSION_KEYS = """SELECT c.customer_id FROM stg_customers c
+LEFT JOIN (SELECT b.customer_id FROM (SELECT DISTINCT customer_id FROM stg_orders WHERE order_status = 'DELIVERED') b
+           JOIN stg_customers c2 ON b.customer_id = c2.customer_id) h ON c.customer_id = h.customer_id
+LEFT JOIN stg_customers f ON c.customer_id = f.customer_id"""
+
+FACT_ORDERS_SQL = f"""
+WITH e AS ({ENRICHED_ORDERS_SQL}), pp AS ({PRIMARY_PRODUCT_SQL}), ck AS ({_CUSTOMER_DIMENSION_KEYS})
+SELECT md5(e.order_id) AS order_sk, e.order_id,
+       CASE WHEN ck.customer_id IS NOT NULL THEN md5(ck.customer_id) END AS customer_sk,
+       CASE WHEN s.store_id IS NOT NULL THEN md5(s.store_id) END AS store_sk,
+       CASE WHEN r.rider_id IS NOT NULL THEN md5(r.rider_id) END AS rider_sk,
+       pp.primary_product_sk,
+       CASE WHEN e.order_date BETWEEN DATE '2022-01-01' AND DATE '2027-07-01'
+            THEN CAST(strftime(e.order_date, '%Y%m%d') AS INTEGER) END AS order_date_key,
+       e.order_status, e.payment_method, e.platform, e.customer_type, e.basket_size_tier, e.delivery_time_bucket,
+       e.order_timestamp, e.order_date, e.order_year, e.order_month, e.order_week, e.order_day_of_week, e.order_hour,
+       e.customer_city, e.customer_state, e.store_city, e.store_locality, e.is_home_store_order,
+       e.promised_delivery_minutes, e.actual_delivery_minutes, e.is_on_time, e.delivery_delay_minutes,
+       e.total_items, e.unique_products, e.substituted_item_count, e.has_substitution, e.revenue, e.discount,
+       e.delivery_fee, e.refund_amount, e.gross_revenue, e.net_revenue, e.discount_pct, e.issue_count,
+       e.has_order_issue, e.primary_issue_type, e.is_pass_member, e.days_since_signup,
+       CAST(e.order_status = 'DELIVERED' AS INTEGER) AS is_delivered,
+       CAST(e.order_status = 'CANCELLED' AS INTEGER) AS is_cancelled,
+       CAST(e.order_status = 'FAILED_DELIVERY' AS INTEGER) AS is_failed_delivery
+FROM e
+LEFT JOIN pp ON e.order_id = pp.order_id
+LEFT JOIN ck ON e.customer_id = ck.customer_id
+LEFT JOIN stg_dark_stores s ON e.store_id = s.store_id
+LEFT JOIN stg_delivery_partners r ON e.rider_id = r.rider_id
+"""

@@ -153,6 +153,12 @@ def half_up_sql(num: str, den: str, places: int) -> str:
             f"// nullif(2 * CAST({den} AS HUGEINT), 0) AS DOUBLE) / {k})")
 
 
+def signed_half_up_sql(num: str, den: str, places: int) -> str:
+    """As ``half_up_sql`` for a numerator of either sign (halves round away from zero); den must be positive."""
+    return (f"(CASE WHEN ({num}) < 0 THEN -{half_up_sql(f'-({num})', den, places)} "
+            f"ELSE {half_up_sql(num, den, places)} END)")
+
+
 def cents_sql(x: str) -> str:
     return f"CAST(round({x} * 100) AS HUGEINT)"
 

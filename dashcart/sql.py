@@ -27,6 +27,13 @@ def reference_sql() -> dict[str, str]:
         "delivery_performance": orders.DELIVERY_PERFORMANCE_SQL,
         "order_financials": orders.ORDER_MONEY_SQL,
         "promo_day_flag": orders.CALENDAR_PROMO_SQL,
+        "enrich_orders": orders.ENRICHED_ORDERS_SQL,
+        "primary_product": orders.PRIMARY_PRODUCT_SQL,
+        "fact_orders": orders.FACT_ORDERS_SQL,
+        "revenue_daily": metrics.REVENUE_DAILY_SQL,
+        "marketing_attribution": metrics.MARKETING_ATTRIBUTION_SQL,
+        "customer_order_stats": customers.CUSTOMER_ORDER_STATS_SQL,
+        "recent_vs_lifetime": customers.RECENT_VS_LIFETIME_SQL,
         "cancellation_stats": customers.CANCELLATION_SQL,
         "customer_preferences": customers.PREFERENCES_SQL,
         "recent_engagement": customers.RECENT_ENGAGEMENT_SQL,
