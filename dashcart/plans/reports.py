@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY, mean_round, pct, safe_div
+from ..operators import metrics
+from ..operators.staging import half_up_sql
 
 
 def default_range(as_of, days: int = 90) -> tuple[dt.date, dt.date]:
@@ -195,3 +197,85 @@ def data_coverage(daily: DataFrame, months: int = 5) -> DataFrame:
     span = daily.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))
     # ``span`` is one row.
     return per_month.crossJoin(F.broadcast(span)).select("order_year", "order_month", "rows", "min_date", "max_date")
+
+
+# Reference SQL (DuckDB over the raw tables) for the reports at their default parameters:
+# as_of 2026-07-01, so the range is 2026-04-02 to 2026-07-01, and the month of 2026-06-15.
+_DAILY = f"WITH rd AS ({metrics.REVENUE_DAILY_SQL})"
+_IN_RANGE = "order_date BETWEEN DATE '2026-04-02' AND DATE '2026-07-01'"
+
+REVENUE_TREND_SQL = f"""{_DAILY}
+SELECT order_date, CAST(sum(gross_revenue) AS DECIMAL(18, 2)) AS revenue, CAST(sum(total_orders) AS BIGINT) AS orders
+FROM rd WHERE {_IN_RANGE} GROUP BY order_date
+"""
+
+MONTH_KPIS_SQL = f"""{_DAILY}
+SELECT CAST(sum(net_revenue) AS DECIMAL(18, 2)) AS month_revenue, CAST(sum(total_orders) AS BIGINT) AS month_orders,
+       CAST(sum(net_revenue) AS DOUBLE) / nullif(sum(total_orders), 0) AS month_aov,
+       CAST(sum(unique_customers) AS BIGINT) AS month_customers,
+       CAST(sum(total_items_sold) AS BIGINT) AS month_items_sold
+FROM rd WHERE order_year = 2026 AND order_month = 6
+"""
+
+KPI_CARDS_SQL = f"""{_DAILY}
+SELECT CAST(sum(gross_revenue) AS DECIMAL(18, 2)) AS gmv, CAST(sum(net_revenue) AS DECIMAL(18, 2)) AS net_revenue,
+       CAST(sum(total_discount) AS DOUBLE) / nullif(CAST(sum(gross_revenue) AS DOUBLE), 0) AS discount_drag_rate,
+       CAST(sum(delivered_orders) AS DOUBLE) / nullif(sum(total_orders), 0) AS fulfilment_rate_pct,
+       avg(avg_delivery_minutes) AS avg_delivery_minutes, avg(on_time_pct) AS on_time_pct
+FROM rd WHERE {_IN_RANGE}
+"""
+
+PLATFORM_SPLIT_SQL = f"""{_DAILY}
+SELECT platform, CAST(sum(gross_revenue) AS DECIMAL(18, 2)) AS revenue, CAST(sum(total_orders) AS BIGINT) AS orders
+FROM rd WHERE {_IN_RANGE} GROUP BY platform
+"""
+
+ISSUE_TOTALS_SQL = f"""{_DAILY}
+SELECT CAST(sum(orders_with_issues) AS BIGINT) AS total_orders_with_issues,
+       CAST(sum(total_issues) AS BIGINT) AS total_issues_count,
+       CAST(sum(total_refunds) AS DECIMAL(18, 2)) AS total_refunded_inr,
+       {half_up_sql('100 * sum(orders_with_issues)', 'sum(delivered_orders)', 2)} AS avg_issue_rate_pct
+FROM rd WHERE {_IN_RANGE}
+"""
+
+COVERAGE_SQL = f"""{_DAILY}
+SELECT m.order_year, m.order_month, m.rows, s.min_date, s.max_date
+FROM (SELECT order_year, order_month, count(*) AS rows FROM rd GROUP BY 1, 2
+      ORDER BY order_year DESC, order_month DESC LIMIT 5) m,
+     (SELECT min(order_date) AS min_date, max(order_date) AS max_date FROM rd) s
+"""
+
+_EVENTS_IN_RANGE = "event_date BETWEEN DATE '2026-04-02' AND DATE '2026-07-01'"
+
+CONVERSION_TREND_SQL = f"""WITH c AS ({metrics.DAILY_FUNNEL_SQL})
+SELECT event_date, overall_conversion_pct AS conversion_rate FROM c WHERE {_EVENTS_IN_RANGE}
+"""
+
+FUNNEL_TOTALS_SQL = f"""WITH s AS ({metrics.FUNNEL_STAGES_SQL}),
+g AS (SELECT stage_name, stage_order, CAST(sum(user_count) AS BIGINT) AS user_count FROM s
+      WHERE {_EVENTS_IN_RANGE} GROUP BY stage_name, stage_order)
+SELECT stage_name, stage_order, user_count,
+       100.0 * user_count / nullif((SELECT user_count FROM g WHERE stage_name = 'Page Views'), 0) AS pct_of_first
+FROM g
+"""
+
+_SPEND_IN_RANGE = "spend_date BETWEEN DATE '2026-04-02' AND DATE '2026-07-01'"
+
+CHANNEL_ROI_SQL = f"""WITH m AS ({metrics.MARKETING_ATTRIBUTION_SQL})
+SELECT channel, CAST(sum(spend_inr) AS DECIMAL(18, 2)) AS total_spend,
+       CAST(sum(attributed_revenue) AS DECIMAL(18, 2)) AS total_revenue,
+       {half_up_sql('sum(CAST(round(roas * 100) AS HUGEINT))', '100 * count(roas)', 2)} AS avg_roas,
+       {half_up_sql('sum(CAST(round(ctr_pct * 10000) AS HUGEINT))', '10000 * count(ctr_pct)', 2)} AS avg_ctr
+FROM m WHERE {_SPEND_IN_RANGE} GROUP BY channel
+"""
+
+CHANNEL_ROI_LONG_SQL = f"""WITH r AS ({CHANNEL_ROI_SQL})
+SELECT channel, 'Spend' AS metric, total_spend AS amount FROM r
+UNION ALL SELECT channel, 'Revenue', total_revenue FROM r
+"""
+
+SPEND_TREND_SQL = f"""WITH m AS ({metrics.MARKETING_ATTRIBUTION_SQL})
+SELECT spend_date, CAST(sum(spend_inr) AS DECIMAL(18, 2)) AS spend,
+       CAST(sum(attributed_revenue) AS DECIMAL(18, 2)) AS revenue
+FROM m WHERE {_SPEND_IN_RANGE} GROUP BY spend_date
+"""

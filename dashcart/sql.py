@@ -8,6 +8,7 @@ for DuckDB over the raw tables registered as views under their own names.
 from __future__ import annotations
 
 from .operators import checks, customers, metrics, operations, orders, products, staging, utilities
+from .plans import reports
 
 
 def reference_sql() -> dict[str, str]:
@@ -67,5 +68,16 @@ def reference_sql() -> dict[str, str]:
         "histogram": utilities.DELIVERY_TIME_HISTOGRAM_SQL,
         "site_distances": utilities.SAME_CITY_STORE_DISTANCES_SQL,
         "deduplicate": utilities.LATEST_ORDER_COPY_SQL,
+        "revenue_trend": reports.REVENUE_TREND_SQL,
+        "monthly_kpis": reports.MONTH_KPIS_SQL,
+        "business_kpis": reports.KPI_CARDS_SQL,
+        "revenue_by_platform": reports.PLATFORM_SPLIT_SQL,
+        "issues_summary": reports.ISSUE_TOTALS_SQL,
+        "data_coverage": reports.COVERAGE_SQL,
+        "conversion_trend": reports.CONVERSION_TREND_SQL,
+        "conversion_funnel": reports.FUNNEL_TOTALS_SQL,
+        "marketing_roi": reports.CHANNEL_ROI_SQL,
+        "marketing_roi_long": reports.CHANNEL_ROI_LONG_SQL,
+        "marketing_trend": reports.SPEND_TREND_SQL,
     }
     return {name: staging.with_staging(sql).strip() for name, sql in plain.items()}
