@@ -165,3 +165,44 @@ SELECT rider_id, count(DISTINCT order_id) AS total_deliveries,
 FROM stg_orders WHERE order_status = 'DELIVERED' AND rider_id IS NOT NULL AND rider_id <> ''
 GROUP BY rider_id
 """
+
+DIM_STORES_SQL = f"""
+WITH fl AS ({STORE_FLEET_SQL}), st AS ({STORE_ORDER_STATS_SQL}),
+     j AS (SELECT s.*, coalesce(fl.total_riders, 0) AS total_riders,
+                  coalesce(fl.electric_scooter_riders, 0) AS electric_scooter_riders,
+                  coalesce(fl.bike_riders, 0) AS bike_riders, coalesce(fl.bicycle_riders, 0) AS bicycle_riders,
+                  coalesce(st.total_orders, 0) AS total_orders, coalesce(st.delivered_orders, 0) AS delivered_orders,
+                  coalesce(st.cancelled_orders, 0) AS cancelled_orders, st.avg_delivery_minutes,
+                  coalesce(st.on_time_pct, 0) AS on_time_pct, coalesce(st.total_revenue, 0) AS total_revenue,
+                  st.first_order_date, st.last_order_date
+           FROM stg_dark_stores s LEFT JOIN fl ON s.store_id = fl.store_id LEFT JOIN st ON s.store_id = st.store_id)
+SELECT md5(store_id) AS store_sk, store_id, city_name, state_name, locality, latitude, longitude, sku_capacity,
+       delivery_radius_km, launch_date, days_since_launch, total_riders, electric_scooter_riders, bike_riders,
+       bicycle_riders, total_orders, delivered_orders, cancelled_orders, avg_delivery_minutes, on_time_pct,
+       total_revenue, first_order_date, last_order_date,
+       CASE WHEN total_orders >= 5000 THEN 'High Volume' WHEN total_orders >= 1000 THEN 'Medium Volume'
+            WHEN total_orders > 0 THEN 'Low Volume' ELSE 'Not Operational' END AS volume_tier,
+       CASE WHEN on_time_pct >= 90 THEN 'Excellent' WHEN on_time_pct >= 75 THEN 'Good'
+            WHEN on_time_pct >= 60 THEN 'Needs Improvement' ELSE 'Critical' END AS delivery_performance_tier
+FROM j
+"""
+
+DIM_RIDERS_SQL = f"""
+WITH rs AS ({RIDER_STATS_SQL})
+SELECT md5(r.rider_id) AS rider_sk, r.rider_id, r.full_name, r.first_name, r.last_name, r.home_store_id,
+       s.city_name AS store_city, s.locality AS store_locality, r.city_name AS rider_city, r.vehicle_type,
+       r.join_date, r.days_since_join, coalesce(rs.total_deliveries, 0) AS total_deliveries,
+       rs.avg_delivery_minutes, coalesce(rs.on_time_pct, 0) AS on_time_pct,
+       coalesce(rs.total_order_revenue, 0) AS total_order_revenue,
+       coalesce(rs.avg_deliveries_per_day, 0) AS avg_deliveries_per_day, rs.first_delivery_date,
+       rs.last_delivery_date,
+       CASE WHEN coalesce(rs.on_time_pct, 0) >= 90 THEN 'Excellent' WHEN coalesce(rs.on_time_pct, 0) >= 75 THEN 'Good'
+            WHEN coalesce(rs.on_time_pct, 0) >= 60 THEN 'Average' ELSE 'Needs Training' END AS performance_tier,
+       CASE WHEN coalesce(rs.total_deliveries, 0) >= 500 THEN 'Veteran'
+            WHEN coalesce(rs.total_deliveries, 0) >= 100 THEN 'Experienced'
+            WHEN coalesce(rs.total_deliveries, 0) >= 10 THEN 'Active'
+            WHEN coalesce(rs.total_deliveries, 0) > 0 THEN 'New' ELSE 'Inactive' END AS experience_tier
+FROM stg_delivery_partners r
+LEFT JOIN stg_dark_stores s ON r.home_store_id = s.store_id
+LEFT JOIN rs ON r.rider_id = rs.rider_id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import labels
 from ..functions.expr import MONEY, mean_money, pct, ratio_round, round_money
 from .orders import DELIVERED, issue_rollup
-from .staging import cents_sql, half_up_sql
+from .staging import cents_sql, half_up_sql, signed_half_up_sql
 
 
 def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -120,3 +120,65 @@ SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders, sum(i.quantity)
 FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id AND o.order_status = 'DELIVERED'
 GROUP BY i.product_id
 """
+
+PRODUCT_PROFITABILITY_SQL = f"""
+WITH s AS ({PRODUCT_SALES_SQL}),
+     iss AS (SELECT product_id, count(issue_id) AS n, sum(refund_amount) AS refund,
+                    (SELECT t.issue_type FROM (SELECT i2.issue_type, count(*) AS c FROM stg_order_issues i2
+                      WHERE i2.product_id = i.product_id AND i2.issue_type IS NOT NULL GROUP BY i2.issue_type) t
+                     ORDER BY t.c DESC, t.issue_type LIMIT 1) AS top_issue_type
+             FROM stg_order_issues i WHERE product_id IS NOT NULL GROUP BY product_id),
+     j AS (SELECT s.*, p.product_name, p.category_name, p.brand_name, p.pack_size, p.is_perishable,
+                  p.shelf_life_days, p.mrp, p.selling_price, p.cost_price,
+                  CAST(s.total_revenue - s.total_units_sold * p.cost_price AS DECIMAL(18, 2)) AS gross_profit,
+                  coalesce(iss.n, 0) AS total_issues, coalesce(iss.refund, 0) AS total_refund_amount,
+                  iss.top_issue_type
+           FROM s LEFT JOIN stg_products p ON s.product_id = p.product_id
+           LEFT JOIN iss ON s.product_id = iss.product_id)
+SELECT product_id, product_name, category_name, brand_name, pack_size, is_perishable, shelf_life_days, mrp,
+       selling_price, cost_price,
+       CASE WHEN mrp > 0 THEN {signed_half_up_sql(f"100 * ({cents_sql('mrp')} - {cents_sql('selling_price')})",
+                                                  cents_sql('mrp'), 2)} END AS discount_from_mrp_pct,
+       CASE WHEN selling_price > 0 THEN {signed_half_up_sql(
+           f"100 * ({cents_sql('selling_price')} - {cents_sql('cost_price')})", cents_sql('selling_price'), 2)} END
+            AS gross_margin_pct,
+       total_orders, total_units_sold, total_revenue, avg_selling_price, gross_profit,
+       CASE WHEN total_revenue > 0 THEN {signed_half_up_sql(f"100 * {cents_sql('gross_profit')}",
+                                                            cents_sql('total_revenue'), 2)} END AS realised_margin_pct,
+       substitution_count, substitution_rate_pct, total_issues, total_refund_amount,
+       {half_up_sql('100 * total_issues', 'total_orders', 2)} AS issue_rate_pct, top_issue_type,
+       first_sold_date, last_sold_date, selling_span_days,
+       {half_up_sql('total_units_sold', 'selling_span_days', 2)} AS units_per_day
+FROM j
+"""
+
+DIM_PRODUCTS_SQL = f"""
+WITH pp AS ({PRODUCT_PROFITABILITY_SQL}),
+     j AS (SELECT p.*, coalesce(pp.discount_from_mrp_pct, 0) AS discount_from_mrp_pct,
+                  coalesce(pp.gross_margin_pct, 0) AS gross_margin_pct, coalesce(pp.total_orders, 0) AS total_orders,
+                  coalesce(pp.total_units_sold, 0) AS total_units_sold,
+                  coalesce(pp.total_revenue, 0) AS total_revenue, coalesce(pp.avg_selling_price, 0) AS avg_selling_price,
+                  coalesce(pp.gross_profit, 0) AS gross_profit, coalesce(pp.realised_margin_pct, 0) AS realised_margin_pct,
+                  coalesce(pp.substitution_count, 0) AS substitution_count,
+                  coalesce(pp.substitution_rate_pct, 0) AS substitution_rate_pct,
+                  coalesce(pp.total_issues, 0) AS total_issues, coalesce(pp.issue_rate_pct, 0) AS issue_rate_pct,
+                  pp.top_issue_type, pp.first_sold_date, pp.last_sold_date,
+                  coalesce(pp.units_per_day, 0) AS units_per_day
+           FROM stg_products p LEFT JOIN pp ON p.product_id = pp.product_id)
+SELECT md5(product_id) AS product_sk, product_id, product_name, category_name, brand_name, pack_size, is_perishable,
+       shelf_life_days,
+       CASE WHEN shelf_life_days <= 7 THEN 'Ultra-Short' WHEN shelf_life_days <= 30 THEN 'Short'
+            WHEN shelf_life_days <= 180 THEN 'Medium' ELSE 'Long' END AS shelf_life_tier,
+       mrp, selling_price, cost_price, discount_from_mrp_pct, gross_margin_pct,
+       CASE WHEN selling_price >= 500 THEN 'Premium' WHEN selling_price >= 150 THEN 'Mid-Range'
+            WHEN selling_price >= 50 THEN 'Value' ELSE 'Budget' END AS price_tier,
+       total_orders, total_units_sold, total_revenue, avg_selling_price, gross_profit, realised_margin_pct,
+       substitution_count, substitution_rate_pct, total_issues, issue_rate_pct, top_issue_type, first_sold_date,
+       last_sold_date, units_per_day,
+       CASE WHEN total_revenue >= 100000 THEN 'Star' WHEN total_revenue >= 25000 THEN 'Strong'
+            WHEN total_revenue >= 5000 THEN 'Moderate' WHEN total_revenue > 0 THEN 'Slow Mover'
+            ELSE 'No Sales' END AS sales_performance,
+       CASE WHEN realised_margin_pct >= 20 THEN 'Healthy' WHEN realised_margin_pct >= 10 THEN 'Adequate'
+            WHEN realised_margin_pct >= 0 THEN 'Thin' ELSE 'Loss-Making' END AS margin_health
+FROM j
+"""

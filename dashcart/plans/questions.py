@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY, pct
+from ..operators import operations, orders, products
 from ..operators.orders import DELIVERED
+from ..operators.staging import half_up_sql
 
 
 def _d(x) -> dt.date:
@@ -142,3 +144,62 @@ def star_metrics(fact: DataFrame, dims: dict[str, DataFrame], measures: list[str
     m = _measures()
     return df.groupBy(*group_cols).agg(*[m[name].alias(name) for name in measures])
 
+
+
+# Reference SQL (DuckDB over the raw tables) for the questions at their default parameters.
+_FACT = f"WITH f AS ({orders.FACT_ORDERS_SQL})"
+
+CITY_DELIVERY_TIME_SQL = f"""{_FACT}
+SELECT store_city, avg(actual_delivery_minutes) AS avg_delivery_minutes, count(*) AS orders FROM f GROUP BY store_city
+"""
+
+MEMBERSHIP_DELIVERY_TIME_SQL = f"""{_FACT}
+SELECT is_pass_member, avg(actual_delivery_minutes) AS avg_delivery_minutes, count(*) AS orders
+FROM f GROUP BY is_pass_member
+"""
+
+TOP_STORES_SQL = f"""{_FACT}, ds AS ({operations.DIM_STORES_SQL})
+SELECT ds.store_id, ds.city_name, ds.locality, CAST(sum(f.revenue) AS DECIMAL(18, 2)) AS revenue, count(*) AS orders
+FROM f JOIN ds ON f.store_sk = ds.store_sk
+GROUP BY ds.store_id, ds.city_name, ds.locality ORDER BY revenue DESC NULLS LAST, ds.store_id LIMIT 10
+"""
+
+RIDER_ON_TIME_SQL = f"""{_FACT}, dr AS ({operations.DIM_RIDERS_SQL})
+SELECT dr.rider_id, dr.full_name, count(*) AS deliveries,
+       {half_up_sql('100 * count(*) FILTER (WHERE f.is_on_time)', 'count(*)', 2)} AS on_time_pct
+FROM f JOIN dr ON f.rider_sk = dr.rider_sk GROUP BY dr.rider_id, dr.full_name
+"""
+
+PERISHABLE_SELLERS_SQL = f"""WITH p AS ({products.DIM_PRODUCTS_SQL})
+SELECT product_id, product_name, category_name, total_units_sold, total_revenue FROM p
+WHERE is_perishable ORDER BY total_units_sold DESC, product_id LIMIT 10
+"""
+
+CATEGORY_ISSUES_SQL = f"""WITH p AS ({products.DIM_PRODUCTS_SQL})
+SELECT category_name, CAST(sum(total_issues) AS BIGINT) AS total_issues, count(*) AS products
+FROM p GROUP BY category_name
+"""
+
+BEST_STORE_SQL = f"""{_FACT}, ds AS ({operations.DIM_STORES_SQL})
+SELECT ds.store_id, ds.city_name, ds.locality, count(*) AS orders,
+       100.0 * count(*) FILTER (WHERE f.is_on_time) / count(*) AS on_time_pct
+FROM f JOIN ds ON f.store_sk = ds.store_sk
+WHERE f.order_date >= DATE '2026-06-01' AND f.order_date < DATE '2026-07-01'
+GROUP BY ds.store_id, ds.city_name, ds.locality ORDER BY on_time_pct DESC, ds.store_id LIMIT 1
+"""
+
+CATEGORY_MONTHS_SQL = """
+SELECT p.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       CAST(sum(i.line_revenue) AS DECIMAL(18, 2)) AS revenue, CAST(sum(i.quantity) AS BIGINT) AS units
+FROM stg_order_items i
+JOIN stg_orders o ON i.order_id = o.order_id AND o.order_status = 'DELIVERED'
+     AND o.order_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30'
+JOIN stg_products p ON i.product_id = p.product_id
+GROUP BY p.category_name, month
+"""
+
+MONTHLY_REVENUE_SQL = f"""{_FACT}
+SELECT CAST(month(order_date) AS INTEGER) AS month_number, strftime(order_date, '%B') AS month_name,
+       CAST(sum(revenue) AS DECIMAL(18, 2)) AS revenue, count(*) AS orders
+FROM f WHERE order_date_key IS NOT NULL AND year(order_date) = 2025 GROUP BY 1, 2
+"""

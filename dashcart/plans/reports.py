@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY, mean_round, pct, safe_div
-from ..operators import metrics
-from ..operators.staging import half_up_sql
+from ..operators import metrics, products
+from ..operators.staging import half_up_sql, signed_half_up_sql
 
 
 def default_range(as_of, days: int = 90) -> tuple[dt.date, dt.date]:
@@ -279,3 +279,31 @@ SELECT spend_date, CAST(sum(spend_inr) AS DECIMAL(18, 2)) AS spend,
        CAST(sum(attributed_revenue) AS DECIMAL(18, 2)) AS revenue
 FROM m WHERE {_SPEND_IN_RANGE} GROUP BY spend_date
 """
+
+_PERF = f"WITH perf AS ({products.DIM_PRODUCTS_SQL})"
+
+TOP_PRODUCTS_SQL = f"""{_PERF}
+SELECT product_id, product_name, category_name, brand_name, total_revenue AS revenue, total_units_sold AS units,
+       realised_margin_pct AS margin_pct, sales_performance
+FROM perf ORDER BY total_revenue DESC, product_id LIMIT 20
+"""
+
+CATEGORY_SHARES_SQL = f"""{_PERF}, g AS (SELECT category_name AS category, CAST(sum(total_revenue) AS DECIMAL(18, 2)) AS revenue,
+       CAST(sum(total_units_sold) AS BIGINT) AS units FROM perf GROUP BY category_name)
+SELECT category, revenue, units,
+       100.0 * CAST(revenue AS DOUBLE) / nullif((SELECT CAST(sum(revenue) AS DOUBLE) FROM g), 0) AS revenue_share_pct
+FROM g
+"""
+
+CATEGORY_MARGINS_SQL = f"""{_PERF}
+SELECT category_name AS category,
+       {signed_half_up_sql('sum(CAST(round(realised_margin_pct * 100) AS HUGEINT))', '100 * count(realised_margin_pct)', 1)}
+            AS avg_margin_pct,
+       CAST(sum(gross_profit) AS DECIMAL(18, 2)) AS total_profit, CAST(sum(total_revenue) AS DECIMAL(18, 2)) AS total_revenue
+FROM perf GROUP BY category_name
+"""
+
+TOP_ISSUE_PRODUCTS_SQL = f"""{_PERF}
+SELECT product_id, product_name, category_name AS category, total_issues, substitution_count, issue_rate_pct
+FROM perf ORDER BY total_issues DESC, product_id LIMIT 15
+"""

@@ -8,7 +8,7 @@ for DuckDB over the raw tables registered as views under their own names.
 from __future__ import annotations
 
 from .operators import checks, customers, metrics, operations, orders, products, staging, utilities
-from .plans import reports
+from .plans import questions, reports
 
 
 def reference_sql() -> dict[str, str]:
@@ -42,6 +42,8 @@ def reference_sql() -> dict[str, str]:
         "store_order_stats": operations.STORE_ORDER_STATS_SQL,
         "rider_stats": operations.RIDER_STATS_SQL,
         "product_sales": products.PRODUCT_SALES_SQL,
+        "product_profitability": products.PRODUCT_PROFITABILITY_SQL,
+        "dim_products": products.DIM_PRODUCTS_SQL,
         "daily_conversion": metrics.DAILY_FUNNEL_SQL,
         "funnel_stages": metrics.FUNNEL_STAGES_SQL,
         "check_not_null": checks.ORDERS_WITHOUT_STORE_SQL,
@@ -79,5 +81,20 @@ def reference_sql() -> dict[str, str]:
         "marketing_roi": reports.CHANNEL_ROI_SQL,
         "marketing_roi_long": reports.CHANNEL_ROI_LONG_SQL,
         "marketing_trend": reports.SPEND_TREND_SQL,
+        "top_products": reports.TOP_PRODUCTS_SQL,
+        "category_breakdown": reports.CATEGORY_SHARES_SQL,
+        "margin_by_category": reports.CATEGORY_MARGINS_SQL,
+        "top_issue_products": reports.TOP_ISSUE_PRODUCTS_SQL,
+        "dim_stores": operations.DIM_STORES_SQL,
+        "dim_riders": operations.DIM_RIDERS_SQL,
+        "delivery_time_by_city": questions.CITY_DELIVERY_TIME_SQL,
+        "delivery_time_by_membership": questions.MEMBERSHIP_DELIVERY_TIME_SQL,
+        "top_stores_by_revenue": questions.TOP_STORES_SQL,
+        "rider_on_time": questions.RIDER_ON_TIME_SQL,
+        "top_perishables": questions.PERISHABLE_SELLERS_SQL,
+        "issues_by_category": questions.CATEGORY_ISSUES_SQL,
+        "best_store_last_month": questions.BEST_STORE_SQL,
+        "category_revenue_trend": questions.CATEGORY_MONTHS_SQL,
+        "monthly_revenue": questions.MONTHLY_REVENUE_SQL,
     }
     return {name: staging.with_staging(sql).strip() for name, sql in plain.items()}
