@@ -356,3 +356,123 @@ SELECT customer_id, count(DISTINCT order_id) AS lifetime_orders,
                     f'count(DISTINCT order_id) FILTER (WHERE {_RECENT})', 2)} AS issue_rate_pct_30d
 FROM d GROUP BY customer_id
 """
+
+_SEGMENT_SQL = """CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions'
+            WHEN r >= 3 AND f >= 4 AND m >= 3 THEN 'Loyal Customers'
+            WHEN r >= 4 AND f = 3 THEN 'Potential Loyalists'
+            WHEN r >= 4 AND f <= 2 THEN 'New Customers'
+            WHEN r = 3 AND f <= 3 THEN 'Need Attention'
+            WHEN r <= 2 AND f >= 3 THEN 'At Risk'
+            WHEN r <= 2 AND f <= 2 AND m >= 3 THEN 'Hibernating'
+            WHEN r <= 2 AND f <= 2 AND m <= 2 THEN 'Lost Customers'
+            ELSE 'Others' END"""
+
+
+def _rfm_sql(r_order: str, f_order: str, m_order: str) -> str:
+    return f"""
+WITH s AS ({CUSTOMER_ORDER_STATS_SQL}),
+     q AS (SELECT customer_id, ntile(5) OVER (ORDER BY {r_order}, customer_id) AS r,
+                  ntile(5) OVER (ORDER BY {f_order}, customer_id) AS f,
+                  ntile(5) OVER (ORDER BY {m_order}, customer_id) AS m FROM s)
+SELECT customer_id, CAST(r AS INTEGER) AS recency_score, CAST(f AS INTEGER) AS frequency_score,
+       CAST(m AS INTEGER) AS monetary_score, CAST(100 * r + 10 * f + m AS INTEGER) AS rfm_score,
+       {_SEGMENT_SQL} AS rfm_segment
+FROM q
+"""
+
+
+RFM_SQL = _rfm_sql("days_since_last_order ASC NULLS FIRST", "total_orders DESC NULLS LAST",
+                   "lifetime_revenue DESC NULLS LAST")
+RFM_BEST_IS_FIVE_SQL = _rfm_sql("days_since_last_order DESC NULLS LAST", "total_orders ASC NULLS FIRST",
+                                "lifetime_revenue ASC NULLS FIRST")
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH s AS ({CUSTOMER_ORDER_STATS_SQL}), p AS ({PREFERENCES_SQL}), q AS ({RFM_SQL}), x AS ({CANCELLATION_SQL})
+SELECT s.customer_id, c.city_name AS customer_city, c.state_name AS customer_state, c.is_pass_member, c.signup_date,
+       c.days_since_signup, s.days_since_last_order, s.total_orders, s.first_order_date, s.last_order_date,
+       s.customer_tenure_days, s.lifetime_revenue, s.lifetime_net_revenue, s.avg_order_value, s.avg_discount_pct,
+       s.avg_basket_size, s.avg_delivery_minutes, s.on_time_deliveries, s.on_time_pct, s.orders_with_issues,
+       s.issue_rate_pct, x.cancelled_orders, x.cancellation_rate_pct, p.preferred_payment_method,
+       p.preferred_platform, q.recency_score, q.frequency_score, q.monetary_score, q.rfm_score, q.rfm_segment
+FROM s LEFT JOIN p ON s.customer_id = p.customer_id LEFT JOIN q ON s.customer_id = q.customer_id
+JOIN stg_customers c ON s.customer_id = c.customer_id
+LEFT JOIN x ON s.customer_id = x.customer_id
+"""
+
+CHURN_FEATURES_SQL = f"""
+WITH rl AS ({RECENT_VS_LIFETIME_SQL}), e AS ({RECENT_ENGAGEMENT_SQL}),
+     lo AS (SELECT customer_id, max(order_date) AS last_order_date FROM stg_orders
+            WHERE order_status = 'DELIVERED' GROUP BY customer_id),
+     j AS (SELECT c.customer_id, c.is_pass_member, c.days_since_signup,
+                  coalesce(date_diff('day', lo.last_order_date, DATE '2026-07-01'), 999) AS days_since_last_order,
+                  coalesce(rl.lifetime_orders, 0) AS lifetime_orders, coalesce(rl.orders_30d, 0) AS orders_30d,
+                  CAST(coalesce(rl.avg_order_value_30d, 0) - coalesce(rl.avg_order_value_lifetime, 0) AS DOUBLE)
+                       AS aov_trend,
+                  CAST(CAST(coalesce(rl.avg_delivery_min_30d, 0) AS DECIMAL(20, 1))
+                       - CAST(coalesce(rl.avg_delivery_min_lifetime, 0) AS DECIMAL(20, 1)) AS DOUBLE)
+                       AS delivery_time_trend,
+                  CAST(coalesce(rl.on_time_pct_lifetime, 0) AS DOUBLE) AS on_time_pct_lifetime,
+                  CAST(coalesce(rl.on_time_pct_30d, 0) AS DOUBLE) AS on_time_pct_30d,
+                  CAST(CAST(coalesce(rl.issue_rate_pct_30d, 0) AS DECIMAL(20, 2))
+                       - CAST(coalesce(rl.issue_rate_pct_lifetime, 0) AS DECIMAL(20, 2)) AS DOUBLE)
+                       AS issue_rate_trend,
+                  coalesce(e.events_30d, 0) AS events_30d, coalesce(e.active_days_30d, 0) AS active_days_30d,
+                  coalesce(e.page_views_30d, 0) AS page_views_30d, coalesce(e.add_to_carts_30d, 0) AS add_to_carts_30d,
+                  rl.avg_order_value_30d, rl.avg_order_value_lifetime
+           FROM stg_customers c LEFT JOIN rl ON c.customer_id = rl.customer_id
+           LEFT JOIN e ON c.customer_id = e.customer_id LEFT JOIN lo ON c.customer_id = lo.customer_id)
+SELECT customer_id, is_pass_member, days_since_signup, days_since_last_order, lifetime_orders, orders_30d, aov_trend,
+       delivery_time_trend, on_time_pct_lifetime, on_time_pct_30d, issue_rate_trend, events_30d, active_days_30d,
+       page_views_30d, add_to_carts_30d,
+       CASE WHEN days_since_last_order > 90 THEN 'Churned'
+            WHEN days_since_last_order > 45 OR (orders_30d = 0 AND lifetime_orders >= 3) THEN 'High Risk'
+            WHEN days_since_last_order > 21
+                 OR CAST(coalesce(avg_order_value_30d, 0) AS DOUBLE) < CAST(avg_order_value_lifetime AS DOUBLE) * 0.5
+                 THEN 'Medium Risk'
+            WHEN orders_30d > 0 THEN 'Active' ELSE 'Dormant' END AS churn_risk_tier
+FROM j
+"""
+
+DIM_CUSTOMERS_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SQL}), f AS ({CHURN_FEATURES_SQL}),
+     j AS (SELECT c.customer_id, c.first_name, c.last_name, c.email, c.city_name, c.state_name, c.home_locality,
+                  c.home_store_id, c.is_pass_member, c.signup_date, c.days_since_signup, h.first_order_date,
+                  h.last_order_date, h.days_since_last_order, h.customer_tenure_days,
+                  coalesce(h.total_orders, 0) AS total_orders, coalesce(h.avg_basket_size, 0) AS avg_basket_size,
+                  h.preferred_payment_method, h.preferred_platform,
+                  coalesce(h.lifetime_revenue, 0) AS lifetime_revenue,
+                  coalesce(h.lifetime_net_revenue, 0) AS lifetime_net_revenue,
+                  coalesce(h.avg_order_value, 0) AS avg_order_value, coalesce(h.avg_discount_pct, 0) AS avg_discount_pct,
+                  h.avg_delivery_minutes, coalesce(h.on_time_pct, 0) AS on_time_pct,
+                  coalesce(h.orders_with_issues, 0) AS orders_with_issues,
+                  coalesce(h.issue_rate_pct, 0) AS issue_rate_pct, coalesce(h.cancelled_orders, 0) AS cancelled_orders,
+                  coalesce(h.cancellation_rate_pct, 0) AS cancellation_rate_pct, h.recency_score, h.frequency_score,
+                  h.monetary_score, h.rfm_score, coalesce(h.rfm_segment, 'No Purchases') AS rfm_segment,
+                  coalesce(f.churn_risk_tier, 'Dormant') AS churn_risk_tier,
+                  coalesce(f.orders_30d, 0) AS orders_last_30d, coalesce(f.active_days_30d, 0) AS active_days_last_30d
+           FROM stg_customers c LEFT JOIN h ON c.customer_id = h.customer_id
+           LEFT JOIN f ON c.customer_id = f.customer_id)
+SELECT md5(customer_id) AS customer_sk, customer_id, first_name, last_name,
+       first_name || ' ' || coalesce(last_name, '') AS full_name, email, city_name, state_name, home_locality,
+       home_store_id, is_pass_member, signup_date, days_since_signup, first_order_date, last_order_date,
+       days_since_last_order, customer_tenure_days, total_orders, avg_basket_size, preferred_payment_method,
+       preferred_platform, lifetime_revenue, lifetime_net_revenue, avg_order_value, avg_discount_pct,
+       avg_delivery_minutes, on_time_pct, orders_with_issues, issue_rate_pct, cancelled_orders, cancellation_rate_pct,
+       recency_score, frequency_score, monetary_score, rfm_score, rfm_segment, churn_risk_tier, orders_last_30d,
+       active_days_last_30d,
+       CASE WHEN lifetime_revenue >= 25000 THEN 'Platinum' WHEN lifetime_revenue >= 10000 THEN 'Gold'
+            WHEN lifetime_revenue >= 3000 THEN 'Silver' WHEN lifetime_revenue > 0 THEN 'Bronze'
+            ELSE 'No Purchase' END AS value_tier
+FROM j
+"""
+
+CUSTOMER_LTV_SQL = f"""
+WITH d AS ({DIM_CUSTOMERS_SQL})
+SELECT customer_id, full_name, email, city_name, state_name, home_locality, is_pass_member, signup_date,
+       days_since_signup, first_order_date, last_order_date, days_since_last_order, customer_tenure_days,
+       total_orders, avg_basket_size, preferred_payment_method, preferred_platform, lifetime_revenue,
+       lifetime_net_revenue, avg_order_value, avg_discount_pct, avg_delivery_minutes, on_time_pct,
+       orders_with_issues, issue_rate_pct, cancelled_orders, cancellation_rate_pct, recency_score, frequency_score,
+       monetary_score, rfm_segment, churn_risk_tier, orders_last_30d, active_days_last_30d, value_tier
+FROM d WHERE total_orders > 0
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY, mean_round, pct, safe_div
-from ..operators import metrics, products
+from ..operators import customers, metrics, products
 from ..operators.staging import half_up_sql, signed_half_up_sql
 
 
@@ -307,3 +307,29 @@ TOP_ISSUE_PRODUCTS_SQL = f"""{_PERF}
 SELECT product_id, product_name, category_name AS category, total_issues, substitution_count, issue_rate_pct
 FROM perf ORDER BY total_issues DESC, product_id LIMIT 15
 """
+
+_LTV = f"WITH ltv AS ({customers.CUSTOMER_LTV_SQL})"
+
+SEGMENT_VALUE_SQL = f"""{_LTV}
+SELECT rfm_segment, count(*) AS customers, CAST(sum(lifetime_revenue) AS DECIMAL(18, 2)) AS total_ltv,
+       avg(CAST(lifetime_revenue AS DOUBLE)) AS avg_ltv, avg(CAST(total_orders AS DOUBLE)) AS avg_orders
+FROM ltv GROUP BY rfm_segment
+"""
+
+VALUE_TIER_SQL = f"""{_LTV}
+SELECT value_tier, count(*) AS customers, avg(CAST(lifetime_revenue AS DOUBLE)) AS avg_ltv FROM ltv GROUP BY value_tier
+"""
+
+PRODUCT_SCORECARD_SQL = f"""{_PERF}
+SELECT * EXCLUDE (product_sk, shelf_life_days) FROM perf
+"""
+
+WEEKLY_REVENUE_SQL = f"""WITH t AS ({REVENUE_TREND_SQL}),
+w AS (SELECT CAST(order_date + INTERVAL ((7 - dayofweek(order_date)) % 7) DAY AS DATE) AS period_end,
+             sum(revenue) AS revenue, sum(orders) AS orders FROM t GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(period_end), max(period_end), INTERVAL 7 DAY)) AS DATE)
+          AS period_end FROM w)
+SELECT spine.period_end, CAST(coalesce(w.revenue, 0) AS DECIMAL(18, 2)) AS revenue,
+       CAST(coalesce(w.orders, 0) AS BIGINT) AS orders
+FROM spine LEFT JOIN w ON spine.period_end = w.period_end
+"""

@@ -35,6 +35,16 @@ def reference_sql() -> dict[str, str]:
         "marketing_attribution": metrics.MARKETING_ATTRIBUTION_SQL,
         "customer_order_stats": customers.CUSTOMER_ORDER_STATS_SQL,
         "recent_vs_lifetime": customers.RECENT_VS_LIFETIME_SQL,
+        "rfm_scores": customers.RFM_SQL,
+        "rfm_segments_corrected": customers.RFM_BEST_IS_FIVE_SQL,
+        "customer_history": customers.CUSTOMER_HISTORY_SQL,
+        "churn_features": customers.CHURN_FEATURES_SQL,
+        "dim_customers": customers.DIM_CUSTOMERS_SQL,
+        "customer_ltv": customers.CUSTOMER_LTV_SQL,
+        "customer_segments": reports.SEGMENT_VALUE_SQL,
+        "value_tiers": reports.VALUE_TIER_SQL,
+        "product_performance": reports.PRODUCT_SCORECARD_SQL,
+        "resample_trend": reports.WEEKLY_REVENUE_SQL,
         "cancellation_stats": customers.CANCELLATION_SQL,
         "customer_preferences": customers.PREFERENCES_SQL,
         "recent_engagement": customers.RECENT_ENGAGEMENT_SQL,
