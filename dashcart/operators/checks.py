@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .orders import FACT_ORDERS_SQL
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -272,3 +274,31 @@ ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(_ORPHANS.format(rel=r, child=c, col=k, pa
     ("order_items.product_id", "stg_order_items", "product_id", "stg_products", "product_id"),
     ("order_issues.order_id", "stg_order_issues", "order_id", "stg_orders", "order_id"),
     ("events.customer_id", "stg_events", "customer_id", "stg_customers", "customer_id")])
+
+ROW_FAN_OUT_SQL = f"""
+WITH a AS (SELECT order_id AS value, count(*) AS rows FROM stg_orders GROUP BY order_id),
+     b AS (SELECT order_id AS value, count(*) AS rows FROM ({FACT_ORDERS_SQL}) f GROUP BY order_id)
+SELECT *, 'a' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT *, 'b' AS side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+DAILY_ROW_COUNT_GAPS_SQL = f"""
+WITH a AS (SELECT order_date, count(*) AS rows_a FROM stg_orders GROUP BY order_date),
+     b AS (SELECT order_date, count(*) AS rows_b FROM ({FACT_ORDERS_SQL}) f GROUP BY order_date)
+SELECT coalesce(a.order_date, b.order_date) AS order_date, rows_a, rows_b, abs(rows_a - rows_b) AS diff
+FROM a FULL JOIN b ON a.order_date IS NOT DISTINCT FROM b.order_date
+WHERE abs(rows_a - rows_b) > 0
+"""
+
+OVERLAPPING_TRIPS_SQL = """
+WITH t AS (SELECT rider_id, order_id, order_timestamp AS lower_bound,
+                  order_timestamp + to_minutes(actual_delivery_minutes) AS upper_bound
+           FROM stg_orders WHERE order_status = 'DELIVERED' AND rider_id IS NOT NULL AND rider_id <> ''),
+     n AS (SELECT *, lead(lower_bound) OVER (PARTITION BY rider_id ORDER BY lower_bound, order_id) AS next_lower
+           FROM t WHERE lower_bound IS NOT NULL)
+SELECT rider_id, order_id, lower_bound, upper_bound FROM n
+WHERE upper_bound IS NULL OR lower_bound >= upper_bound OR upper_bound > next_lower
+UNION ALL
+SELECT rider_id, order_id, lower_bound, upper_bound FROM t WHERE lower_bound IS NULL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY
 from ..functions.session import reliable_checkpoint
+from .customers import CHURN_FEATURES_SQL
 from .ranking import exact_quantiles
 
 FEATURES = ["days_since_last_order", "orders_30d", "aov_trend", "delivery_time_trend", "issue_rate_trend",
@@ -114,3 +115,17 @@ def top_churn_risks(bands: DataFrame, n: int = 25) -> DataFrame:
             .select("full_name", "email", "is_pass_member", "rfm_segment", "city_name", "days_since_last_order",
                     "orders_30d", "lifetime_revenue", "churn_probability", "customer_id"))
 
+
+
+# Reference SQL (DuckDB over the raw tables) for the training matrix.
+def _z_sql(c: str) -> str:
+    return (f"CASE WHEN coalesce(stddev_pop({c}) OVER (), 0) = 0 THEN 0.0 "
+            f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS z_{c}")
+
+
+CHURN_TRAINING_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL})
+SELECT customer_id, CAST(days_since_last_order > 45 AS INTEGER) AS is_churned,
+       {", ".join(_z_sql(c) for c in FEATURES)}
+FROM f
+"""

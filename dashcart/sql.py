@@ -7,7 +7,7 @@ for DuckDB over the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from .operators import checks, customers, metrics, operations, orders, products, staging, utilities
+from .operators import checks, churn, customers, metrics, operations, orders, products, quality, staging, utilities
 from .plans import questions, reports
 
 
@@ -72,6 +72,13 @@ def reference_sql() -> dict[str, str]:
         "check_fewer_rows": checks.ISSUES_NOT_BELOW_LINES_SQL,
         "table_diff": checks.PRICE_DISAGREEMENTS_SQL,
         "check_references": checks.ORPHAN_KEYS_SQL,
+        "check_same_frequencies": checks.ROW_FAN_OUT_SQL,
+        "check_equal_rowcount": checks.DAILY_ROW_COUNT_GAPS_SQL,
+        "check_disjoint_ranges": checks.OVERLAPPING_TRIPS_SQL,
+        "table_health": quality.TABLE_HEALTH_SQL,
+        "health_summary": quality.HEALTH_SUMMARY_SQL,
+        "churn_training_set": churn.CHURN_TRAINING_SQL,
+        "streaming_daily_conversion": metrics.DAILY_FUNNEL_SQL,
         "pivot_values": utilities.STATUS_PIVOT_SQL,
         "unpivot_columns": utilities.PRICE_FIELDS_SQL,
         "union_tables": utilities.PEOPLE_DIRECTORY_SQL,
