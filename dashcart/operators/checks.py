@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from .orders import FACT_ORDERS_SQL
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL (an empty string is not NULL)."""
     return df.where(F.col(col).isNull())
@@ -172,16 +168,26 @@ def check_references(child: DataFrame, col: str, parent: DataFrame, field: str,
 
 
 def check_sequential(df: DataFrame, col: str, by: str, step: int = 1, unit: str = "day") -> DataFrame:
-    """Rows whose value differs from the previous row of the group plus one step (NULL values left out)."""
-    w = Window.partitionBy(by).orderBy(F.col(col).asc())
-    rows = df.where(F.col(col).isNotNull()).select(by, col).withColumn("previous_" + col.split("_")[-1],
-                                                                       F.lag(col).over(w))
+    """Rows whose value differs from the previous row of the group plus one step (NULL values left out).
+
+    Each group is split by month of the value: the predecessor of a month's first
+    row is the last value of the group's previous month with rows, taken from a
+    table of one row per group and month, so no group has to sit in one task.
+    """
     prev = "previous_" + col.split("_")[-1]
+    rows = df.where(F.col(col).isNotNull()).select(by, col).withColumn("_bucket", F.trunc(F.col(col).cast("date"), "month"))
+    within = Window.partitionBy(by, "_bucket").orderBy(F.col(col).asc())
+    rows = rows.withColumn("_prev", F.lag(col).over(within))
+    lasts = rows.groupBy(by, "_bucket").agg(F.max(col).alias("_last"))
+    lasts = lasts.select(by, "_bucket", F.lag("_last").over(Window.partitionBy(by).orderBy("_bucket"))
+                         .alias("_prev_bucket_last"))
+    rows = (rows.join(lasts, [by, "_bucket"], "left")
+            .withColumn(prev, F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))))
     if unit == "day":
         expected = F.date_add(F.col(prev), step)
     else:
         expected = F.timestamp_add(unit.upper(), F.lit(step), F.col(prev))
-    return rows.where(F.col(prev).isNotNull() & (F.col(col) != expected))
+    return rows.where(F.col(prev).isNotNull() & (F.col(col) != expected)).select(by, col, prev)
 
 
 def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:

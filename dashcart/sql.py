@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from .operators import checks, churn, customers, metrics, operations, orders, products, quality, staging, utilities
 from .plans import questions, reports
+from .streaming import incremental
 
 
 def reference_sql() -> dict[str, str]:
@@ -79,6 +80,7 @@ def reference_sql() -> dict[str, str]:
         "health_summary": quality.HEALTH_SUMMARY_SQL,
         "churn_training_set": churn.CHURN_TRAINING_SQL,
         "streaming_daily_conversion": metrics.DAILY_FUNNEL_SQL,
+        "streaming_store_daily": incremental.STORE_DAY_TOTALS_SQL,
         "pivot_values": utilities.STATUS_PIVOT_SQL,
         "unpivot_columns": utilities.PRICE_FIELDS_SQL,
         "union_tables": utilities.PEOPLE_DIRECTORY_SQL,

@@ -118,3 +118,12 @@ def streaming_store_daily(spark: SparkSession, source: str, base: str | None = N
     _run(orders, batch, os.path.join(base, "checkpoint"))
     return spark.read.parquet(result).select("order_date", "store_id", "total_orders", "delivered_orders",
                                              F.col("delivered_revenue").cast(MONEY).alias("delivered_revenue"))
+
+
+# Reference SQL (DuckDB over the raw tables, staging CTEs added by the staging module) for the final result.
+STORE_DAY_TOTALS_SQL = """
+SELECT order_date, store_id, count(DISTINCT order_id) AS total_orders,
+       count(*) FILTER (WHERE order_status = 'DELIVERED') AS delivered_orders,
+       CAST(sum(revenue) FILTER (WHERE order_status = 'DELIVERED') AS DECIMAL(18, 2)) AS delivered_revenue
+FROM stg_orders GROUP BY order_date, store_id
+"""

@@ -150,3 +150,19 @@ def test_every_job_runs_on_odd_rows(spark, data_dir):
     for name in names:
         df = getattr(jobs, name)(spark, folder)
         assert df.count() >= 0, name
+
+
+def test_sequential_check_across_month_boundaries_matches_brute_force(spark):
+    d = dt.date
+    rows = [("a", d(2026, 1, 30)), ("a", d(2026, 1, 31)), ("a", d(2026, 2, 1)), ("a", d(2026, 2, 1)),
+            ("a", d(2026, 3, 5)), ("b", d(2026, 1, 1)), ("b", None), ("b", d(2026, 1, 3)), ("c", d(2026, 5, 1))]
+    df = spark.createDataFrame(rows, "channel string, spend_date date")
+    got = sorted((r["channel"], r["spend_date"], r["previous_date"]) for r in
+                 checks.check_sequential(df, "spend_date", "channel").collect())
+    want = []
+    for ch in {r[0] for r in rows}:
+        seq = sorted(r[1] for r in rows if r[0] == ch and r[1] is not None)
+        for prev, cur in zip(seq, seq[1:]):
+            if cur != prev + dt.timedelta(days=1):
+                want.append((ch, cur, prev))
+    assert got == sorted(want)
