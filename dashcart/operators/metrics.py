@@ -192,14 +192,15 @@ SELECT order_date, order_year, order_month, order_week, order_hour, customer_sta
        store_locality, platform, payment_method, customer_type, is_pass_member,
        count(DISTINCT order_id) AS total_orders,
        count(DISTINCT order_id) FILTER (WHERE is_delivered = 1) AS delivered_orders,
-       sum(is_cancelled) AS cancelled_orders, sum(is_failed_delivery) AS failed_deliveries,
+       CAST(sum(is_cancelled) AS BIGINT) AS cancelled_orders,
+       CAST(sum(is_failed_delivery) AS BIGINT) AS failed_deliveries,
        count(DISTINCT customer_sk) AS unique_customers,
        CAST(coalesce(sum(revenue) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS gross_revenue,
        CAST(coalesce(sum(discount) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_discount,
        CAST(coalesce(sum(delivery_fee) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_delivery_fees,
        CAST(coalesce(sum(refund_amount) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS total_refunds,
        CAST(coalesce(sum(net_revenue) FILTER (WHERE is_delivered = 1), 0) AS DECIMAL(18, 2)) AS net_revenue,
-       sum(total_items) AS total_items_sold,
+       CAST(sum(total_items) AS BIGINT) AS total_items_sold,
        {half_up_sql("sum(total_items)", "count(DISTINCT order_id) FILTER (WHERE is_delivered = 1)", 1)}
             AS avg_basket_size,
        {half_up_sql(f"coalesce(sum({cents_sql('revenue')}) FILTER (WHERE is_delivered = 1), 0)",
@@ -210,7 +211,8 @@ SELECT order_date, order_year, order_month, order_week, order_hour, customer_sta
                     "count(*) FILTER (WHERE is_delivered = 1)", 4)} AS on_time_pct,
        {half_up_sql("count(DISTINCT order_id) FILTER (WHERE is_delivered = 1)", "count(DISTINCT order_id)", 4)}
             AS fulfilment_rate_pct,
-       count(*) FILTER (WHERE has_order_issue) AS orders_with_issues, sum(issue_count) AS total_issues
+       count(*) FILTER (WHERE has_order_issue) AS orders_with_issues,
+       CAST(sum(issue_count) AS BIGINT) AS total_issues
 FROM f
 GROUP BY ALL
 """

@@ -221,7 +221,7 @@ def calendar_bounds(as_of, start=dt.date(2022, 1, 1)):
 
 # Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
 BASKET_ROLLUP_SQL = """
-SELECT order_id, sum(quantity) AS total_items_quantity, CAST(sum(line_revenue) AS DECIMAL(18, 2)) AS items_revenue,
+SELECT order_id, CAST(sum(quantity) AS BIGINT) AS total_items_quantity, CAST(sum(line_revenue) AS DECIMAL(18, 2)) AS items_revenue,
        count(DISTINCT product_id) AS unique_products, count(*) FILTER (WHERE is_substituted) AS substituted_item_count,
        bool_or(is_substituted) AS has_substitution
 FROM stg_order_items WHERE order_id IS NOT NULL GROUP BY order_id
@@ -252,7 +252,7 @@ FROM stg_orders
 
 ORDER_MONEY_SQL = f"""
 SELECT o.order_id, o.revenue, coalesce(o.discount, 0) AS discount, coalesce(o.delivery_fee, 0) AS delivery_fee,
-       coalesce(r.refund, 0) AS refund_amount,
+       CAST(coalesce(r.refund, 0) AS DECIMAL(18, 2)) AS refund_amount,
        CAST(round(o.revenue + coalesce(o.delivery_fee, 0), 2) AS DECIMAL(18, 2)) AS gross_revenue,
        CAST(round(o.revenue + coalesce(o.delivery_fee, 0) - coalesce(o.discount, 0) - coalesce(r.refund, 0), 2)
             AS DECIMAL(18, 2)) AS net_revenue,
@@ -278,7 +278,7 @@ _ORDER_ISSUE_TOTALS = """SELECT order_id, count(issue_id) AS issue_count, sum(re
 FROM stg_order_issues i WHERE order_id IS NOT NULL GROUP BY order_id"""
 
 ENRICHED_ORDERS_SQL = f"""
-WITH basket AS (SELECT order_id, sum(quantity) AS q, count(DISTINCT product_id) AS up,
+WITH basket AS (SELECT order_id, CAST(sum(quantity) AS BIGINT) AS q, count(DISTINCT product_id) AS up,
                        count(*) FILTER (WHERE is_substituted) AS sc, bool_or(is_substituted) AS hs
                 FROM stg_order_items GROUP BY order_id),
      iss AS ({_ORDER_ISSUE_TOTALS})
@@ -302,7 +302,7 @@ SELECT o.order_id, o.customer_id, o.store_id, o.rider_id, o.order_timestamp, o.o
        coalesce(b.q, o.item_count) AS total_items, coalesce(b.up, 0) AS unique_products,
        coalesce(b.sc, 0) AS substituted_item_count, coalesce(b.hs, false) AS has_substitution,
        o.revenue, coalesce(o.discount, 0) AS discount, coalesce(o.delivery_fee, 0) AS delivery_fee,
-       coalesce(iss.refund, 0) AS refund_amount,
+       CAST(coalesce(iss.refund, 0) AS DECIMAL(18, 2)) AS refund_amount,
        CAST(round(o.revenue + coalesce(o.delivery_fee, 0), 2) AS DECIMAL(18, 2)) AS gross_revenue,
        CAST(round(o.revenue + coalesce(o.delivery_fee, 0) - coalesce(o.discount, 0) - coalesce(iss.refund, 0), 2)
             AS DECIMAL(18, 2)) AS net_revenue,

@@ -107,7 +107,7 @@ def product_performance(dim: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB over the raw tables, staging CTEs added by ``staging.with_staging``).
 PRODUCT_SALES_SQL = f"""
-SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders, sum(i.quantity) AS total_units_sold,
+SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders, CAST(sum(i.quantity) AS BIGINT) AS total_units_sold,
        count(DISTINCT i.item_id) AS total_line_items, CAST(round(sum(i.line_revenue), 2) AS DECIMAL(18, 2))
             AS total_revenue,
        CAST({half_up_sql(f"sum({cents_sql('i.unit_price')})", "count(i.unit_price)", 0)} / 100 AS DECIMAL(18, 2))
@@ -131,7 +131,8 @@ WITH s AS ({PRODUCT_SALES_SQL}),
      j AS (SELECT s.*, p.product_name, p.category_name, p.brand_name, p.pack_size, p.is_perishable,
                   p.shelf_life_days, p.mrp, p.selling_price, p.cost_price,
                   CAST(s.total_revenue - s.total_units_sold * p.cost_price AS DECIMAL(18, 2)) AS gross_profit,
-                  coalesce(iss.n, 0) AS total_issues, coalesce(iss.refund, 0) AS total_refund_amount,
+                  coalesce(iss.n, 0) AS total_issues,
+                  CAST(coalesce(iss.refund, 0) AS DECIMAL(18, 2)) AS total_refund_amount,
                   iss.top_issue_type
            FROM s LEFT JOIN stg_products p ON s.product_id = p.product_id
            LEFT JOIN iss ON s.product_id = iss.product_id)
