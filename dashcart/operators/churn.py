@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY
@@ -23,15 +23,26 @@ FEATURES = ["days_since_last_order", "orders_30d", "aov_trend", "delivery_time_t
             "active_days_30d"]
 
 
+def feature_moments(features: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of each feature (twelve numbers from one aggregate)."""
+    row = features.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in FEATURES],
+                       *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in FEATURES]).first()
+    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in FEATURES}
+
+
+def _z(c: str, moments) -> F.Column:
+    mean, sd = moments[c]
+    if not sd:
+        return F.lit(0.0)
+    return (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
+
+
 def churn_training_set(features: DataFrame, churn_after_days: int = 45) -> DataFrame:
     """Label (recency > 45 days) and population z-scores of the six features for every feature row."""
-    stats = features.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES],
-                         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in FEATURES])
-    # ``stats`` is a single row, so pairing it with every row is a broadcast of one row.
-    j = features.crossJoin(F.broadcast(stats))
-
-    return j.select("customer_id", (F.col("days_since_last_order") > churn_after_days).cast("int").alias("is_churned"),
-                    *[_z(c).alias(f"z_{c}") for c in FEATURES])
+    moments = feature_moments(features)
+    return features.select("customer_id",
+                           (F.col("days_since_last_order") > churn_after_days).cast("int").alias("is_churned"),
+                           *[_z(c, moments).alias(f"z_{c}") for c in FEATURES])
 
 
 def churn_scores(features: DataFrame, c_value: float = 0.1, max_iter: int = 500) -> DataFrame:
@@ -61,20 +72,13 @@ def churn_scores(features: DataFrame, c_value: float = 0.1, max_iter: int = 500)
 
 def _score_rows(features: DataFrame, w: list[float], b: float) -> DataFrame:
     """Standardise and score each feature row in one projection (the model is seven numbers)."""
-    stats = features.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES],
-                         *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in FEATURES])
-    # ``stats`` is a single row, so pairing it with every row is a broadcast of one row.
-    j = features.crossJoin(F.broadcast(stats))
+    moments = feature_moments(features)
     margin = F.lit(b)
     for coef, c in zip(w, FEATURES):
-        margin = margin + F.lit(float(coef)) * _z(c)
-    return j.select("customer_id", *FEATURES, (F.col("days_since_last_order") > 45).cast("int").alias("is_churned"),
-                    (1.0 / (1.0 + F.exp(-margin))).alias("churn_probability"))
-
-
-def _z(c: str):
-    s = F.col(f"_s_{c}")
-    return F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((F.col(c) - F.col(f"_m_{c}")) / s)
+        margin = margin + F.lit(float(coef)) * _z(c, moments)
+    return features.select("customer_id", *FEATURES,
+                           (F.col("days_since_last_order") > 45).cast("int").alias("is_churned"),
+                           (1.0 / (1.0 + F.exp(-margin))).alias("churn_probability"))
 
 
 BAND_COLUMNS = ["customer_id", "full_name", "email", "state_name", "city_name", "is_pass_member", "rfm_segment",
@@ -88,11 +92,10 @@ def churn_risk_bands(scores: DataFrame, dim: DataFrame) -> DataFrame:
                          "rfm_segment", F.col("churn_risk_tier").alias("bq_risk_tier"), "lifetime_revenue")
     j = profile.join(scores.select("customer_id", "days_since_last_order", "orders_30d", "churn_probability"),
                      "customer_id", "inner")
-    cuts = exact_quantiles(j, "churn_probability", [0.33, 0.66], "customer_id")
+    cuts = exact_quantiles(j, "churn_probability", [0.33, 0.66], "customer_id").first()
     p = F.col("churn_probability")
-    # ``cuts`` is a single row of two numbers.
-    banded = j.crossJoin(F.broadcast(cuts)).withColumn(
-        "risk_tier", F.when(p <= F.col("q0"), "Low").when(p <= F.col("q1"), "Medium").otherwise("High"))
+    p33, p66 = F.lit(cuts["q0"]).cast("double"), F.lit(cuts["q1"]).cast("double")
+    banded = j.withColumn("risk_tier", F.when(p <= p33, "Low").when(p <= p66, "Medium").otherwise("High"))
     return banded.select(*BAND_COLUMNS)
 
 
@@ -101,8 +104,8 @@ def churn_summary(bands: DataFrame) -> DataFrame:
     g = bands.groupBy("risk_tier").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum(F.coalesce(F.col("lifetime_revenue"), F.lit(0).cast(MONEY))).cast(MONEY).alias("band_lifetime_revenue"))
-    total = g.agg(F.sum("customers").alias("_all"))
-    return (g.crossJoin(F.broadcast(total))
+    # ``g`` has one row per band (at most three), so a window over all of it is tiny.
+    return (g.withColumn("_all", F.sum("customers").over(Window.partitionBy()))
             .select("risk_tier", "customers",
                     F.round(F.col("customers").cast("decimal(38,6)") * 100 / F.col("_all"), 1).cast("double")
                     .alias("share_pct"), "band_lifetime_revenue"))

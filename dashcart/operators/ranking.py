@@ -19,12 +19,12 @@ from ..functions.session import reliable_checkpoint
 _ROW_BITS = 33
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank") -> tuple[DataFrame, DataFrame]:
-    """Number rows 0..n-1 in a total ``order`` across the cluster.
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank") -> DataFrame:
+    """Number rows 0..n-1 in a total ``order`` across the cluster; ``_n`` holds the row count.
 
-    Returns ``(ranked, total)`` where ``total`` is a one-row DataFrame with ``_n``.
     The order must be total (end with a unique key) for the numbering to be
-    deterministic.
+    deterministic. The offsets table has one row per partition, so its
+    broadcast is bounded by the partition count.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     numbered = reliable_checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -32,15 +32,13 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank") ->
     mask = (1 << _ROW_BITS) - 1
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(mask)))
-    # One row per partition: bounded by the partition count, so broadcasting it is safe.
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_offset"))
+        Window.unboundedPreceding, -1))).alias("_offset"), F.sum("_size").over(Window.partitionBy()).alias("_n"))
     ranked = (numbered.join(F.broadcast(offsets), "_pid", "left")
               .withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos"))
               .drop("_mid", "_pid", "_pos", "_offset"))
-    total = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0)).alias("_n"))
-    return ranked, total
+    return ranked
 
 
 def ntile_from_rank(rank: Column, n: Column, tiles: int) -> Column:
@@ -54,10 +52,8 @@ def ntile_from_rank(rank: Column, n: Column, tiles: int) -> Column:
 
 def add_ntile(df: DataFrame, order: list[Column], name: str, tiles: int = 5) -> DataFrame:
     """Append ``name`` = NTILE(tiles) over the total ``order``, computed without a global window."""
-    ranked, total = global_rank(df, order, "_r")
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(name, ntile_from_rank(F.col("_r"), F.col("_n"), tiles))
-            .drop("_r", "_n"))
+    ranked = global_rank(df, order, "_r")
+    return ranked.withColumn(name, ntile_from_rank(F.col("_r"), F.col("_n"), tiles)).drop("_r", "_n")
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], tie_key: str) -> DataFrame:
@@ -67,9 +63,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], tie_key: str) -
     after a distributed sort; nothing collects the column into one task.
     """
     values = df.where(F.col(col).isNotNull()).select(col, tie_key)
-    ranked, total = global_rank(values, [F.col(col), F.col(tie_key)], "_r")
+    picked = global_rank(values, [F.col(col), F.col(tie_key)], "_r")
     pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
-    picked = ranked.crossJoin(F.broadcast(total))
     cond = None
     for p in pos:
         c = (F.col("_r") == F.floor(p)) | (F.col("_r") == F.ceil(p))

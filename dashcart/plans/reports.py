@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY, mean_round, pct, safe_div
@@ -107,9 +107,8 @@ def category_breakdown(perf: DataFrame) -> DataFrame:
     """Revenue, units and share of revenue per category (case variants stay separate)."""
     g = perf.groupBy(F.col("category_name").alias("category")).agg(
         F.sum("total_revenue").cast(MONEY).alias("revenue"), F.sum("total_units_sold").cast("bigint").alias("units"))
-    total = g.agg(F.sum("revenue").alias("_total"))
-    # ``total`` is one row.
-    return (g.crossJoin(F.broadcast(total))
+    # ``g`` has one row per category, so a window over all of it is small.
+    return (g.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))
             .select("category", "revenue", "units",
                     safe_div(F.col("revenue").cast("double") * 100, F.col("_total").cast("double"))
                     .alias("revenue_share_pct")))
@@ -131,9 +130,9 @@ def conversion_funnel(stages: DataFrame, start, end) -> DataFrame:
     """Daily stage counts summed over a range (a customer active on several days counts once per day)."""
     g = (_in_range(stages, "event_date", start, end).groupBy("stage_name", "stage_order")
          .agg(F.sum("user_count").cast("bigint").alias("user_count")))
-    first = g.where(F.col("stage_name") == "Page Views").select(F.col("user_count").alias("_first"))
-    # ``first`` holds at most one row.
-    return (g.join(F.broadcast(first), how="left")
+    # ``g`` has one row per stage (four), so a window over all of it is tiny.
+    first = F.max(F.when(F.col("stage_name") == "Page Views", F.col("user_count"))).over(Window.partitionBy())
+    return (g.withColumn("_first", first)
             .select("stage_name", "stage_order", "user_count",
                     safe_div(F.col("user_count").cast("double") * 100, F.col("_first").cast("double"))
                     .alias("pct_of_first")))
@@ -192,11 +191,13 @@ def marketing_trend(attribution: DataFrame, start, end) -> DataFrame:
 
 def data_coverage(daily: DataFrame, months: int = 5) -> DataFrame:
     """First and last order date and the group-row counts of the latest ``months`` months."""
-    per_month = (daily.groupBy("order_year", "order_month").agg(F.count(F.lit(1)).alias("rows"))
-                 .orderBy(F.col("order_year").desc(), F.col("order_month").desc()).limit(months))
-    span = daily.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))
-    # ``span`` is one row.
-    return per_month.crossJoin(F.broadcast(span)).select("order_year", "order_month", "rows", "min_date", "max_date")
+    per_month = daily.groupBy("order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    # One row per calendar month: the window over all months is bounded by the calendar.
+    everything = Window.partitionBy()
+    return (per_month.select("order_year", "order_month", "rows", F.min("_lo").over(everything).alias("min_date"),
+                             F.max("_hi").over(everything).alias("max_date"))
+            .orderBy(F.col("order_year").desc(), F.col("order_month").desc()).limit(months))
 
 
 # Reference SQL (DuckDB over the raw tables) for the reports at their default parameters:
