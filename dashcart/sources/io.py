@@ -83,9 +83,17 @@ def load_raw_tables(spark: SparkSession, source: str, root: str, tables: list[st
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header; NULL is an empty field, timestamps are ISO text without zone."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
 
 
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an exported CSV back with a schema; spaces inside fields are kept."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
+
+
 def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Export each table to ``target/<name>.csv`` and report (table_name, rows written)."""
     rows = []
@@ -93,7 +101,7 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], target:
         path = os.path.join(target, f"{name}.csv")
         export_csv(df, path)
         schema = RAW_SCHEMAS.get(name, df.schema)
-        back = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+        back = read_csv(spark, path, schema)
         rows.append((name, back.count()))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

@@ -32,6 +32,7 @@ def read_raw_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a raw CSV export with a header using the declared schema; empty fields become NULL."""
     return (spark.read.schema(RAW_SCHEMAS[table])
             .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(table_path(folder, table, "csv")))
 

@@ -7,9 +7,12 @@ import datetime as dt
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from dashcart.operators import checks, orders, staging, utilities
 from dashcart.plans import jobs
 from dashcart.plans.warehouse import Warehouse
+from dashcart.sources import io
 from dashcart.sources.schemas import RAW_SCHEMAS
 from dashcart.streaming import incremental
 
@@ -166,3 +169,28 @@ def test_sequential_check_across_month_boundaries_matches_brute_force(spark):
             if cur != prev + dt.timedelta(days=1):
                 want.append((ch, cur, prev))
     assert got == sorted(want)
+
+
+def test_load_and_export_round_trip(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    status = {r["table_name"]: (r["status"], r["rows"]) for r in
+              jobs.load_raw_tables(spark, folder, os.path.join(scratch, "wh")).collect()}
+    assert all(s == "loaded" for s, _ in status.values()) and len(status) == 9
+    for table, (_, rows) in status.items():
+        assert rows == spark.read.parquet(os.path.join(folder, f"{table}.parquet")).count()
+    exported = {r["table_name"]: r["rows"] for r in
+                jobs.export_tables_csv(spark, folder, os.path.join(scratch, "csv")).collect()}
+    assert exported == {t: n for t, (_, n) in status.items()}
+    back = io.read_csv(spark, os.path.join(scratch, "csv", "delivery_orders.csv"), RAW_SCHEMAS["delivery_orders"])
+    raw = spark.read.parquet(os.path.join(folder, "delivery_orders.parquet")).select(*back.columns)
+    blanks = {c: F.when(F.col(c) == "", None).otherwise(F.col(c)) for c, t in raw.dtypes if t == "string"}
+    assert raw.withColumns(blanks).exceptAll(back).count() == 0
+
+
+def test_missing_feed_is_reported_and_load_goes_on(spark, data_dir, scratch):
+    src = os.path.join(scratch, "partial")
+    os.makedirs(src)
+    shutil.copy(os.path.join(data_dir, "sf0.001", "dark_stores.parquet"), os.path.join(src, "dark_stores.parquet"))
+    status = {r["table_name"]: r["status"] for r in
+              jobs.load_raw_tables(spark, src, os.path.join(scratch, "wh")).collect()}
+    assert status["dark_stores"] == "loaded" and status["customers"] == "missing"
