@@ -41,3 +41,28 @@ def dim_date(spark: SparkSession, as_of, start=dt.date(2022, 1, 1)) -> DataFrame
         .alias("year_week"),
         (d == a).alias("is_today"), (d >= F.date_sub(a, 7)).alias("is_last_7d"),
         (d >= F.date_sub(a, 30)).alias("is_last_30d"), (d >= F.date_sub(a, 90)).alias("is_last_90d"))
+
+
+# Reference SQL (DuckDB) for the calendar from 2022-01-01 to a year past 2026-07-01.
+CALENDAR_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2027-07-01', INTERVAL 1 DAY)) AS DATE)
+           AS full_date)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter_number,
+       'Q' || quarter(full_date) AS quarter_name, CAST(month(full_date) AS INTEGER) AS month_number,
+       strftime(full_date, '%B') AS month_name, strftime(full_date, '%b') AS month_short,
+       CAST(weekofyear(full_date) AS INTEGER) AS iso_week_number,
+       CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week, strftime(full_date, '%A') AS day_name,
+       strftime(full_date, '%a') AS day_short, CAST(day(full_date) AS INTEGER) AS day_of_month,
+       CAST(dayofyear(full_date) AS INTEGER) AS day_of_year, dayofweek(full_date) IN (0, 6) AS is_weekend,
+       CAST(CASE WHEN month(full_date) >= 4 THEN year(full_date) ELSE year(full_date) - 1 END AS INTEGER)
+            AS fiscal_year_start,
+       'FY' || CASE WHEN month(full_date) >= 4 THEN year(full_date) ELSE year(full_date) - 1 END AS fiscal_year_label,
+       CAST(CASE WHEN month(full_date) BETWEEN 4 AND 6 THEN 1 WHEN month(full_date) BETWEEN 7 AND 9 THEN 2
+                 WHEN month(full_date) BETWEEN 10 AND 12 THEN 3 ELSE 4 END AS INTEGER) AS fiscal_quarter,
+       strftime(full_date, '%Y-%m') AS year_month,
+       isoyear(full_date) || '-W' || lpad(CAST(weekofyear(full_date) AS VARCHAR), 2, '0') AS year_week,
+       full_date = DATE '2026-07-01' AS is_today, full_date >= DATE '2026-06-24' AS is_last_7d,
+       full_date >= DATE '2026-06-01' AS is_last_30d, full_date >= DATE '2026-04-02' AS is_last_90d
+FROM d
+"""

@@ -203,3 +203,16 @@ SELECT CAST(month(order_date) AS INTEGER) AS month_number, strftime(order_date,
        CAST(sum(revenue) AS DECIMAL(18, 2)) AS revenue, count(*) AS orders
 FROM f WHERE order_date_key IS NOT NULL AND year(order_date) = 2025 GROUP BY 1, 2
 """
+
+STORE_CITY_PLATFORM_MEASURES_SQL = f"""{_FACT}, ds AS ({operations.DIM_STORES_SQL})
+SELECT ds.city_name, f.platform, CAST(sum(f.revenue) AS DECIMAL(18, 2)) AS revenue, count(*) AS orders,
+       avg(f.actual_delivery_minutes) AS delivery_time,
+       CAST(count(*) FILTER (WHERE f.is_on_time) AS DOUBLE) * 100 / count(*) AS on_time_rate
+FROM f LEFT JOIN ds ON f.store_sk = ds.store_sk
+GROUP BY ds.city_name, f.platform
+"""
+
+DELIVERED_REVENUE_BY_CITY_SQL = f"""{_FACT}
+SELECT store_city, CAST(sum(revenue) AS DECIMAL(28, 2)) AS revenue, count(*) AS orders FROM f WHERE order_status = 'DELIVERED'
+GROUP BY store_city
+"""

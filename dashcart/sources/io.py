@@ -113,3 +113,17 @@ def adhoc_sql(spark: SparkSession, sql: str, **args) -> DataFrame:
         raise ValueError("adhoc_sql runs SELECT queries only")
     return spark.sql(sql, args=args or None)
 
+
+
+# Reference SQL (DuckDB over the raw tables) for the status tables of the loading and publishing jobs.
+RAW_LOAD_STATUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'loaded' AS status, count(*) AS rows FROM {t}" for t in RAW_TABLES)
+
+CSV_EXPORT_STATUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
+
+STAGING_VIEWS = ["stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_dark_stores",
+                 "stg_delivery_partners", "stg_order_issues", "stg_events", "stg_marketing_spend"]
+
+STAGING_STATUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'staging' AS layer, '{v}' AS table_name, count(*) AS rows FROM {v}" for v in STAGING_VIEWS)

@@ -7,8 +7,10 @@ for DuckDB over the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from .operators import checks, churn, customers, metrics, operations, orders, products, quality, staging, utilities
-from .plans import questions, reports
+from .operators import (checks, churn, customers, dates, metrics, operations, orders, products, quality, staging,
+                        utilities)
+from .plans import questions, rebuild, reports
+from .sources import io
 from .streaming import incremental
 
 
@@ -115,5 +117,12 @@ def reference_sql() -> dict[str, str]:
         "best_store_last_month": questions.BEST_STORE_SQL,
         "category_revenue_trend": questions.CATEGORY_MONTHS_SQL,
         "monthly_revenue": questions.MONTHLY_REVENUE_SQL,
+        "star_metrics": questions.STORE_CITY_PLATFORM_MEASURES_SQL,
+        "adhoc_sql": questions.DELIVERED_REVENUE_BY_CITY_SQL,
+        "dim_date": dates.CALENDAR_SQL,
+        "load_raw_tables": io.RAW_LOAD_STATUS_SQL,
+        "export_tables_csv": io.CSV_EXPORT_STATUS_SQL,
+        "publish_staging": io.STAGING_STATUS_SQL,
+        "warehouse_rebuild": rebuild.REBUILD_STATUS_SQL,
     }
     return {name: staging.with_staging(sql).strip() for name, sql in plain.items()}
