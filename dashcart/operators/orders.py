@@ -91,11 +91,18 @@ def promo_day_flag(raw_orders: DataFrame, date_col: str = "order_datetime") -> D
 
 
 def enrich_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, stores: DataFrame,
-                  riders: DataFrame, issues: DataFrame) -> DataFrame:
+                  riders: DataFrame, issues: DataFrame, primary: DataFrame | None = None,
+                  customer_keys: DataFrame | None = None) -> DataFrame:
     """One wide row per staged order (any status) with calendar parts, context, basket, money and issues.
 
     Inputs are staged tables. Dimension keys are not de-duplicated: a key present k
     times in a dimension yields k rows, exactly as a plain left join does.
+
+    For the order fact, ``primary`` (order_id, primary_product_sk) and
+    ``customer_keys`` (customer_id, customer_sk, one row per customer dimension
+    row) are joined in the same passes: every per-order table while the orders
+    are partitioned by ``order_id``, every per-customer table while they are
+    partitioned by ``customer_id``, so the wide rows are shuffled twice in all.
     """
     basket = basket_rollup(items)
     issue = issue_rollup(issues)
@@ -111,8 +118,16 @@ def enrich_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, sto
 
     # Joins on order_id first (they share one partitioning), then the customer
     # shuffle join, then the small fixed-size store and rider dimensions.
-    o = (orders.join(basket, "order_id", "left").join(issue, "order_id", "left")
-         .join(cust, "customer_id", "left").join(store, "store_id", "left").join(rider, "rider_id", "left"))
+    o = orders.join(basket, "order_id", "left").join(issue, "order_id", "left")
+    extra = []
+    if primary is not None:
+        o = o.join(primary.select("order_id", "primary_product_sk"), "order_id", "left")
+        extra.append("primary_product_sk")
+    o = o.join(cust, "customer_id", "left")
+    if customer_keys is not None:
+        o = o.join(customer_keys, "customer_id", "left")
+        extra.append("customer_sk")
+    o = o.join(store, "store_id", "left").join(rider, "rider_id", "left")
 
     od = F.col("order_date")
     issue_count = F.coalesce(F.col("issue_count"), F.lit(0)).cast("bigint")
@@ -135,7 +150,7 @@ def enrich_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, sto
         issue_count.alias("issue_count"), (issue_count > 0).alias("has_order_issue"),
         "primary_issue_type", "is_pass_member", "customer_signup_date", "days_since_signup",
         F.when(F.col("customer_signup_date") == od, "New").otherwise("Returning").alias("customer_type"),
-        labels.basket_size_tier("revenue").alias("basket_size_tier"))
+        labels.basket_size_tier("revenue").alias("basket_size_tier"), *extra)
 
 
 def primary_product(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -188,19 +203,16 @@ def customer_dimension_keys(customers: DataFrame, orders: DataFrame) -> DataFram
                         F.explode(F.array_repeat(F.lit(0), fan.cast("int"))).alias("_copy")).drop("_copy")
 
 
-def fact_orders(enriched: DataFrame, customer_keys: DataFrame, stores: DataFrame, riders: DataFrame,
-                primary: DataFrame, calendar_start, calendar_end) -> DataFrame:
+def fact_orders(keyed: DataFrame, stores: DataFrame, riders: DataFrame, calendar_start, calendar_end) -> DataFrame:
     """The order fact: enriched orders with surrogate keys and 0/1 status flags.
 
-    ``customer_keys`` has one (customer_id, customer_sk) row per customer dimension
-    row; stores and riders are the staged tables (one dimension row each).
+    ``keyed`` is ``enrich_orders`` run with the primary products and the customer
+    dimension keys; stores and riders are the staged tables (one dimension row
+    each), small fixed tables that Spark's size-checked planner broadcasts.
     """
     store_keys = stores.select("store_id", F.md5("store_id").alias("store_sk"))
     rider_keys = riders.select("rider_id", F.md5("rider_id").alias("rider_sk"))
-    f = (enriched.join(primary.select("order_id", "primary_product_sk"), "order_id", "left")
-         .join(customer_keys, "customer_id", "left")
-         .join(store_keys, "store_id", "left")
-         .join(rider_keys, "rider_id", "left"))
+    f = keyed.join(store_keys, "store_id", "left").join(rider_keys, "rider_id", "left")
     status = F.col("order_status")
     f = f.select("*", F.md5("order_id").alias("order_sk"),
                  date_key_in_calendar("order_date", calendar_start, calendar_end).alias("order_date_key"),

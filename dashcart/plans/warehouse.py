@@ -143,8 +143,9 @@ class Warehouse:
     def fact_orders(self) -> DataFrame:
         start, end = orders.calendar_bounds(self.as_of, self.calendar_start)
         keys = orders.customer_dimension_keys(self.stg_customers, self.stg_orders)
-        return orders.fact_orders(self.int_orders_enriched, keys, self.stg_dark_stores,
-                                  self.stg_delivery_partners, self.primary_product, start, end)
+        keyed = orders.enrich_orders(self.stg_orders, self.stg_order_items, self.stg_customers, self.stg_dark_stores,
+                                     self.stg_delivery_partners, self.stg_order_issues, self.primary_product, keys)
+        return orders.fact_orders(keyed, self.stg_dark_stores, self.stg_delivery_partners, start, end)
 
     # metric tables ---------------------------------------------------------
     @cached_property
