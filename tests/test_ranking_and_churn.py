@@ -82,3 +82,31 @@ def test_churn_scores_single_class_raises(spark):
     except ValueError:
         return
     raise AssertionError("expected a clear error for a single label class")
+
+
+def test_bands_summary_and_top_risks_follow_fixed_scores(spark):
+    # Made-up customers with fixed probabilities, so the banding rules can be checked exactly.
+    probs = [0.05, 0.9, 0.33, 0.5, 0.66, 0.71, 0.2, 0.95, 0.4, 0.1, 0.8, 0.6]
+    scores = spark.createDataFrame([(f"c{i:02d}", 50 + i, i % 3, p) for i, p in enumerate(probs)],
+                                   "customer_id string, days_since_last_order bigint, orders_30d bigint, "
+                                   "churn_probability double")
+    dim = spark.createDataFrame([(f"c{i:02d}", f"N{i}", f"n{i}@x", "S", "C", i % 2 == 0, "Others", "Active",
+                                  None if i == 3 else 100.0 * i) for i in range(len(probs))],
+                                "customer_id string, full_name string, email string, state_name string, "
+                                "city_name string, is_pass_member boolean, rfm_segment string, "
+                                "churn_risk_tier string, lifetime_revenue double") \
+        .withColumn("lifetime_revenue", F.col("lifetime_revenue").cast("decimal(18,2)"))
+    bands = churn.churn_risk_bands(scores, dim)
+    p33, p66 = np.quantile(probs, 0.33), np.quantile(probs, 0.66)
+    want = {f"c{i:02d}": ("Low" if p <= p33 else "Medium" if p <= p66 else "High") for i, p in enumerate(probs)}
+    assert {r["customer_id"]: r["risk_tier"] for r in bands.collect()} == want
+    summary = {r["risk_tier"]: (r["customers"], r["share_pct"], float(r["band_lifetime_revenue"]))
+               for r in churn.churn_summary(bands).collect()}
+    for tier in set(want.values()):
+        ids = [i for i in range(len(probs)) if want[f"c{i:02d}"] == tier]
+        assert summary[tier][0] == len(ids)
+        assert summary[tier][1] == round(100 * len(ids) / len(probs), 1)
+        assert summary[tier][2] == sum(0 if i == 3 else 100.0 * i for i in ids)
+    top = [r["customer_id"] for r in churn.top_churn_risks(bands, 3).collect()]
+    high = sorted((-p, f"c{i:02d}") for i, p in enumerate(probs) if want[f"c{i:02d}"] == "High")
+    assert top == [c for _, c in high[:3]]
