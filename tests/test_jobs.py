@@ -194,3 +194,26 @@ def test_missing_feed_is_reported_and_load_goes_on(spark, data_dir, scratch):
     status = {r["table_name"]: r["status"] for r in
               jobs.load_raw_tables(spark, src, os.path.join(scratch, "wh")).collect()}
     assert status["dark_stores"] == "loaded" and status["customers"] == "missing"
+
+
+def test_dashboard_panels_equal_their_reports(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    panels = jobs.dashboard_overview(spark, folder)
+    kpis = {r["metric"]: r["value"] for r in panels.where("panel = 'kpis'").collect()}
+    card = jobs.business_kpis(spark, folder).first()
+    for metric, value in kpis.items():
+        expected = card[metric]
+        assert (value is None and expected is None) or abs(value - float(expected)) < 1e-9, metric
+    trend = panels.where("panel = 'revenue_trend' AND metric = 'orders'").count()
+    assert trend == jobs.revenue_trend(spark, folder).count()
+
+
+def test_star_metrics_groups_by_dimension_attributes_and_filters(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    w = Warehouse(spark, folder)
+    by_city = jobs.star_metrics(spark, folder, measures=("revenue", "orders"), by=("dim_dark_stores.city_name",),
+                                where=F.col("order_status") == "DELIVERED")
+    total = by_city.agg(F.sum("orders")).first()[0]
+    assert total == w.fact_orders.where("order_status = 'DELIVERED'").count()
+    profit = jobs.star_metrics(spark, folder, measures=("profit",), by=("dim_products.category_name",))
+    assert profit.agg(F.sum("profit")).first()[0] == w.dim_products.agg(F.sum("gross_profit")).first()[0]
