@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 
 from pyspark.sql import functions as F
 
+from dashcart.functions.expr import surrogate_key
 from dashcart.operators import checks, utilities
 
 
@@ -96,3 +98,17 @@ def test_site_distances_are_symmetric_pairs(spark):
     got = utilities.site_distances(sites, "id", "city", "lat", "lon").collect()
     assert len(got) == 1 and (got[0]["store_a"], got[0]["store_b"]) == ("A", "B")
     assert abs(got[0]["distance_km"] - 2 * 3961 * 1.60934 * math.radians(0.5)) < 1e-9
+
+
+def test_date_spine_select_except_and_surrogate_keys(spark):
+    days = [r[0] for r in utilities.date_spine(spark, dt.date(2024, 2, 27), dt.date(2024, 3, 2)).collect()]
+    assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    months = utilities.date_spine(spark, dt.date(2024, 1, 31), dt.date(2024, 4, 1), "month").count()
+    assert months == 3
+    df = spark.createDataFrame([(1, "x", 2.0)], "a int, b string, c double")
+    assert utilities.select_except(df, ["b"], prefix="p_", rename={"c": "cc"}).columns == ["p_a", "cc"]
+    keys = df.select(surrogate_key("a", "b").alias("k1"), surrogate_key(F.lit(None).cast("string")).alias("k2"),
+                     surrogate_key("b").alias("k3")).first()
+    assert keys["k1"] == hashlib.md5(b"1-x").hexdigest()
+    assert keys["k2"] == hashlib.md5(b"_dbt_utils_surrogate_key_null_").hexdigest()
+    assert keys["k3"] == hashlib.md5(b"x").hexdigest()
