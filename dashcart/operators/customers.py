@@ -85,7 +85,7 @@ def rfm_scores(stats: DataFrame, best_is_five: bool = False) -> DataFrame:
     """Recency, frequency and monetary quintiles over all rows of ``stats`` plus score and segment.
 
     By default the most recent, frequent and valuable buyers get tile 1, which is
-    how the original scoring ranks them (so its labels read backwards);
+    the scorecard's established convention (so its labels read backwards);
     ``best_is_five`` reverses every sort so that 5 is best and labels mean what they say.
     """
     cid = F.col("customer_id").asc()

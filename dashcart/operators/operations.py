@@ -57,7 +57,7 @@ def dim_stores(stores: DataFrame, riders: DataFrame, orders: DataFrame,
     Store ids match as stored by default (upper-cased rider home ids against
     mixed-case store ids); ``normalize_store_ids`` upper-trims both sides first.
     The performance tier compares the 0-1 on-time fraction with percent
-    thresholds, as the original scorecard does, so every store is 'Critical'.
+    thresholds (the scorecard's established definition), so every store is 'Critical'.
     """
     fleet = store_fleet(riders)
     stats = store_order_stats(orders)

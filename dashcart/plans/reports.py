@@ -2,7 +2,7 @@
 
 Every report takes the mart it reads as a DataFrame and typed parameters and
 returns a lazy DataFrame; it never reads the clock. Date ranges are inclusive.
-Several reports keep the original dashboard's arithmetic on purpose (sums of
+Several reports keep the dashboard's established definitions on purpose (sums of
 per-group distinct counts, unweighted means of ratios); the docstrings say so.
 """
 
