@@ -80,6 +80,7 @@ def reference_sql() -> dict[str, str]:
         "check_disjoint_ranges": checks.OVERLAPPING_TRIPS_SQL,
         "table_health": quality.TABLE_HEALTH_SQL,
         "health_summary": quality.HEALTH_SUMMARY_SQL,
+        "run_checks": quality.DECLARED_TESTS_SQL,
         "churn_training_set": churn.CHURN_TRAINING_SQL,
         "streaming_daily_conversion": metrics.DAILY_FUNNEL_SQL,
         "streaming_store_daily": incremental.STORE_DAY_TOTALS_SQL,
