@@ -1,0 +1 @@
+"""Column expressions, label rules and session helpers."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame jobs: staging, orders, customers, churn, products, stores, metrics, checks."""

@@ -1,0 +1 @@
+"""Metric tables kept current over feeds read as streams."""
