@@ -482,11 +482,20 @@ def health_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.health_summary(table_health(spark, folder))
 
 
-def run_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The declared data tests over the raw feeds and the marts.
+
+    With ``root`` the marts are read from a previous ``warehouse_rebuild`` under
+    that folder (the production path: scans of stored tables); without it they
+    are built from the feeds for this run.
+    """
     w = _w(spark, folder, as_of)
     raw = {t: w.raw[t] for t in RAW_TABLES}
-    marts = {name: w.model(name) for name in
-             ["fact_orders", "dim_customers", "dim_products", "dim_dark_stores", "dim_delivery_partners", "dim_date"]}
+    names = ["fact_orders", "dim_customers", "dim_products", "dim_dark_stores", "dim_delivery_partners", "dim_date"]
+    if root:
+        marts = {name: spark.read.parquet(os.path.join(root, "marts", name)) for name in names}
+    else:
+        marts = {name: w.model(name) for name in names}
     return quality.run_checks(raw, marts)
 
 

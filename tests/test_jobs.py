@@ -217,3 +217,12 @@ def test_star_metrics_groups_by_dimension_attributes_and_filters(spark, data_dir
     assert total == w.fact_orders.where("order_status = 'DELIVERED'").count()
     profit = jobs.star_metrics(spark, folder, measures=("profit",), by=("dim_products.category_name",))
     assert profit.agg(F.sum("profit")).first()[0] == w.dim_products.agg(F.sum("gross_profit")).first()[0]
+
+
+def test_checks_on_stored_marts_equal_checks_on_built_marts(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs.warehouse_rebuild(spark, folder, scratch)
+    stored = jobs.run_checks(spark, folder, root=scratch)
+    built = jobs.run_checks(spark, folder)
+    assert stored.count() == 62
+    assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
