@@ -10,7 +10,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from dashcart.operators import checks, orders, staging, utilities
-from dashcart.plans import jobs
+from dashcart.plans import jobs, reports
 from dashcart.plans.warehouse import Warehouse
 from dashcart.sources import io
 from dashcart.sources.schemas import RAW_SCHEMAS
@@ -226,3 +226,16 @@ def test_checks_on_stored_marts_equal_checks_on_built_marts(spark, data_dir, scr
     built = jobs.run_checks(spark, folder)
     assert stored.count() == 62
     assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
+
+
+def test_monthly_resample_fills_empty_months(spark):
+    trend = spark.createDataFrame([(dt.date(2026, 1, 31), 10, 1), (dt.date(2026, 1, 5), 5, 2),
+                                   (dt.date(2026, 4, 1), 7, 3)], "order_date date, revenue int, orders bigint") \
+        .withColumn("revenue", F.col("revenue").cast("decimal(18,2)"))
+    got = [(r["period_end"], float(r["revenue"]), r["orders"]) for r in
+           reports.resample_trend(trend, "monthly").orderBy("period_end").collect()]
+    assert got == [(dt.date(2026, 1, 31), 15.0, 3), (dt.date(2026, 2, 28), 0.0, 0), (dt.date(2026, 3, 31), 0.0, 0),
+                   (dt.date(2026, 4, 30), 7.0, 3)]
+    weekly = [r["period_end"] for r in reports.resample_trend(trend, "weekly").orderBy("period_end").collect()]
+    assert weekly[0] == dt.date(2026, 1, 11) and weekly[-1] == dt.date(2026, 4, 5) and len(weekly) == 13
+    assert reports.resample_trend(trend.limit(0), "monthly").count() == 0
