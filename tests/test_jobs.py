@@ -239,3 +239,22 @@ def test_monthly_resample_fills_empty_months(spark):
     weekly = [r["period_end"] for r in reports.resample_trend(trend, "weekly").orderBy("period_end").collect()]
     assert weekly[0] == dt.date(2026, 1, 11) and weekly[-1] == dt.date(2026, 4, 5) and len(weekly) == 13
     assert reports.resample_trend(trend.limit(0), "monthly").count() == 0
+
+
+def test_streaming_store_daily_equals_batch_across_batches(spark, data_dir, scratch):
+    orders_raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "delivery_orders.parquet"))
+    flat = os.path.join(scratch, "orders")
+    os.makedirs(flat)
+    for i, part in enumerate(orders_raw.randomSplit([0.5, 0.5], seed=11)):
+        d = os.path.join(scratch, f"part{i}")
+        part.write.parquet(d)
+        for f in os.listdir(d):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(d, f), os.path.join(flat, f"{i}-" + f))
+    got = incremental.streaming_store_daily(spark, flat, os.path.join(scratch, "job"), max_files=1)
+    o = staging.clean_orders(orders_raw)
+    dlv = F.col("order_status") == "DELIVERED"
+    want = o.groupBy("order_date", "store_id").agg(
+        F.count_distinct("order_id").alias("total_orders"), F.count_if(dlv).alias("delivered_orders"),
+        F.sum(F.when(dlv, F.col("revenue"))).cast("decimal(18,2)").alias("delivered_revenue"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
