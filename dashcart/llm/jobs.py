@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import hilbert, licenses, line_quality, personal_data
+from . import hilbert, licenses, line_quality, near_duplicates, personal_data
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in the documents, one row per document and licence."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
