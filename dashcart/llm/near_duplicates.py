@@ -4,9 +4,11 @@ Documents with equal shingle sets are first reduced to one representative, so
 thousands of exact copies cost one signature and no pairs. Representatives
 whose signatures agree on a whole band meet in a bucket. A bucket of m members
 does not give m * m pairs: each member is paired with the bucket's smallest id
-only. Verified links are joined into components, and only the buckets that
-still hold several components are paired further, across components. A pair
-inside one component could not change the result.
+only. Verified links are joined into components. Documents in buckets that
+still hold several components get a sketch of 1024 signature bits. Pairs
+across components go on only if their sketches are close, so texts that merely
+share a passage are not compared in full. A pair inside one component could
+not change the result.
 
 With 48 bands of 5 rows a pair at the threshold of 0.75 misses every band with
 a chance of 2 in a million, and more similar pairs far less often.
@@ -14,7 +16,10 @@ a chance of 2 in a million, and more similar pairs far less often.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +104,27 @@ def _signed_rows(width: int, bands: int, rows: int):
     return run
 
 
+def _sketch_rows(width: int, longs: int):
+    """One bit per slot of a longer signature, packed into ``longs`` integers per row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = signature_slots(64 * longs)
+        for b in batches:
+            at = 0
+            for items, n in _shingle_sets(b.column(1), width):
+                sig = superminhash(items, n, slots)[:, :64 * longs].copy().view(np.uint64)
+                packed = np.packbits((mix(sig) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(n)), *[pa.array(packed[:, i].copy()) for i in range(longs)]],
+                                                 ["id", *[f"s{i}" for i in range(longs)]])
+                at += len(n)
+    return run
+
+
+def most_apart(percent: int, bits: int, deviations: float = 5.0) -> int:
+    """Differing sketch bits up to which a pair at the threshold is still let through, five standard deviations out."""
+    p = (1 - percent / 100) / 2
+    return math.ceil(bits * p + deviations * math.sqrt(bits * p * (1 - p)))
+
+
 def _verify_rows(width: int, percent: int):
     """Keep the pairs whose full sets overlap enough; rows come as (a, b, text_a, text_b)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +172,7 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", percent: int = 75, width: int = 5,
-                          bands: int = 48, rows: int = 5) -> DataFrame:
+                          bands: int = 48, rows: int = 5, sketch_longs: int = 16) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id`` (least id of its group) and ``kept``.
 
     Two documents are linked when their sets of distinct ``width``-word
@@ -169,9 +195,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
     links = _verified(stars, texts, width, percent)
     placed = crowded.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("key")
-    left = reliable_checkpoint(placed.join(mixed, "key"))
-    across = (left.select("key", F.col("id").alias("a"), F.col("group").alias("g"))
-              .join(left.select("key", F.col("id").alias("b"), F.col("group").alias("h")), "key").where("g < h")
+    left = placed.join(mixed, "key")
+    longs = [f"s{i}" for i in range(sketch_longs)]
+    sketches = _only(texts, left.select("id").distinct()).mapInArrow(
+        _sketch_rows(width, sketch_longs), "id long, " + ", ".join(f"{c} long" for c in longs))
+    left = reliable_checkpoint(left.join(sketches, "id"))
+    one = left.select("key", F.col("id").alias("a"), F.col("group").alias("g"), *[F.col(c).alias(f"a_{c}") for c in longs])
+    two = left.select("key", F.col("id").alias("b"), F.col("group").alias("h"), *[F.col(c).alias(f"b_{c}") for c in longs])
+    apart = reduce(add, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in longs])
+    across = (one.join(two, (one["key"] == two["key"]) & (F.col("g") < F.col("h")) & (apart <= most_apart(percent, 64 * sketch_longs)))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
     copies = sets.join(classes.withColumnRenamed("id", "rep"), same_set).where("id <> rep") \
@@ -182,16 +214,16 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, broadcast_ids: int = 500_000) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough, checkpointed.
+def _only(texts: DataFrame, ids: DataFrame, broadcast_ids: int = 500_000) -> DataFrame:
+    """The texts with one of ``ids``: by broadcast while there are at most ``broadcast_ids``, by a shuffled join beyond."""
+    few = ids.limit(broadcast_ids + 1).count() <= broadcast_ids
+    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
 
-    Only texts that occur in a pair are shuffled. Their ids filter the table by
-    broadcast while there are at most ``broadcast_ids``, by a join beyond.
-    """
+
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough, checkpointed; only texts of a pair are shuffled."""
     pairs = reliable_checkpoint(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    few = ids.limit(broadcast_ids + 1).count() <= broadcast_ids
-    needed = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    needed = _only(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     full = (pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
     return reliable_checkpoint(full.select("a", "b", "text_a", "text_b").mapInArrow(_verify_rows(width, percent), "a long, b long"))

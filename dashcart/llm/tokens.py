@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, BLOCK_ROWS = 1 << 20, 2000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -59,7 +59,7 @@ def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
-        end = min(end, len(texts))
+        end = min(end, row + BLOCK_ROWS, len(texts))
         at = offsets[row:end + 1] - offsets[row]
         hashes, first = _hash_words(data[offsets[row]:offsets[end]], at[:-1])
         yield row, hashes, np.diff(np.searchsorted(first, at))
