@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import hilbert, licenses, line_quality, near_duplicates, personal_data
+from . import decontamination, hilbert, html_text, licenses, line_quality, near_duplicates, packing, personal_data
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,19 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def find_benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or edited, with the item and the alignment score."""
+    return decontamination.find_benchmark_copies(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of at most 2048 tokens, one row per piece."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    found = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
