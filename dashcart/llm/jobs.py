@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, hilbert, html_text, licenses, line_quality, near_duplicates, packing, personal_data
+from . import (decontamination, hilbert, html_text, licenses, line_quality, near_duplicates, packing, personal_data,
+               quality_model, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,23 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     found = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by a checksum of their id, never takes part in training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a model trained on the labels outside the held-out fifth."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out())
+    model = toxicity.fit(*toxicity.training_sample(docs, labels))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("spans").alias("n_spans"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from a model trained on the labels outside the held-out fifth."""
+    scored = quality_model.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -214,10 +214,13 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _only(texts: DataFrame, ids: DataFrame, broadcast_ids: int = 500_000) -> DataFrame:
-    """The texts with one of ``ids``: by broadcast while there are at most ``broadcast_ids``, by a shuffled join beyond."""
-    few = ids.limit(broadcast_ids + 1).count() <= broadcast_ids
-    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+def _few(ids: DataFrame, broadcast_ids: int = 500_000) -> DataFrame:
+    """``ids`` marked for broadcast if there are at most ``broadcast_ids``; otherwise a join with them shuffles."""
+    return F.broadcast(ids) if ids.limit(broadcast_ids + 1).count() <= broadcast_ids else ids
+
+
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    return texts.join(_few(ids), "id", "left_semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -227,3 +230,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     full = (pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
     return reliable_checkpoint(full.select("a", "b", "text_a", "text_b").mapInArrow(_verify_rows(width, percent), "a long, b long"))
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents with the least id of their near-duplicate group, one row per id, with all their columns.
+
+    Documents without words, or without an id, all stay. Only the ids to drop are joined to the texts.
+    """
+    groups = reliable_checkpoint(group_near_duplicates(docs, id_col, text, **options).where(F.col(id_col).isNotNull())
+                                 .groupBy(F.col(id_col).alias("id")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    rest = docs.join(_few(groups.where("not kept").select("id")), F.col(id_col) == F.col("id"), "left_anti")
+    repeated = groups.where("kept and n > 1").select("id")
+    if repeated.isEmpty():
+        return rest
+    repeated = _few(repeated)
+    return rest.join(repeated, F.col(id_col) == F.col("id"), "left_anti").unionByName(
+        rest.join(repeated, F.col(id_col) == F.col("id"), "left_semi").dropDuplicates([id_col]))
