@@ -91,4 +91,7 @@ def score_lines(docs: DataFrame, text: str = "text", max_mark_share: float = 0.0
             .withColumns({"lost_share": F.when(F.length(whole) > 0, 1 - F.length("clean_text") / F.length(whole))
                           .otherwise(F.lit(0.0)),
                           "base_failed": (n < min_words) | (repeats > n * F.lit(max_repeat_share))})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share)))
+            # The row number holds a filter on the verdict above this projection. Pushed below, it would
+            # be rewritten in terms of the text and split the text again for every word.
+            .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share)
+                        & (F.monotonically_increasing_id() >= 0)))
