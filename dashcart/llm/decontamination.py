@@ -120,8 +120,10 @@ def find_benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     reach = tests.agg(F.max(F.size(F.split("item", r"\s+")))).first()[0] or 0
     stretches = reliable_checkpoint(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         _stretch_rows(width, spark.sparkContext.broadcast(bytes(bitmap)), reach), "id long, at long, seeds array<long>, words string"))
-    pairs = (stretches.withColumn("seed", F.explode("seeds")).select("id", "at", "words", "seed").join(seeds, "seed")
-             .groupBy("id", "at", "item_id", F.xxhash64("words").alias("_w")).agg(F.first("words").alias("words")))
+    # The seeds travel without the words around them, which only the few resulting pairs need.
+    stretches = stretches.withColumn("_w", F.xxhash64("words"))
+    met = stretches.select("id", "at", "_w", F.explode("seeds").alias("seed")).join(seeds, "seed").select("id", "at", "_w", "item_id").distinct()
+    pairs = met.join(stretches.select("id", "at", "_w", "words").distinct(), ["id", "at", "_w"])
     scored = pairs.join(tests, "item_id").select("id", "at", "item_id", "words", "item") \
         .mapInArrow(_scored_rows, "id long, item_id long, score double, end_word long")
     return (scored.where(F.col("score") >= min_score).groupBy("id", "item_id")

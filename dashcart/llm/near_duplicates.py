@@ -238,11 +238,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     Documents without words, or without an id, all stay. Only the ids to drop are joined to the texts.
     """
     groups = reliable_checkpoint(group_near_duplicates(docs, id_col, text, **options).where(F.col(id_col).isNotNull())
-                                 .groupBy(F.col(id_col).alias("id")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
-    rest = docs.join(_few(groups.where("not kept").select("id")), F.col(id_col) == F.col("id"), "left_anti")
-    repeated = groups.where("kept and n > 1").select("id")
+                                 .groupBy(F.col(id_col).alias("_near_id")).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")))
+    rest = docs.join(_few(groups.where("not kept").select("_near_id")), F.col(id_col) == F.col("_near_id"), "left_anti")
+    repeated = groups.where("kept and n > 1").select("_near_id")
     if repeated.isEmpty():
         return rest
     repeated = _few(repeated)
-    return rest.join(repeated, F.col(id_col) == F.col("id"), "left_anti").unionByName(
-        rest.join(repeated, F.col(id_col) == F.col("id"), "left_semi").dropDuplicates([id_col]))
+    return rest.join(repeated, F.col(id_col) == F.col("_near_id"), "left_anti").unionByName(
+        rest.join(repeated, F.col(id_col) == F.col("_near_id"), "left_semi").dropDuplicates([id_col]))
