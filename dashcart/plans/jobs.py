@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -471,11 +472,16 @@ def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of the monitored staging tables; one whose feed cannot be read is reported, not raised."""
     w = _w(spark, folder)
-    tables = {"orders": w.stg_orders, "customers": w.stg_customers, "order_items": w.stg_order_items,
-              "order_issues": w.stg_order_issues, "dark_stores": w.stg_dark_stores,
-              "delivery_partners": w.stg_delivery_partners}
-    return quality.table_health(spark, tables)
+
+    def readable(model: str) -> DataFrame | None:
+        try:
+            return getattr(w, model)
+        except AnalysisException:
+            return None
+
+    return quality.table_health(spark, {name: readable(f"stg_{name}") for name, _, _ in quality.HEALTH_TABLES})
 
 
 def health_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from .raw import read_raw, read_raw_csv, table_path
 from .schemas import RAW_SCHEMAS, RAW_TABLES
@@ -89,7 +90,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an exported CSV back with a schema; spaces inside fields are kept."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path))
 
@@ -99,10 +100,9 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], target:
     rows = []
     for name, df in tables.items():
         path = os.path.join(target, f"{name}.csv")
-        export_csv(df, path)
-        schema = RAW_SCHEMAS.get(name, df.schema)
-        back = read_csv(spark, path, schema)
-        rows.append((name, back.count()))
+        written = Observation()
+        export_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+        rows.append((name, written.get["rows"]))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .schemas import RAW_SCHEMAS
 
@@ -29,12 +30,20 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a raw CSV export with a header using the declared schema; empty fields become NULL."""
-    return (spark.read.schema(RAW_SCHEMAS[table])
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    """Read a raw CSV export with a header using the declared schema; empty fields become NULL.
+
+    Columns are matched by their header name, in any order. A missing column or
+    a value that does not fit its type fails the read instead of becoming NULL.
+    """
+    path, declared = table_path(folder, table, "csv"), RAW_SCHEMAS[table]
+    known = {f.name: f for f in declared.fields}
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    found = StructType([known.get(c, StructField(c, StringType())) for c in header])
+    return (spark.read.schema(found).option("multiLine", True)
+            .option("header", True).option("escape", '"').option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .csv(table_path(folder, table, "csv")))
+            .csv(path).select(*[f.name for f in declared.fields]))
 
 
 class RawTables:

@@ -30,9 +30,9 @@ from ..sources.schemas import RAW_SCHEMAS
 
 
 def job_folder(spark: SparkSession, name: str, source: str) -> str:
-    """A per-job, per-source folder inside the session's shared checkpoint folder."""
+    """A per-job, per-source folder under ``spark.checkpoint.dir``, the same in every session, so a restart resumes."""
     tag = hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark), "streams", f"{name}-{tag}")
 
 
 def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
