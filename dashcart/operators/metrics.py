@@ -33,14 +33,14 @@ def revenue_daily(fact: DataFrame, keys: list[str] | None = None) -> DataFrame:
     def dsum(c):
         return F.sum(F.when(dlv, F.col(c)))
 
-    # Pass 1: one row per group and order id (fact rows of one order share status and customer).
-    per_order = fact.groupBy(*keys, "order_id").agg(
+    # Pass 1: one row per group and order id. Fact rows of one order share status and customer, so the
+    # customer key adds no groups; as a key it leaves only numbers to aggregate, which needs no sort.
+    per_order = fact.groupBy(*keys, "order_id", "customer_sk").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max("is_delivered").alias("_any_delivered"),
         F.sum("is_delivered").alias("_dlv_rows"),
         F.sum("is_cancelled").alias("_cancelled"),
         F.sum("is_failed_delivery").alias("_failed"),
-        F.first("customer_sk", ignorenulls=True).alias("customer_sk"),
         dsum("revenue").alias("_rev"), dsum("discount").alias("_disc"), dsum("delivery_fee").alias("_fee"),
         dsum("refund_amount").alias("_refund"), dsum("net_revenue").alias("_net"),
         F.sum("total_items").alias("_items"),

@@ -34,6 +34,29 @@ def basket_rollup(items: DataFrame) -> DataFrame:
             .where(F.col("order_id").isNotNull()))
 
 
+def basket_with_primary_product(items: DataFrame, products: DataFrame) -> DataFrame:
+    """``basket_rollup`` plus ``primary_product_sk``, from one pass over the lines.
+
+    The lines are partitioned by order once and reduced to one row per order and
+    product, which both the distinct count and the ranking of products start from.
+    """
+    known = products.select(F.col("product_id").alias("_known_id")).distinct()
+    per_product = (items.join(known, F.col("product_id") == F.col("_known_id"), "left").repartition("order_id")
+                   .groupBy("order_id", "product_id")
+                   .agg(F.sum("quantity").alias("_units"), F.sum("line_revenue").alias("_revenue"),
+                        F.max("line_revenue").alias("_best"), F.bool_or(F.col("_known_id").isNotNull()).alias("_known"),
+                        F.count_if(F.col("is_substituted")).alias("_substituted"),
+                        F.bool_or("is_substituted").alias("_any_substituted")))
+    rank_key = F.struct(F.col("_best").isNull(), -F.col("_best"), F.col("product_id"))
+    return (per_product.groupBy("order_id")
+            .agg(F.sum("_units").alias("total_items_quantity"),
+                 F.sum("_revenue").cast(MONEY).alias("items_revenue"),
+                 F.count("product_id").alias("unique_products"),
+                 F.sum("_substituted").alias("substituted_item_count"),
+                 F.bool_or("_any_substituted").alias("has_substitution"),
+                 F.md5(F.min_by("product_id", F.when(F.col("_known"), rank_key))).alias("primary_product_sk")))
+
+
 def issue_rollup(issues: DataFrame, by: str = "order_id") -> DataFrame:
     """Per order (or product): issue count, refund total and most frequent issue type.
 
@@ -91,20 +114,19 @@ def promo_day_flag(raw_orders: DataFrame, date_col: str = "order_datetime") -> D
 
 
 def enrich_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, stores: DataFrame,
-                  riders: DataFrame, issues: DataFrame, primary: DataFrame | None = None,
+                  riders: DataFrame, issues: DataFrame, products: DataFrame | None = None,
                   customer_keys: DataFrame | None = None) -> DataFrame:
     """One wide row per staged order (any status) with calendar parts, context, basket, money and issues.
 
     Inputs are staged tables. Dimension keys are not de-duplicated: a key present k
     times in a dimension yields k rows, exactly as a plain left join does.
 
-    For the order fact, ``primary`` (order_id, primary_product_sk) and
-    ``customer_keys`` (customer_id, customer_sk, one row per customer dimension
-    row) are joined in the same passes: every per-order table while the orders
-    are partitioned by ``order_id``, every per-customer table while they are
-    partitioned by ``customer_id``, so the wide rows are shuffled twice in all.
+    For the order fact, ``products`` adds ``primary_product_sk`` and
+    ``customer_keys`` (``customer_dimension_keys``) adds ``customer_sk`` and one
+    row per customer dimension row. Both come with the basket and the profile,
+    so the wide rows are shuffled once by ``order_id`` and once by ``customer_id``.
     """
-    basket = basket_rollup(items)
+    basket = basket_rollup(items) if products is None else basket_with_primary_product(items, products)
     issue = issue_rollup(issues)
     cust = customers.select("customer_id", F.col("city_name").alias("customer_city"),
                             F.col("state_name").alias("customer_state"),
@@ -119,14 +141,11 @@ def enrich_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, sto
     # Joins on order_id first (they share one partitioning), then the customer
     # shuffle join, then the small fixed-size store and rider dimensions.
     o = orders.join(basket, "order_id", "left").join(issue, "order_id", "left")
-    extra = []
-    if primary is not None:
-        o = o.join(primary.select("order_id", "primary_product_sk"), "order_id", "left")
-        extra.append("primary_product_sk")
-    o = o.join(cust, "customer_id", "left")
+    extra = [] if products is None else ["primary_product_sk"]
     if customer_keys is not None:
-        o = o.join(customer_keys, "customer_id", "left")
+        cust = _per_dimension_row(cust, customer_keys)
         extra.append("customer_sk")
+    o = o.join(cust, "customer_id", "left")
     o = o.join(store, "store_id", "left").join(rider, "rider_id", "left")
 
     od = F.col("order_date")
@@ -187,26 +206,42 @@ FACT_COLUMNS = [
 
 
 def customer_dimension_keys(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """(customer_id, customer_sk) with one row per customer dimension row.
+    """Per customer id: its surrogate key and how many customer dimension rows carry it.
 
     The customer dimension joins each staged profile row to the id's history rows
     and feature rows, so an id staged k times has k * k * k rows when it has
-    delivered orders (k * k otherwise). This reproduces that fan-out from the
-    key counts alone, so the fact table need not build RFM scores for a hash.
+    delivered orders (k * k otherwise). The counts alone tell that, so the fact
+    table need not build RFM scores for a hash.
     """
-    counts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_k"))
+    counts = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("account_rows"))
     buyers = (orders.where(F.col("order_status") == DELIVERED).select("customer_id").distinct()
               .withColumn("_buyer", F.lit(True)))
-    keyed = counts.join(buyers, "customer_id", "left")
-    fan = F.col("_k") * F.col("_k") * F.when(F.col("_buyer"), F.col("_k")).otherwise(F.lit(1))
-    return keyed.select("customer_id", F.md5("customer_id").alias("customer_sk"),
-                        F.explode(F.array_repeat(F.lit(0), fan.cast("int"))).alias("_copy")).drop("_copy")
+    k, buyer = F.col("account_rows"), F.coalesce(F.col("_buyer"), F.lit(False))
+    return counts.join(buyers, "customer_id", "left").select(
+        "customer_id", F.md5("customer_id").alias("customer_sk"), "account_rows", buyer.alias("has_history"),
+        (k * k * F.when(buyer, k).otherwise(F.lit(1))).alias("dimension_rows"))
+
+
+def _per_dimension_row(profiles: DataFrame, customer_keys: DataFrame) -> DataFrame:
+    """Profile rows with ``customer_sk``, each repeated once per customer dimension row of its id.
+
+    The rows are repeated in three steps of ``account_rows``, so no array is
+    longer than an id has accounts. They are spread evenly in between: a join
+    with the orders then shuffles both of its sides, and only in such a join can
+    adaptive execution split the orders of one busy customer over many tasks.
+    """
+    spread = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = profiles.join(customer_keys.drop("dimension_rows"), "customer_id").repartition(spread)
+    k, one = F.col("account_rows"), F.lit(1).cast("bigint")
+    for times in (k, k, F.when(F.col("has_history"), k).otherwise(one)):
+        rows = rows.withColumn("_copy", F.explode(F.sequence(one, times))).drop("_copy")
+    return rows.drop("account_rows", "has_history")
 
 
 def fact_orders(keyed: DataFrame, stores: DataFrame, riders: DataFrame, calendar_start, calendar_end) -> DataFrame:
     """The order fact: enriched orders with surrogate keys and 0/1 status flags.
 
-    ``keyed`` is ``enrich_orders`` run with the primary products and the customer
+    ``keyed`` is ``enrich_orders`` run with the products and the customer
     dimension keys; stores and riders are the staged tables (one dimension row
     each), small fixed tables that Spark's size-checked planner broadcasts.
     """
@@ -347,6 +382,15 @@ LEFT JOIN (SELECT b.customer_id FROM (SELECT DISTINCT customer_id FROM stg_order
            JOIN stg_customers c2 ON b.customer_id = c2.customer_id) h ON c.customer_id = h.customer_id
 LEFT JOIN stg_customers f ON c.customer_id = f.customer_id"""
 
+CUSTOMER_DIMENSION_KEYS_SQL = f"""
+WITH a AS (SELECT customer_id, count(*) AS account_rows FROM stg_customers GROUP BY customer_id),
+     d AS (SELECT customer_id, count(*) AS dimension_rows FROM ({_CUSTOMER_DIMENSION_KEYS}) r GROUP BY customer_id)
+SELECT a.customer_id, md5(a.customer_id) AS customer_sk, a.account_rows,
+       EXISTS (SELECT 1 FROM stg_orders o WHERE o.customer_id = a.customer_id AND o.order_status = 'DELIVERED') AS has_history,
+       d.dimension_rows
+FROM a JOIN d ON a.customer_id = d.customer_id
+"""
+
 FACT_ORDERS_SQL = f"""
 WITH e AS ({ENRICHED_ORDERS_SQL}), pp AS ({PRIMARY_PRODUCT_SQL}), ck AS ({_CUSTOMER_DIMENSION_KEYS})
 SELECT md5(e.order_id) AS order_sk, e.order_id,

@@ -1,9 +1,9 @@
 """One job per published query: ``job(spark, folder, **params) -> DataFrame``.
 
 ``folder`` holds the nine raw feeds (``<table>.parquet``). Each job builds the
-models it needs through ``Warehouse`` and returns a lazy DataFrame over the
-whole tables; jobs that publish (write tables, views or files) do so and
-return their status table.
+models it needs through ``Warehouse`` and returns a DataFrame over the whole
+tables. Jobs of published models store the model in its layer first and return
+the stored rows; jobs that load, export or rebuild return a status table.
 """
 
 from __future__ import annotations
@@ -23,10 +23,20 @@ from . import questions, reports
 from .warehouse import DEFAULT_AS_OF, DEFAULT_CALENDAR_START, Warehouse, to_date
 
 
+ORDER_BILL = (("billed_amount", "sum", ["revenue", "delivery_fee"]), ("discounted_revenue", "difference", ["revenue", "discount"]),
+              ("fee_ratio", "ratio", ["delivery_fee", "revenue"]))
+
+
 def _w(spark, folder, as_of=DEFAULT_AS_OF) -> Warehouse:
     return Warehouse(spark, folder, as_of)
 
 
+def _published(model: DataFrame, layer: str, name: str) -> DataFrame:
+    """Store a model in its layer, replaced whole, and return the stored rows: staging and intermediate models as views."""
+    publish = io.publish_view if layer in ("staging", "intermediate") else io.publish_table
+    return publish(model, io.default_root(model.sparkSession), layer, name)
+
+
 def _range(start, end, as_of):
     s, e = reports.default_range(as_of)
     return (to_date(start) if start else s), (to_date(end) if end else e)
@@ -34,39 +44,39 @@ def _range(start, end, as_of):
 
 # staging ---------------------------------------------------------------------
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_orders
+    return _published(_w(spark, folder).stg_orders, "staging", "stg_orders")
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_order_items
+    return _published(_w(spark, folder).stg_order_items, "staging", "stg_order_items")
 
 
 def clean_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).stg_customers
+    return _published(_w(spark, folder, as_of).stg_customers, "staging", "stg_customers")
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_products
+    return _published(_w(spark, folder).stg_products, "staging", "stg_products")
 
 
 def clean_stores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).stg_dark_stores
+    return _published(_w(spark, folder, as_of).stg_dark_stores, "staging", "stg_dark_stores")
 
 
 def clean_riders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).stg_delivery_partners
+    return _published(_w(spark, folder, as_of).stg_delivery_partners, "staging", "stg_delivery_partners")
 
 
 def clean_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_order_issues
+    return _published(_w(spark, folder).stg_order_issues, "staging", "stg_order_issues")
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_events
+    return _published(_w(spark, folder).stg_events, "staging", "stg_events")
 
 
 def clean_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stg_marketing_spend
+    return _published(_w(spark, folder).stg_marketing_spend, "staging", "stg_marketing_spend")
 
 
 # orders ----------------------------------------------------------------------
@@ -92,7 +102,7 @@ def order_financials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).int_orders_enriched
+    return _published(_w(spark, folder, as_of).int_orders_enriched, "intermediate", "int_orders_enriched")
 
 
 def primary_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +110,13 @@ def primary_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).fact_orders
+    return _published(_w(spark, folder, as_of).fact_orders, "marts", "fact_orders")
+
+
+def customer_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer id, its surrogate key and how often the order fact repeats that customer's orders."""
+    w = _w(spark, folder)
+    return orders.customer_dimension_keys(w.stg_customers, w.stg_orders)
 
 
 def promo_day_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +124,7 @@ def promo_day_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_daily(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).revenue_daily
+    return _published(_w(spark, folder, as_of).revenue_daily, "metrics", "revenue_daily")
 
 
 # customers -------------------------------------------------------------------
@@ -147,15 +163,15 @@ def recent_engagement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, day
 
 
 def churn_features(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).int_customer_churn_features
+    return _published(_w(spark, folder, as_of).int_customer_churn_features, "intermediate", "int_customer_churn_features")
 
 
 def dim_customers(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).dim_customers
+    return _published(_w(spark, folder, as_of).dim_customers, "marts", "dim_customers")
 
 
 def customer_ltv(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _w(spark, folder, as_of).customer_ltv
+    return _published(_w(spark, folder, as_of).customer_ltv, "metrics", "customer_ltv")
 
 
 def churn_training_set(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -188,11 +204,11 @@ def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_products
+    return _published(_w(spark, folder).dim_products, "marts", "dim_products")
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).product_performance
+    return _published(_w(spark, folder).product_performance, "metrics", "product_performance")
 
 
 def store_fleet(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +220,7 @@ def store_order_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_stores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, normalize_store_ids: bool = False) -> DataFrame:
-    return _w(spark, folder, as_of).dim_dark_stores_for(normalize_store_ids)
+    return _published(_w(spark, folder, as_of).dim_dark_stores_for(normalize_store_ids), "marts", "dim_dark_stores")
 
 
 def rider_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +228,7 @@ def rider_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_riders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, normalize_store_ids: bool = False) -> DataFrame:
-    return _w(spark, folder, as_of).dim_delivery_partners_for(normalize_store_ids)
+    return _published(_w(spark, folder, as_of).dim_delivery_partners_for(normalize_store_ids), "marts", "dim_delivery_partners")
 
 
 def dim_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, start=DEFAULT_CALENDAR_START) -> DataFrame:
@@ -221,15 +237,15 @@ def dim_date(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, start=DEFAUL
 
 # metric tables and reports ---------------------------------------------------
 def daily_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).conversion_rate
+    return _published(_w(spark, folder).conversion_rate, "metrics", "conversion_rate")
 
 
 def funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).funnel_stages
+    return _published(_w(spark, folder).funnel_stages, "metrics", "funnel_stages")
 
 
 def marketing_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).marketing_performance
+    return _published(_w(spark, folder).marketing_performance, "metrics", "marketing_performance")
 
 
 def monthly_kpis(spark: SparkSession, folder: str, date=dt.date(2026, 6, 15), as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -534,6 +550,18 @@ def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
     return utilities.blank_to_null(read_raw(spark, folder, "app_events"))
 
 
+def select_except(spark: SparkSession, folder: str, table: str = "customers", drop=("name", "email"), prefix: str = "",
+                  suffix: str = "", rename: dict[str, str] | None = None) -> DataFrame:
+    """A raw table without some columns: by default the customer accounts without names and emails, for sharing."""
+    return utilities.select_except(read_raw(spark, folder, table), list(drop), prefix, suffix, rename)
+
+
+def null_safe_measures(spark: SparkSession, folder: str, table: str = "stg_orders",
+                       keep=("order_id", "revenue", "discount", "delivery_fee"), measures=ORDER_BILL) -> DataFrame:
+    """Measures that survive missing values over a staged table: by default what each order cost the customer."""
+    return utilities.null_safe_measures(_w(spark, folder).model(table), list(keep), list(measures))
+
+
 def histogram(spark: SparkSession, folder: str, lo: float = 0, hi: float = 60, n: int = 12) -> DataFrame:
     o = _w(spark, folder).stg_orders.where(F.col("order_status") == orders.DELIVERED)
     return utilities.histogram(o, "actual_delivery_minutes", lo, hi, n)
@@ -557,7 +585,7 @@ def publish_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     w = _w(spark, folder, as_of)
     rows = []
     for name in Warehouse.STAGING:
-        df = io.publish_view(w.model(name), "staging", name)
+        df = _published(w.model(name), "staging", name)
         rows.append(("staging", name, df.count()))
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
@@ -569,11 +597,11 @@ def export_tables_csv(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def adhoc_sql(spark: SparkSession, folder: str, sql: str | None = None, **args) -> DataFrame:
-    """Publish the marts as views, then run a trusted SELECT over them (default: revenue by store city)."""
+    """Name the marts as views of this session, then run a trusted SELECT over them (default: revenue by store city)."""
     w = _w(spark, folder)
     for layer, name in Warehouse.MODELS:
         if layer in ("marts", "metrics"):
-            io.publish_view(w.model(name), layer, name)
+            w.model(name).createOrReplaceTempView(name)
     sql = sql or ("SELECT store_city, SUM(revenue) AS revenue, COUNT(*) AS orders FROM fact_orders "
                   "WHERE order_status = :status GROUP BY store_city")
     if not args and ":status" in sql:

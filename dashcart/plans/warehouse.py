@@ -144,7 +144,7 @@ class Warehouse:
         start, end = orders.calendar_bounds(self.as_of, self.calendar_start)
         keys = orders.customer_dimension_keys(self.stg_customers, self.stg_orders)
         keyed = orders.enrich_orders(self.stg_orders, self.stg_order_items, self.stg_customers, self.stg_dark_stores,
-                                     self.stg_delivery_partners, self.stg_order_issues, self.primary_product, keys)
+                                     self.stg_delivery_partners, self.stg_order_issues, self.stg_products, keys)
         return orders.fact_orders(keyed, self.stg_dark_stores, self.stg_delivery_partners, start, end)
 
     # metric tables ---------------------------------------------------------

@@ -33,11 +33,18 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
-def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Expose a model as a named view (replacing an earlier one) after creating its layer if absent."""
-    ensure_layer(df.sparkSession, layer)
-    df.createOrReplaceTempView(name)
-    return df
+def publish_view(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write a model's rows under ``root/layer/name`` and expose them as the view ``layer.name``, replacing an earlier one.
+
+    Unlike a temporary view it is there for every session on the catalog, and its
+    readers scan stored rows instead of building the model again.
+    """
+    spark = df.sparkSession
+    ensure_layer(spark, layer)
+    path = os.path.join(root, layer, name)
+    df.write.mode("overwrite").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def publish_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -34,6 +34,7 @@ def reference_sql() -> dict[str, str]:
         "enrich_orders": orders.ENRICHED_ORDERS_SQL,
         "primary_product": orders.PRIMARY_PRODUCT_SQL,
         "fact_orders": orders.FACT_ORDERS_SQL,
+        "customer_dimension_keys": orders.CUSTOMER_DIMENSION_KEYS_SQL,
         "revenue_daily": metrics.REVENUE_DAILY_SQL,
         "marketing_attribution": metrics.MARKETING_ATTRIBUTION_SQL,
         "customer_order_stats": customers.CUSTOMER_ORDER_STATS_SQL,
@@ -89,6 +90,8 @@ def reference_sql() -> dict[str, str]:
         "union_tables": utilities.PEOPLE_DIRECTORY_SQL,
         "frequent_values": utilities.EVENT_TYPE_FREQUENCY_SQL,
         "blank_to_null": utilities.BLANK_EVENTS_SQL,
+        "select_except": utilities.CUSTOMERS_WITHOUT_CONTACTS_SQL,
+        "null_safe_measures": utilities.ORDER_BILLS_SQL,
         "histogram": utilities.DELIVERY_TIME_HISTOGRAM_SQL,
         "site_distances": utilities.SAME_CITY_STORE_DISTANCES_SQL,
         "deduplicate": utilities.LATEST_ORDER_COPY_SQL,
