@@ -3,10 +3,11 @@ the wide enriched order row and the central order fact.
 
 Everything that rolls up many rows to one order is aggregated *before* it is
 joined to the order headers, so each join stays one-to-one on ``order_id``
-and the joins on ``order_id`` share one hash partitioning. Hot keys (a staple
-product on a tenth of all lines, one customer with far more orders than the
-rest) only ever appear as aggregation keys, which Spark pre-aggregates on the
-map side, or as join keys on the probe side, which adaptive execution splits.
+and the joins on ``order_id`` share one hash partitioning. A staple product on
+a tenth of all lines only ever appears as an aggregation key, which Spark
+pre-aggregates on the map side. Orders meet everything known about their
+customer in a single join, because adaptive execution splits a busy customer
+only where no further join relies on the partitioning.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import checks, churn, customers, operations, orders, quality, utilities
+from ..operators import checks, churn, customers, operations, orders, quality, repeat_business, utilities
 from ..sources import io
 from ..sources.raw import RawTables, read_raw
 from ..sources.schemas import RAW_TABLES
@@ -194,6 +194,17 @@ def top_churn_risks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, n: in
     return churn.top_churn_risks(_w(spark, folder, as_of).churn_risk_bands, n)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of the customers who first bought in a month."""
+    return repeat_business.cohort_retention(_w(spark, folder).stg_orders)
+
+
+def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought together, with confidence and lift."""
+    w = _w(spark, folder)
+    return repeat_business.basket_affinity(w.stg_order_items, w.stg_orders)
+
+
 # products, stores, riders ----------------------------------------------------
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _w(spark, folder).product_sales
