@@ -5,10 +5,12 @@ thousands of exact copies cost one signature and no pairs. Representatives
 whose signatures agree on a whole band meet in a bucket. A bucket of m members
 does not give m * m pairs: each member is paired with the bucket's smallest id
 only. Verified links are joined into components. Documents in buckets that
-still hold several components get a sketch of 1024 signature bits. Pairs
-across components go on only if their sketches are close, so texts that merely
-share a passage are not compared in full. A pair inside one component could
-not change the result.
+still hold several components get two sketches: 1024 signature bits, and the
+parity of their shingles over 1024 cells. The cells in which two parities differ
+never outnumber the shingles that only one text has, so texts beyond that bound
+cannot be similar enough. Pairs across components go on only if both sketches
+are close, so the many texts just under the threshold are not compared in full.
+A pair inside one component could not change the result.
 
 With 48 bands of 5 rows a pair at the threshold of 0.75 misses every band with
 a chance of 2 in a million, and more similar pairs far less often.
@@ -23,7 +25,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.session import reliable_checkpoint
@@ -105,16 +107,22 @@ def _signed_rows(width: int, bands: int, rows: int):
 
 
 def _sketch_rows(width: int, longs: int):
-    """One bit per slot of a longer signature, packed into ``longs`` integers per row."""
+    """Set size, one bit per slot of a longer signature (``s``) and shingle parity per cell (``p``), packed into ``longs`` integers each."""
+    bits = 64 * longs
+    names = ["id", "n", *[f"s{i}" for i in range(longs)], *[f"p{i}" for i in range(longs)]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = signature_slots(64 * longs)
+        slots = signature_slots(bits)
         for b in batches:
             at = 0
             for items, n in _shingle_sets(b.column(1), width):
-                sig = superminhash(items, n, slots)[:, :64 * longs].copy().view(np.uint64)
-                packed = np.packbits((mix(sig) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(n)), *[pa.array(packed[:, i].copy()) for i in range(longs)]],
-                                                 ["id", *[f"s{i}" for i in range(longs)]])
+                sig = superminhash(items, n, slots)[:, :bits].copy().view(np.uint64)
+                cell = np.repeat(np.arange(len(n)) * bits, n) + (mix(items) % np.uint64(bits)).astype(np.int64)
+                parity = np.bincount(cell, minlength=len(n) * bits).reshape(len(n), bits) & 1
+                both = np.hstack([(mix(sig) & np.uint64(1)).astype(np.uint8), parity.astype(np.uint8)])
+                packed = np.packbits(both, axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(n)), pa.array(n),
+                                                  *[pa.array(packed[:, i].copy()) for i in range(2 * longs)]], names)
                 at += len(n)
     return run
 
@@ -196,14 +204,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
     placed = crowded.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("key")
     left = placed.join(mixed, "key")
-    longs = [f"s{i}" for i in range(sketch_longs)]
+    signature, parity = [f"s{i}" for i in range(sketch_longs)], [f"p{i}" for i in range(sketch_longs)]
+    longs = ["n", *signature, *parity]
     sketches = _only(texts, left.select("id").distinct()).mapInArrow(
         _sketch_rows(width, sketch_longs), "id long, " + ", ".join(f"{c} long" for c in longs))
     left = reliable_checkpoint(left.join(sketches, "id"))
     one = left.select("key", F.col("id").alias("a"), F.col("group").alias("g"), *[F.col(c).alias(f"a_{c}") for c in longs])
     two = left.select("key", F.col("id").alias("b"), F.col("group").alias("h"), *[F.col(c).alias(f"b_{c}") for c in longs])
-    apart = reduce(add, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in longs])
-    across = (one.join(two, (one["key"] == two["key"]) & (F.col("g") < F.col("h")) & (apart <= most_apart(percent, 64 * sketch_longs)))
+
+    def apart(columns: list[str]) -> Column:
+        return reduce(add, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in columns])
+
+    # Similar enough sets differ in at most this share of their joint size.
+    possible = apart(parity) * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    across = (one.join(two, (one["key"] == two["key"]) & (F.col("g") < F.col("h")) & possible
+                       & (apart(signature) <= most_apart(percent, 64 * sketch_longs)))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
     copies = sets.join(classes.withColumnRenamed("id", "rep"), same_set).where("id <> rep") \

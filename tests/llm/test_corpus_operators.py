@@ -93,6 +93,21 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert all(r["kept"] == (i == want[i]) for i, r in out.items())
 
 
+def test_texts_just_under_the_threshold_do_not_hide_similar_ones(spark):
+    # One text with three words changed in each copy: most copies share about 70 % with each other, some 75 % and more.
+    rng = random.Random(11)
+    base = prose(rng, 150).split()
+    texts = {}
+    for k in range(60):
+        words = list(base)
+        for place in rng.sample(range(len(words)), 3):
+            words[place] = f"edit{k}x{place}"
+        texts[k] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    out = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert out == components(texts)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(4)
     hits = []
