@@ -2,13 +2,15 @@
 
 The four base kinds (email, ip, card, phone) are regular expressions with a
 validity rule. Their matches seed a graph of contexts and identifier-like
-tokens (tokens with a digit or an at sign). A context is the word or two
-before a token together with the token's shape. In each round a context's
-confidence is the share of its distinct tokens already believed to be of a
-kind, and a token's belief is the confidence of its best context. Tokens that
-end up believed, yet match no base pattern, are reported as further spans of
-that kind: a card number with a mistyped digit, or a phone number without its
-country code.
+tokens (tokens with an at sign, four dotted numbers, or six digits and more). A
+context is the word or two before a token together with a coarse class of the
+token, so differently written numbers meet in one context. In each round a
+context's confidence is the share of its distinct tokens believed to be of a
+kind, and a token's belief is the confidence of its best context. Believed
+tokens count as seeds of further contexts in the next round. Tokens that
+follow a trusted context, yet match no base pattern, are reported as further
+spans of that kind: a card number with a mistyped digit, or a phone number
+without its country code.
 
 All positions are code points, with an exclusive end.
 """
@@ -30,7 +32,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TOKEN = r"[0-9@]\S*+"  # from a token's first digit or at sign on
+# From a token's first digit or at sign on; short groups of digits with single blanks between them are one token.
+TOKEN = r"[0-9@]\S*+(?:(?<=[0-9)])(?<![0-9]{6})\x20(?=\(?[0-9]{2,5}(?![0-9]))\S++){0,7}+"
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _SPANS = "array<struct<start:int,end:int,hit:string,before:string>>"
 
@@ -85,50 +88,56 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[of(number, kind) for number, kind in enumerate(KINDS)])
 
 
+def _token_class(token: Column) -> Column:
+    """Coarse class of a token: with an at sign, dotted like an address, or a number as long as a phone's or a card's; else null."""
+    digits = F.length(F.regexp_replace(token, "[^0-9]++", ""))
+    return (F.when(token.contains("@"), "@").when(token.rlike(r"^[^0-9]*+[0-9]++(?:\.[0-9]++){3}"), ".")
+            .when(digits.between(6, 13), "9").when(digits.between(14, 24), "99"))
+
+
 def _occurrences(docs: DataFrame, context_chars: int) -> DataFrame:
     """One row per identifier-like token: where it is, its contexts, and the base kind that covers it, if any."""
     tokens = docs.select("_id", "_hash", "_base", F.explode_outer(_located(F.col("_text"), TOKEN, context_chars)).alias("t")) \
         .where(F.col("t").isNotNull())
     head = F.regexp_extract("t.before", r"(?<!\S)\S*+$", 0)
-    tokens = tokens.withColumn("_head", head).withColumn("t", F.struct(
-        (F.col("t.start") - F.length("_head")).alias("start"), F.col("t.end").alias("end"),
-        F.concat("_head", "t.hit").alias("hit"), F.regexp_replace("t.before", r"(?<!\S)\S++$", "").alias("before")))
-    before = F.lower(F.regexp_replace(F.regexp_replace("t.before", "[0-9]", "9"), r"\s+", " "))
+    whole = F.regexp_replace(F.concat("_head", "t.hit"), r"(?<=[^.,;:!?)\]}'\"])[.,;:!?)\]}'\"]++$", "")
+    tokens = (tokens.withColumn("_head", head).withColumn("token", whole).withColumn("_class", _token_class(F.col("token")))
+              .where(F.col("_class").isNotNull())
+              .withColumn("start", F.col("t.start") - F.length("_head"))
+              .withColumn("end", F.col("start") + F.length("token")))
+    before = F.lower(F.regexp_replace(F.regexp_replace(F.regexp_replace("t.before", r"(?<!\S)\S++$", ""), "[0-9]", "9"), r"\s+", " "))
     near = F.filter(F.split(before, " "), lambda w: w != "")
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("t.hit", r"[.,;:!?)\]}'\"]+$", ""), "[0-9]", "9"),
-                             r"\p{L}+", "a")
-    cover = F.filter("_base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
+    cover = F.filter("_base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     last = F.element_at(F.concat(F.array(F.lit("^")), F.col("_near")), -1)
     pair = F.array_join(F.slice(F.concat(F.array(F.lit("^"), F.lit("^")), F.col("_near")), -2, 2), " ")
-    return (tokens.select("_id", "_hash", F.col("t.start").alias("start"), F.col("t.end").alias("end"),
-                          F.col("t.hit").alias("token"), F.get(cover, F.lit(0))["kind"].alias("kind"),
-                          near.alias("_near"), shape.alias("_shape"))
-            .withColumn("contexts", F.array(F.concat_ws("\t", last, "_shape"), F.concat_ws("\t", pair, "_shape")))
-            .drop("_near", "_shape"))
+    return (tokens.select("_id", "_hash", "start", "end", "token", F.get(cover, F.lit(0))["kind"].alias("kind"),
+                          near.alias("_near"), "_class")
+            .withColumn("contexts", F.array(F.concat_ws("\t", last, "_class"), F.concat_ws("\t", pair, "_class")))
+            .drop("_near", "_class"))
 
 
 def discovered_spans(docs: DataFrame, rounds: int = 3, min_seeds: int = 3, min_confidence: float = 0.8,
                      context_chars: int = 60) -> DataFrame:
     """Further spans per document (``_id``, ``_hash``, ``_more``), from contexts that almost always precede one kind."""
     seen = reliable_checkpoint(_occurrences(docs, context_chars))
-    edges = reliable_checkpoint(seen.select(F.explode("contexts").alias("context"), "token", "kind")
-                                .groupBy("context", "token").agg(F.max("kind").alias("kind")))
-    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("_tokens"), F.count("kind").alias("_seeds")) \
-        .where(F.col("_seeds") >= min_seeds)
-    usable = reliable_checkpoint(edges.join(sizes, "context"))
-    beliefs = usable.where(F.col("kind").isNotNull()).select("token", F.col("kind").alias("as_kind")).distinct() \
+    edges = seen.select(F.explode("contexts").alias("context"), "token", "kind") \
+        .groupBy("context", "token").agg(F.max("kind").alias("kind"))
+    # A context with fewer tokens than it needs seeds stays unusable in every round.
+    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("_tokens")).where(F.col("_tokens") >= min_seeds)
+    edges = reliable_checkpoint(edges.join(sizes, "context"))
+    seeds = seen.where(F.col("kind").isNotNull()).select("token", F.col("kind").alias("as_kind")).distinct() \
         .withColumn("belief", F.lit(1.0))
-    seeds = beliefs
+    beliefs = seeds
     for _ in range(rounds):
-        trusted = (usable.join(beliefs, "token").groupBy("context", "as_kind")
-                   .agg((F.sum("belief") / F.max("_tokens")).alias("confidence"))
-                   .where(F.col("confidence") >= min_confidence))
-        learned = (usable.where(F.col("kind").isNull()).join(trusted, "context").groupBy("token", "as_kind")
+        trusted = reliable_checkpoint(
+            edges.join(beliefs, "token").groupBy("context", "as_kind")
+            .agg((F.sum("belief") / F.max("_tokens")).alias("confidence"), F.count(F.lit(1)).alias("_seeds"))
+            .where((F.col("_seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)).drop("_seeds"))
+        learned = (edges.where(F.col("kind").isNull()).join(trusted, "context").groupBy("token", "as_kind")
                    .agg(F.max("confidence").alias("belief")))
-        beliefs = reliable_checkpoint(seeds.unionByName(learned).groupBy("token", "as_kind").agg(F.max("belief").alias("belief")))
-    wanted = usable.where(F.col("kind").isNull()).join(trusted, "context").select("context", "token", "as_kind").distinct()
-    placed = (seen.where(F.col("kind").isNull()).withColumn("context", F.explode("contexts")).drop("kind", "contexts")
-              .join(wanted, ["context", "token"]))
+        beliefs = seeds.unionByName(learned).groupBy("token", "as_kind").agg(F.max("belief").alias("belief"))
+    placed = seen.where(F.col("kind").isNull()).withColumn("context", F.explode("contexts")).drop("kind", "contexts") \
+        .join(trusted, "context")
     one = placed.groupBy("_id", "_hash", "start", "end").agg(F.min("as_kind").alias("kind"))
     return one.groupBy("_id", "_hash").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_more"))
 

@@ -147,9 +147,22 @@ def test_contexts_find_numbers_the_patterns_miss_and_redaction_covers_them(spark
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
     assert out[0] == "please ring office [PHONE] today"
+    assert out[12] == "please ring office [PHONE] today"
     assert len(out) == len(texts)
 
 
+def test_numbers_learned_in_one_context_open_further_ones(spark):
+    # Numbers made up for the test. "dial desk" has no number with a country code, only ones learned after "ring office".
+    texts = [f"ring office +1555010{n:04d} today" for n in range(1000, 1040)]
+    texts += [f"{where} 1555020{n:04d} today" for n in range(8) for where in ("ring office", "dial desk")]
+    texts += ["dial desk (555) 030-7777, today", "room 15550400000 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert {out[i] for i in range(40, 56)} == {"ring office [PHONE] today", "dial desk [PHONE] today"}
+    assert out[56] == "dial desk [PHONE], today"
+    assert out[57] == texts[57]
+
+
 def test_hilbert_order_visits_every_cell_by_unit_steps(spark):
     cells = spark.range(512).selectExpr("id div 64 as x", "(id div 8) % 8 as y", "id % 8 as z")
     rows = cells.withColumn("h", hilbert.hilbert_index([F.col(c) for c in "xyz"], 3)).orderBy("h").collect()
