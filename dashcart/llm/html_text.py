@@ -8,7 +8,9 @@ taken; both are smoothed over neighbouring blocks and multiplied. Blocks whose
 score is above the page's threshold are content. The container that holds most
 of their text is the article, and all its blocks are kept, so that
 headings and one-line paragraphs survive. Elements that never hold article text
-(navigation, forms, scripts, adverts, comment threads) take no part.
+(navigation, forms, scripts, adverts, comment threads) take no part, unless they
+turn out to wrap the page's text: a layout named after its sidebar, or a form around
+the whole page.
 """
 
 from __future__ import annotations
@@ -41,17 +43,35 @@ SPACE = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?…]")
 
 
+def _without_side_parts(found: list[tuple[tuple[str, ...], str, dict[int, str]]]) -> list[tuple[tuple[str, ...], str]]:
+    """Drop the blocks inside side parts, but not those of a wrapper around most of the page's prose.
+
+    A long comment thread is no such wrapper: the page's title stands outside it.
+    """
+    prose = [(path, len(t), parts) for path, t, parts in found if PUNCTUATION.search(t)]
+    held: dict[int, int] = defaultdict(int)
+    for _, size, parts in prose:
+        for part in parts:
+            held[part] += size
+    titles = [parts for path, _, parts in found if path and path[-1].split(".")[0] == "h1"]
+    total = sum(size for _, size, _ in prose)
+    wrappers = {part for _, _, parts in prose for part, tag in parts.items()
+                if 2 * held[part] > total and (tag == "form" or all(part in t for t in titles))}
+    return [(path, text) for path, text, parts in found if parts.keys() <= wrappers]
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's visible text blocks in order, each with its path of block elements from the root."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its step in the path, whether it or a parent is hidden
+    found: list[tuple[tuple[str, ...], str, dict[int, str]]] = []
+    # Element, its step in the path, whether it or a parent is hidden, and the side parts around it by their place in the page.
+    stack: list[tuple[str, str, bool, dict[int, str]]] = []
     parts: list[str] = []
 
     def flush() -> None:
         if parts:
             text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
             if text and not (stack and stack[-1][2]):
-                found.append((tuple(step for _, step, _ in stack), text))
+                found.append((tuple(step for _, step, _, _ in stack), text, stack[-1][3] if stack else {}))
             parts.clear()
 
     at = 0
@@ -84,13 +104,18 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             while stack and stack[-1][0] == "p" and tag in BLOCKS or stack and stack[-1][0] == tag and tag in CLOSES_ITSELF:
                 stack.pop()
             names = " ".join(next(filter(None, n), "") for n in NAMES.findall(m[3]))
-            inside = any(e in ("article", "main") for e, _, _ in stack)
-            hidden = bool(stack and stack[-1][2]) or tag in HIDDEN or (tag == "header" and not inside) \
-                or (tag not in ("html", "body", "article", "main") and bool(NOISE.search(names)))
-            stack.append((tag, tag + ("." + names.split()[0].lower() if names else ""), hidden))
+            inside = any(e in ("article", "main") for e, _, _, _ in stack)
+            noisy = bool(NOISE.search(names))
+            hidden = bool(stack and stack[-1][2]) or (tag in HIDDEN and tag != "form") or (tag == "header" and not inside)
+            sides = stack[-1][3] if stack else {}
+            if tag == "main" or tag == "article" and not inside and not noisy:
+                hidden, sides = hidden and tag != "main", {}
+            elif tag == "form" or noisy and tag not in ("html", "body", "article"):
+                sides = sides | {at: tag}
+            stack.append((tag, tag + ("." + names.split()[0].lower() if names else ""), hidden, sides))
     parts.append(page[at:])
     flush()
-    return found
+    return _without_side_parts(found)
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:

@@ -223,6 +223,18 @@ def test_article_text_without_its_surroundings():
     assert [html_text.main_text(p) for p in (None, "", "<nav>x</nav>", "<")] == ["", "", "", "<"]
 
 
+PARAGRAPH = "A long paragraph, with several words, and stops. It goes on for a while, and then it ends."
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article><p>{0}</p></article><div class='sidebar'><p>Other, shorter.</p></div></div>",
+    "<div class='layout has-sidebar'><div><p>{0}</p></div><div class='sidebar'><p>Other, shorter.</p></div></div>",
+    "<form action='/'><div><p>{0}</p></div><div class='menu'>Home</div></form>",
+    "<div><h1>{0}</h1></div><div id='comments'><article class='comment'><p>{0} {0} {0}</p></article><p>{0} {0}</p></div>"])
+def test_wrappers_named_like_side_parts_keep_their_article(page):
+    assert html_text.main_text(f"<html><body>{page.format(PARAGRAPH)}</body></html>") == PARAGRAPH
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     # Insults stand in for toxic text; the sentences are made up for the test.
     rng = random.Random(8)
