@@ -5,9 +5,10 @@ article share a path, and that path carries much text and punctuation per
 block, while menus and footers have paths with short, unpunctuated blocks. Per
 path, the mean text length and the mean number of punctuation marks are
 taken; both are smoothed over neighbouring blocks and multiplied. Blocks whose
-score is above the page's threshold are content. The container that holds most
-of their text is the article, and all its blocks are kept, so that
-headings and one-line paragraphs survive. Elements that never hold article text
+score is above the page's threshold are content. The article or main element with
+most of their text, or else the smallest container around nearly all of it, is
+the article, and all its blocks are kept, so that headings, tables and one-line
+paragraphs survive. Elements that never hold article text
 (navigation, forms, scripts, adverts, comment threads) take no part, unless they
 turn out to wrap the page's text: a layout named after its sidebar, or a form around
 the whole page.
@@ -32,6 +33,9 @@ HIDDEN = {*RAW, "head", "nav", "footer", "aside", "form", "button", "select", "s
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html", "li", "main",
           "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+# Parts of a text, which never are the container of a whole article.
+PARTS = {"p", "li", "blockquote", "pre", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "figure",
+         "figcaption", "details", "summary", "address", "header", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody", "tfoot"}
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead"
@@ -124,6 +128,18 @@ def _smoothed(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, kernel, "full")[2:-2] / weights
 
 
+def _container(weight: dict[tuple[str, ...], float]) -> tuple[str, ...]:
+    """Path of the article, from the content text under every path."""
+    def kind(path: tuple[str, ...]) -> str:
+        return path[-1].split(".")[0] if path else ""
+
+    total = weight[()]
+    marked = {p: w for p, w in weight.items() if kind(p) in ("article", "main") and w >= 0.5 * total}
+    fitting = marked or {p: w for p, w in weight.items() if kind(p) not in PARTS}
+    most = max(fitting.values())
+    return max((p for p, w in fitting.items() if w >= 0.9 * most), key=len)
+
+
 def main_text(page: str | None) -> str:
     """The article text of one page: its blocks in order, one per line; empty if there is none."""
     blocks = text_blocks(page or "")
@@ -144,11 +160,15 @@ def main_text(page: str | None) -> str:
         path = blocks[i][0]
         for depth in range(len(path) + 1):
             weight[path[:depth]] += length[i]
-    total = weight[()]
-    article = max((p for p, w in weight.items() if w >= 0.5 * total and (not p or p[-1].split(".")[0] not in
-                                                                        ("p", "li", "blockquote", "pre", "ul", "ol", "td", "h1", "h2", "h3"))),
-                  key=len)
-    return "\n".join(t for path, t in blocks if path[:len(article)] == article)
+    article = _container(weight)
+    inside = [path[:len(article)] == article for path, _ in blocks]
+    first = inside.index(True)
+    titles = [i for i, (path, _) in enumerate(blocks) if path and path[-1].split(".")[0] == "h1"]
+    if titles and titles[0] < first and not any(inside[i] for i in titles):
+        # The title stands before the container of the text, perhaps with a byline in between.
+        start = max(i for i in titles if i < first)
+        inside[start:first] = [True] * (first - start)
+    return "\n".join(t for (_, t), kept in zip(blocks, inside, strict=True) if kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -235,6 +235,17 @@ def test_wrappers_named_like_side_parts_keep_their_article(page):
     assert html_text.main_text(f"<html><body>{page.format(PARAGRAPH)}</body></html>") == PARAGRAPH
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class='body'><p>{0}</p><p>{0}</p></div></article>",
+    "<div><h1>Title</h1><div class='body'><p>{0}</p><p>{0}</p></div></div>",
+    "<article><h1>Title</h1><section id='a'><p>{0}</p><p>{0}</p><p>{0}</p></section><section id='b'><p>{0}</p></section></article>",
+    "<div><h1>Title</h1><section id='a'><p>{0}</p><p>{0}</p></section><section id='b'><p>{0}</p></section></div>",
+    "<article><h1>Title</h1><p>{0}</p><table><tr><td>{0}</td><td>{0}</td></tr><tr><td>{0}</td></tr></table><p>{0}</p></article>"])
+def test_every_part_of_an_article_is_kept(page):
+    found = html_text.main_text(f"<body><nav>Home</nav>{page.format(PARAGRAPH)}<footer>Us</footer></body>")
+    assert found == "\n".join(["Title"] + [PARAGRAPH] * page.count("{0}"))
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     # Insults stand in for toxic text; the sentences are made up for the test.
     rng = random.Random(8)
