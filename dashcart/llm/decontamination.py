@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.session import reliable_checkpoint
@@ -49,7 +49,9 @@ def _ngram_rows(width: int):
                 runs, at = run_hashes(words, counts, width)
                 whole = counts[at] >= width
                 ids = b.column(0).take(pa.array(row + at[whole]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(runs[whole].view(np.int64))], ["item_id", "seed"])
+                place = np.arange(len(at)) - np.searchsorted(at, at)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(runs[whole].view(np.int64)), pa.array(place[whole]),
+                                                  pa.array(counts[at[whole]].astype(np.int64))], ["item_id", "seed", "place", "n_words"])
     return run
 
 
@@ -98,17 +100,26 @@ def find_benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     """One row per document and benchmark item it holds: ``id_col``, ``item_id``, ``score`` (up to 1) and ``end_word``.
 
     Seeds are the ``width``-word n-grams that at most ``max_items`` test items
-    share; an item with common n-grams only keeps its rarest. Null and empty
+    share. Where the more common ones cover enough of an item to reach
+    ``min_score`` by themselves, as a passage with many questions does, they are
+    seeds of that item too. Null and empty
     texts, and items under ``width`` words, match nothing. Repeated rows of one
     id count once. An empty table on either side gives no rows.
     """
     spark = docs.sparkSession
     tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).where("item is not null").distinct()
-    grams = tests.mapInArrow(_ngram_rows(width), "item_id long, seed long").distinct()
-    spread = grams.join(grams.groupBy("seed").agg(F.count(F.lit(1)).alias("shared")), "seed")
-    rarest = spread.groupBy("item_id").agg(F.min("shared").alias("least"))
-    seeds = reliable_checkpoint(spread.join(rarest, "item_id").where((F.col("shared") <= max_items) | (F.col("shared") == F.col("least")))
-                                .select("seed", "item_id"))
+    grams = reliable_checkpoint(tests.mapInArrow(_ngram_rows(width), "item_id long, seed long, place long, n_words long"))
+    spread = grams.join(grams.groupBy("seed").agg(F.count_distinct("item_id").alias("shared")), "seed")
+    after = F.lead("place").over(Window.partitionBy("item_id", "n_words").orderBy("place")) - F.col("place")
+    covered = (spread.where(F.col("shared") > max_items).withColumn("_new", F.least(F.lit(width), F.coalesce(after, F.lit(width))))
+               .groupBy("item_id", "n_words").agg(F.sum("_new").alias("_covered"))
+               .where(F.col("_covered") >= F.col("n_words") * F.lit(min_score)).select("item_id").distinct())
+    chosen = spread.where(F.col("shared") <= max_items).select("seed", "item_id").unionByName(
+        spread.where(F.col("shared") > max_items).join(covered, "item_id").select("seed", "item_id")).distinct()
+    # All n-grams of a shared passage belong to the same items. Such a group meets a document once, not once per n-gram.
+    owners = chosen.groupBy("seed").agg(F.bit_xor(F.xxhash64("item_id")).alias("_mark"), F.count(F.lit(1)).alias("_size"))
+    seeds = reliable_checkpoint(owners.select("seed", F.xxhash64("_mark", "_size").alias("group")))
+    groups = reliable_checkpoint(chosen.join(seeds, "seed").select("group", "item_id").distinct())
     low = (1 << BITMAP_BITS) - 1
     bit = seeds.select(F.explode(F.array(F.col("seed").bitwiseAND(F.lit(low)),
                                          F.shiftrightunsigned("seed", 32).bitwiseAND(F.lit(low)))).alias("bit")) \
@@ -122,7 +133,8 @@ def find_benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_
         _stretch_rows(width, spark.sparkContext.broadcast(bytes(bitmap)), reach), "id long, at long, seeds array<long>, words string"))
     # The seeds travel without the words around them, which only the few resulting pairs need.
     stretches = stretches.withColumn("_w", F.xxhash64("words"))
-    met = stretches.select("id", "at", "_w", F.explode("seeds").alias("seed")).join(seeds, "seed").select("id", "at", "_w", "item_id").distinct()
+    met = stretches.select("id", "at", "_w", F.explode("seeds").alias("seed")).join(seeds, "seed").select("id", "at", "_w", "group").distinct() \
+        .join(groups, "group").select("id", "at", "_w", "item_id").distinct()
     pairs = met.join(stretches.select("id", "at", "_w", "words").distinct(), ["id", "at", "_w"])
     scored = pairs.join(tests, "item_id").select("id", "at", "item_id", "words", "item") \
         .mapInArrow(_scored_rows, "id long, item_id long, score double, end_word long")
