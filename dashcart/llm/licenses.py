@@ -1,7 +1,8 @@
 """Find licence notices by the Dice coefficient over word bigrams between text segments and notice templates.
 
-A segment is a sentence, a line, or a paragraph (lines up to a blank one), so
-both one-line notices and wrapped permission paragraphs are compared whole.
+A segment is a line, a sentence (within its line, and across line ends), or a
+paragraph (lines up to one without letters or digits), so one-line notices,
+wrapped sentences and permission paragraphs in comment blocks are compared whole.
 For a wanted coefficient t, only segments with between t/(2-t) and (2-t)/t
 times a template's number of bigrams can reach it, so the rest are never
 compared with that template.
@@ -90,10 +91,12 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     whole = F.col(text)
     lines = F.split(whole, "\n", -1)
     sentences = F.split(whole, r"(?<=[.:!?])\s++|\n", -1)
-    paragraphs = F.filter(F.split(whole, r"\n[\x20\t\r]*+\n", -1), lambda p: p.contains("\n"))
+    gap = r"\n[^\p{L}\p{N}\n]*+\n"
+    paragraphs = F.filter(F.split(whole, gap, -1), lambda p: p.contains("\n"))
+    wrapped = F.filter(F.split(whole, rf"{gap}|(?<=[.:!?])\s++", -1), lambda p: p.contains("\n"))
     vocabulary = F.array(*[F.lit(b) for b in sorted({b for _, bs in known for b in bs})])
     parts = docs.where(anchored(whole)).select(
-        F.col(id_col), F.explode_outer(F.array_distinct(F.concat(lines, sentences, paragraphs))).alias("segment")) \
+        F.col(id_col), F.explode_outer(F.array_distinct(F.concat(lines, sentences, wrapped, paragraphs))).alias("segment")) \
         .where(anchored(F.col("segment")))
     # One blank stands between two words, so blanks bound the number of bigrams before any array is built.
     fitting = parts.withColumn("_plain", _normalised(F.col("segment"))) \
