@@ -5,7 +5,7 @@ A line fails when it reads as something other than prose:
 * symbols and navigation: over one character in twenty is a symbol, a menu separator or an exclamation mark
   (``a### b***``, ``home | news | shop``, ``NEWS!! TODAY!!``),
 * boilerplate: a short line with a stock phrase of web pages (cookie notices, sign-up prompts, script warnings),
-* punctuation: a long line without a single sentence mark.
+* punctuation: a long line without a single sentence mark of any script (Thai and Lao do without them).
 
 Everything is a projection over the document's own row, so there is no shuffle,
 and a hot source or a group of copies cannot make one task slow.
@@ -23,13 +23,17 @@ BOILERPLATE = (r"(?i)\b(?:accept (?:all )?cookies|we use cookies|cookie policy|e
                r"|privacy policy|terms of (?:use|service)|sign up (?:now|for)|log in to|subscribe to our|click here"
                r"|read more|share (?:this|on)|lorem ipsum)\b")
 
+# Beside the Latin marks, the punctuation of other scripts (danda, Urdu and Ethiopic full stops) without commas and full-width symbols.
+SENTENCE_MARKS = (r"[.!?:;…\p{IsThai}\p{IsLao}]|[\p{Po}&&[^\x{0}-\x{36F}\x{2000}-\x{206F}\x{55D}\x{60C}\x{66A}-\x{66D}\x{7F8}\x{1363}\x{1802}\x{1808}"
+                  r"\x{3001}\x{FE10}\x{FE11}\x{FE50}\x{FE51}\x{FE5F}-\x{FE6B}\x{FF02}-\x{FF0C}\x{FF0F}\x{FF20}\x{FF3C}\x{FF64}]]")
+
 
 def _line_passes(line: Column, max_mark_share: float, max_boilerplate_chars: int, max_run_chars: int) -> Column:
     marks = F.length(F.regexp_replace(line, f"[^{SYMBOLS}!]++", ""))
     size = F.length(line)
     return ~((marks > F.greatest(F.lit(3), size * F.lit(max_mark_share)))
              | ((size <= max_boilerplate_chars) & line.rlike(BOILERPLATE))
-             | ((size >= max_run_chars) & ~line.rlike(r"[.!?:;…。]")))
+             | ((size >= max_run_chars) & ~line.rlike(SENTENCE_MARKS)))
 
 
 def window_hashes(tokens: Column, width: int = 3) -> Column:
