@@ -7,7 +7,7 @@ them can skip most files by their min/max statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.session import reliable_checkpoint
@@ -93,3 +93,27 @@ def shard_by_curve(docs: DataFrame, shards: int, id_col: str = "doc_id", text: s
     shard = F.expr(f"(_r * {shards}) div _n")
     return ranked.select(id_col, "size", "text_crc32", "curve", shard.cast("int").alias("shard"),
                          (r - F.expr(f"((((_r * {shards}) div _n) * _n) + {shards - 1}) div {shards}")).alias("slot"))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id", text: str = "text", **options) -> None:
+    """Write the documents to the new folder ``path``: one Parquet file per shard, in the order of the curve.
+
+    All columns stay, so a reader that filters on source, language or length
+    skips the files whose min/max statistics exclude its values. ``shard`` (as a
+    folder) and ``slot`` are added, replacing columns with these names.
+    """
+    key = [F.col("_id"), F.col("_size"), F.col("_crc")]
+    whole = F.coalesce(F.col(text), F.lit(""))
+    # Repeated rows are numbered on both sides, so that each takes one slot.
+    placed = shard_by_curve(docs, shards, id_col, text, **options).select(
+        F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("text_crc32").alias("_crc"), "shard", "slot") \
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy("shard", "slot")))
+    categories = options.get("categories", ("source", "lang"))
+    rows = docs.drop("shard", "slot").withColumns({"_id": F.col(id_col), "_size": (F.octet_length(whole) + 8).cast("long"),
+                                                   "_crc": F.crc32(whole.cast("binary"))}) \
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*categories)))
+    same = F.col("d._id").eqNullSafe(F.col("p._id"))
+    for c in ("_size", "_crc", "_copy"):
+        same = same & (F.col(f"d.{c}") == F.col(f"p.{c}"))
+    joined = rows.alias("d").join(placed.alias("p"), same).select("d.*", "p.shard", "p.slot").drop("_id", "_size", "_crc", "_copy")
+    joined.repartition(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
