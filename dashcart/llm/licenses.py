@@ -36,6 +36,20 @@ TEMPLATES = [
             "the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+             "option) any later version."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+             "option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("all-rights-reserved", "All rights reserved."),
 ]
 
 
@@ -78,7 +92,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     """One row per document and licence found: ``id_col``, ``license``, ``dice`` (best) and ``notices`` (distinct segments).
 
     Null and empty texts give no rows. Repeated documents under one id count
-    once. Of templates with the same coefficient, the first in the list wins.
+    once. A segment counts for its closest template only, as some licences differ
+    in a word; of templates with the same coefficient, the first in the list wins.
     """
     known = [(name, _template_bigrams(t)) for name, t in (TEMPLATES if templates is None else templates)]
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
@@ -90,7 +105,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
 
     whole = F.col(text)
     lines = F.split(whole, "\n", -1)
-    sentences = F.split(whole, r"(?<=[.:!?])\s++|\n", -1)
+    sentences = F.split(whole, r"(?<=[.:!?])\s++|\n|\s++(?=[Aa](?i:ll rights reserved))", -1)
     gap = r"\n[^\p{L}\p{N}\n]*+\n"
     paragraphs = F.filter(F.split(whole, gap, -1), lambda p: p.contains("\n"))
     wrapped = F.filter(F.split(whole, rf"{gap}|(?<=[.:!?])\s++", -1), lambda p: p.contains("\n"))
@@ -105,13 +120,13 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     sized = fitting.select(id_col, "segment", _bigrams(F.col("_plain")).alias("_own")) \
         .where(F.size("_own").between(shortest, longest) & F.arrays_overlap("_own", vocabulary))
 
-    def dice(bigrams: list[str], name: str) -> Column:
+    def dice(bigrams: list[str], name: str, place: int) -> Column:
         n = F.size("_own")
         shared = F.size(F.array_intersect("_own", F.array(*[F.lit(b) for b in bigrams])))
         return F.when(n.between(len(bigrams) * low, len(bigrams) * high), F.struct(
-            (2.0 * shared / (n + len(bigrams))).alias("dice"), F.lit(name).alias("license")))
+            (2.0 * shared / (n + len(bigrams))).alias("dice"), F.lit(-place).alias("order"), F.lit(name).alias("license")))
 
-    scored = sized.withColumn("_hit", F.explode(F.array_compact(F.array(*[dice(b, n) for n, b in known])))) \
+    scored = sized.withColumn("_hit", F.array_max(F.array(*[dice(b, n, i) for i, (n, b) in enumerate(known)]))) \
         .where(F.col("_hit.dice") >= min_dice)
     return (scored.groupBy(id_col, F.col("_hit.license").alias("license"), F.xxhash64("segment").alias("_segment"))
             .agg(F.max("_hit.dice").alias("dice")).groupBy(id_col, "license")

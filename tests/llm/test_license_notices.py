@@ -23,3 +23,13 @@ def test_wrapped_notices_in_longer_paragraphs(spark):
     texts = ["\n".join(textwrap.wrap(f"{MIT} {after}", 60)), f"/*\n{block}\n */\nint main;",
              "Some words first. Released under\nthe MIT License. And more words follow here."]
     assert found(spark, texts) == {(0, "MIT"), (1, "GPL"), (2, "MIT")}
+
+
+def test_every_template_is_found_as_its_own_licence(spark):
+    assert found(spark, [t for _, t in licenses.TEMPLATES]) == {(k, name) for k, (name, _) in enumerate(licenses.TEMPLATES)}
+    assert {"MPL-2.0", "LGPL", "CC-BY-SA-4.0", "CC0-1.0"} <= {name for name, _ in licenses.TEMPLATES}
+
+
+def test_reserved_rights_are_a_notice(spark):
+    texts = ["Copyright 2020 Some Firm. All rights reserved.", "Copyright 2020 Some Firm, all rights reserved", "All seats were reserved."]
+    assert found(spark, texts) == {(0, "all-rights-reserved"), (1, "all-rights-reserved")}
