@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it several times in ``body``."""
     return F.transform(F.array(value), body)[0]
@@ -31,3 +33,16 @@ def count_of(text: Column, chars: str) -> Column:
 
 def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions)
+
+
+def byte_texts(column: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+    """The UTF-8 texts of an Arrow column in parts of about ``limit`` bytes, each with its first row; null is empty."""
+    at, size, part = 0, 0, []
+    for value in column.cast(pa.large_binary()):
+        part.append(value.as_py() or b"")
+        size += len(part[-1])
+        if size >= limit:
+            yield at, part
+            at, size, part = at + len(part), 0, []
+    if part:
+        yield at, part

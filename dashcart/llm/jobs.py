@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, hilbert, html_text, licenses, line_quality, near_duplicates, packing, personal_data,
-               quality_model, toxicity)
+from . import (collocations, decontamination, hilbert, html_text, importance, language, licenses, line_quality, near_duplicates,
+               packing, personal_data, quality_model, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,21 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, from a model trained on the labels outside the held-out fifth."""
     scored = quality_model.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words per language whose words most belong together."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def predict_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model trained on two thirds of them, chosen by a checksum of their id."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    predicted = language.predict_language(docs, language.fit(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn in proportion to how much they resemble the benchmark's texts."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
