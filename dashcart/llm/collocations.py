@@ -124,18 +124,20 @@ class _Counter:
 
 
 def count_phrases(docs: DataFrame, lengths: range, at_least: int, frequent_pairs: np.ndarray | None = None, text: str = "text",
-                  lang: str = "lang", most_in_memory: int = 1_000_000) -> DataFrame:
+                  lang: str = "lang", most_in_memory: int = 600_000) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases found ``at_least`` times; with single words, phrase '' has their total per language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter(lengths, frequent_pairs, most_in_memory)
         for b in batches:
-            for at, part in byte_texts(b.column(1)):
+            for at, part in byte_texts(b.column(1), 1_000_000):
                 yield from counter.add(b.column(0).slice(at, len(part)).to_pylist(), part)
         yield from counter.finish()
 
     runs = docs.select(F.col(lang).cast("string"), text).mapInArrow(run, "lang string, phrase string, n long")
-    merged = (runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-              .groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")))
+    # The leading pair of a word or pair is the phrase itself, which need not travel twice.
+    prefix = [F.substring_index("phrase", " ", 2).alias("prefix")] if lengths[-1] > 2 else []
+    keys = ["lang", "phrase", *(["prefix"] if prefix else [])]
+    merged = runs.select("*", *prefix).repartition("lang", keys[-1]).groupBy(*keys).agg(F.sum("n").alias("n"))
     return merged.where((F.col("n") >= at_least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
 
 
