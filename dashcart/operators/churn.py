@@ -9,6 +9,9 @@ run on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY
 from ..functions.session import reliable_checkpoint
-from .customers import CHURN_FEATURES_SQL
-from .ranking import exact_quantiles
+from .customers import CHURN_FEATURES_SQL, churn_features
+from .orders import DELIVERED
+from .ranking import exact_quantiles, global_rank
 
 FEATURES = ["days_since_last_order", "orders_30d", "aov_trend", "delivery_time_trend", "issue_rate_trend",
             "active_days_30d"]
@@ -37,48 +41,111 @@ def _z(c: str, moments) -> F.Column:
     return (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
 
 
+def _standardised(features: DataFrame, moments, *keep) -> DataFrame:
+    return features.select(*keep, *[_z(c, moments).alias(f"z_{c}") for c in FEATURES])
+
+
 def churn_training_set(features: DataFrame, churn_after_days: int = 45) -> DataFrame:
     """Label (recency > 45 days) and population z-scores of the six features for every feature row."""
-    moments = feature_moments(features)
-    return features.select("customer_id",
-                           (F.col("days_since_last_order") > churn_after_days).cast("int").alias("is_churned"),
-                           *[_z(c, moments).alias(f"z_{c}") for c in FEATURES])
+    label = (F.col("days_since_last_order") > churn_after_days).cast("int").alias("is_churned")
+    return _standardised(features, feature_moments(features), "customer_id", label)
 
 
-def churn_scores(features: DataFrame, c_value: float = 0.1, max_iter: int = 500) -> DataFrame:
-    """Fit 0.5*|w|^2 + C * sum(logistic loss) on the z-scored features and score the same rows.
+@dataclass
+class ChurnModel:
+    """Weights of the standardised features, intercept, and the means and deviations that standardise them."""
+
+    weights: list[float]
+    intercept: float
+    moments: dict[str, tuple[float | None, float | None]]
+
+    def probability(self) -> F.Column:
+        """Churn probability of a row of features, in one projection (the model is a few numbers)."""
+        margin = F.lit(self.intercept)
+        for weight, c in zip(self.weights, FEATURES):
+            margin = margin + F.lit(float(weight)) * _z(c, self.moments)
+        return 1.0 / (1.0 + F.exp(-margin))
+
+
+def fit_churn_model(labelled: DataFrame, c_value: float = 0.1, max_iter: int = 500) -> ChurnModel | None:
+    """Fit 0.5*|w|^2 + C * sum(logistic loss) to rows with ``is_churned`` and the six features, standardised by their own moments.
 
     MLlib minimises mean loss + regParam/2 * |w|^2, so regParam = 1 / (C * n) gives
-    the same optimum. Empty input gives no rows; a single label class raises.
+    the same optimum. No rows give no model; a single label class raises.
     """
-    # The feature rows feed the statistics, the fit and the scoring: compute them once.
-    features = reliable_checkpoint(features.select("customer_id", *FEATURES))
-    training = churn_training_set(features)
-    zcols = [f"z_{c}" for c in FEATURES]
-    summary = training.agg(F.count(F.lit(1)).alias("n"), F.min("is_churned").alias("lo"),
-                           F.max("is_churned").alias("hi")).first()
-    n = summary["n"]
-    if n == 0:
-        return _score_rows(features, [0.0] * len(FEATURES), 0.0).limit(0)
+    moments = feature_moments(labelled)
+    training = _standardised(labelled, moments, F.col("is_churned").cast("double").alias("label"))
+    summary = training.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).first()
+    if summary["n"] == 0:
+        return None
     if summary["lo"] == summary["hi"]:
-        raise ValueError("churn_scores needs both churned and active customers; only one label class found")
-    assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(
-        training.withColumn("label", F.col("is_churned").cast("double")))
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c_value * n),
+        raise ValueError("the churn model needs both churned and active customers; only one label class found")
+    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features").transform(training)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c_value * summary["n"]),
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
                                maxIter=max_iter, tol=1e-12, family="binomial").fit(assembled)
-    return _score_rows(features, model.coefficients.toArray().tolist(), float(model.intercept))
-
-
-def _score_rows(features: DataFrame, w: list[float], b: float) -> DataFrame:
-    """Standardise and score each feature row in one projection (the model is seven numbers)."""
-    moments = feature_moments(features)
-    margin = F.lit(b)
-    for coef, c in zip(w, FEATURES):
-        margin = margin + F.lit(float(coef)) * _z(c, moments)
-    return features.select("customer_id", *FEATURES,
-                           (F.col("days_since_last_order") > 45).cast("int").alias("is_churned"),
-                           (1.0 / (1.0 + F.exp(-margin))).alias("churn_probability"))
+    return ChurnModel(model.coefficients.toArray().tolist(), float(model.intercept), moments)
+
+
+def churn_scores(features: DataFrame, c_value: float = 0.1, max_iter: int = 500) -> DataFrame:
+    """Fit the churn model to the recency label and score the same rows; empty input gives no rows."""
+    # The feature rows feed the statistics, the fit and the scoring: compute them once.
+    labelled = reliable_checkpoint(features.select("customer_id", *FEATURES, (F.col("days_since_last_order") > 45).cast("int").alias("is_churned")))
+    model = fit_churn_model(labelled, c_value, max_iter)
+    probability = F.lit(None).cast("double") if model is None else model.probability()
+    return labelled.withColumn("churn_probability", probability)
+
+
+def snapshot(customers: DataFrame, orders: DataFrame, issues: DataFrame, events: DataFrame, date: dt.date, horizon: int) -> DataFrame:
+    """What was known of every buyer on the morning of ``date``, and whether they then stayed away for ``horizon`` days.
+
+    One row per customer id with a delivered order before the date: the six
+    features from orders, issues and events before it, and ``is_churned`` from the days after.
+    """
+    accounts = customers.groupBy("customer_id").agg(F.first("is_pass_member").alias("is_pass_member"), F.first("days_since_signup").alias("days_since_signup"))
+    delivered = orders.where(F.col("order_status") == DELIVERED)
+    before = F.col("order_date") < F.lit(date)
+    buyers = delivered.where(before).select("customer_id").distinct()
+    stayed = delivered.where(~before & (F.col("order_date") < F.lit(date + dt.timedelta(days=horizon)))).select("customer_id").distinct()
+    known = churn_features(accounts, orders.where(before), issues.where(F.col("reported_date") < F.lit(date)),
+                           events.where(F.col("event_date") < F.lit(date)), date)
+    return (known.select("customer_id", *FEATURES).join(buyers, "customer_id", "left_semi")
+            .join(stayed.withColumn("_stayed", F.lit(0)), "customer_id", "left")
+            .select("customer_id", *FEATURES, F.coalesce("_stayed", F.lit(1)).alias("is_churned")))
+
+
+def area_under_curve(rows: DataFrame, score: str, label: str, key: str) -> float | None:
+    """Share of (1, 0) label pairs in which the 1 has the higher score, ties counting half; NULL without pairs.
+
+    Rows are ranked across the cluster; rows with equal scores share their mean
+    rank. Sums of ranks are exact decimals.
+    """
+    ranked = global_rank(rows.select(score, label, key), [F.col(score), F.col(key)], "_r")
+    ties = ranked.groupBy(score).agg(F.min("_r").alias("first"), F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones"))
+    twice_rank = (F.col("first") * 2 + F.col("n") + 1).cast("decimal(20,0)")
+    total = ties.agg(F.sum(twice_rank * F.col("ones")).alias("ranks"), F.sum("ones").alias("ones"), F.sum("n").alias("n")).first()
+    if not total["n"] or total["ones"] in (0, total["n"]):
+        return None
+    ones, zeros = total["ones"], total["n"] - total["ones"]
+    return (int(total["ranks"]) - ones * (ones + 1)) / (2 * ones * zeros)
+
+
+def churn_backtest(customers: DataFrame, orders: DataFrame, issues: DataFrame, events: DataFrame, train_date: dt.date, test_date: dt.date,
+                   horizon: int = 45) -> DataFrame:
+    """Fit the churn model on one snapshot, score a later one, and compare with who really left.
+
+    One row over the later snapshot: customers, churned, ``auc`` of the model
+    and ``recency_auc`` of the days since the last order alone. The training
+    snapshot's means and deviations standardise both.
+    """
+    model = fit_churn_model(reliable_checkpoint(snapshot(customers, orders, issues, events, train_date, horizon)))
+    if model is None:
+        raise ValueError(f"no customer had bought before {train_date}")
+    tested = reliable_checkpoint(snapshot(customers, orders, issues, events, test_date, horizon).withColumn("score", model.probability()))
+    counts = tested.agg(F.count(F.lit(1)).alias("n"), F.sum("is_churned").alias("churned")).first()
+    row = (counts["n"], counts["churned"] or 0, area_under_curve(tested, "score", "is_churned", "customer_id"),
+           area_under_curve(tested, "days_since_last_order", "is_churned", "customer_id"))
+    return tested.sparkSession.createDataFrame([row], "customers bigint, churned bigint, auc double, recency_auc double")
 
 
 BAND_COLUMNS = ["customer_id", "full_name", "email", "state_name", "city_name", "is_pass_member", "rfm_segment",

@@ -26,8 +26,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "_rank") ->
     deterministic. The offsets table has one row per partition, so its
     broadcast is bounded by the partition count.
     """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    numbered = reliable_checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    numbered = reliable_checkpoint(df.repartitionByRange(*order).sortWithinPartitions(*order)
                                    .withColumn("_mid", F.monotonically_increasing_id()))
     mask = (1 << _ROW_BITS) - 1
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)) \

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import checks, churn, customers, operations, orders, quality, repeat_business, utilities
+from ..operators import checks, churn, customers, operations, orders, quality, repeat_business, sessions, utilities
 from ..sources import io
-from ..sources.raw import RawTables, read_raw
+from ..sources.raw import READ_ERRORS, RawTables, read_raw
 from ..sources.schemas import RAW_TABLES
 from . import questions, reports
 from .warehouse import DEFAULT_AS_OF, DEFAULT_CALENDAR_START, Warehouse, to_date
@@ -32,7 +32,7 @@ def _w(spark, folder, as_of=DEFAULT_AS_OF) -> Warehouse:
 
 
 def _published(model: DataFrame, layer: str, name: str) -> DataFrame:
-    """Store a model in its layer, replaced whole, and return the stored rows: staging and intermediate models as views."""
+    """Store a model in its layer as a new version and return the stored rows: staging and intermediate models as views."""
     publish = io.publish_view if layer in ("staging", "intermediate") else io.publish_table
     return publish(model, io.default_root(model.sparkSession), layer, name)
 
@@ -194,6 +194,12 @@ def top_churn_risks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, n: in
     return churn.top_churn_risks(_w(spark, folder, as_of).churn_risk_bands, n)
 
 
+def churn_backtest(spark: SparkSession, folder: str, train_date=dt.date(2026, 4, 2), test_date=dt.date(2026, 5, 17), horizon: int = 45) -> DataFrame:
+    """How well the churn model, fitted on one date's knowledge, foretold who left after a later date."""
+    w = _w(spark, folder)
+    return churn.churn_backtest(w.stg_customers, w.stg_orders, w.stg_order_issues, w.stg_events, to_date(train_date), to_date(test_date), horizon)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of the customers who first bought in a month."""
     return repeat_business.cohort_retention(_w(spark, folder).stg_orders)
@@ -251,6 +257,11 @@ def daily_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return _published(_w(spark, folder).conversion_rate, "metrics", "conversion_rate")
 
 
+def session_conversion(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """App sessions per day and how many went from view to cart to purchase."""
+    return sessions.session_conversion(_w(spark, folder).stg_events, dt.timedelta(minutes=gap_minutes))
+
+
 def funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
     return _published(_w(spark, folder).funnel_stages, "metrics", "funnel_stages")
 
@@ -505,7 +516,7 @@ def table_health(spark: SparkSession, folder: str) -> DataFrame:
     def readable(model: str) -> DataFrame | None:
         try:
             return getattr(w, model)
-        except AnalysisException:
+        except READ_ERRORS:
             return None
 
     return quality.table_health(spark, {name: readable(f"stg_{name}") for name, _, _ in quality.HEALTH_TABLES})
@@ -522,14 +533,9 @@ def run_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str
     that folder (the production path: scans of stored tables); without it they
     are built from the feeds for this run.
     """
-    w = _w(spark, folder, as_of)
+    w = Warehouse(spark, folder, as_of, stored=root)
     raw = {t: w.raw[t] for t in RAW_TABLES}
-    names = ["fact_orders", "dim_customers", "dim_products", "dim_dark_stores", "dim_delivery_partners", "dim_date"]
-    if root:
-        marts = {name: spark.read.parquet(os.path.join(root, "marts", name)) for name in names}
-    else:
-        marts = {name: w.model(name) for name in names}
-    return quality.run_checks(raw, marts)
+    return quality.run_checks(raw, {name: w.model(name) for layer, name in Warehouse.MODELS if layer == "marts"})
 
 
 # table utilities ---------------------------------------------------------------
@@ -592,6 +598,12 @@ def load_raw_tables(spark: SparkSession, folder: str, root: str | None = None) -
     return io.load_raw_tables(spark, folder, root or io.default_root(spark))
 
 
+def quarantine_feeds(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Split each raw feed into rows that pass the declared tests of raw tables and rows set aside with a reason."""
+    raw = RawTables(spark, folder)
+    return io.quarantine_feeds(spark, {t: raw[t] for t in RAW_TABLES}, io.REQUIRED_VALUES, root or io.default_root(spark))
+
+
 def publish_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = _w(spark, folder, as_of)
     rows = []
@@ -607,16 +619,20 @@ def export_tables_csv(spark: SparkSession, folder: str, target: str | None = Non
     return io.export_tables_csv(spark, {t: raw[t] for t in RAW_TABLES}, target)
 
 
-def adhoc_sql(spark: SparkSession, folder: str, sql: str | None = None, **args) -> DataFrame:
-    """Name the marts as views of this session, then run a trusted SELECT over them (default: revenue by store city)."""
-    w = _w(spark, folder)
-    for layer, name in Warehouse.MODELS:
-        if layer in ("marts", "metrics"):
-            w.model(name).createOrReplaceTempView(name)
+def adhoc_sql(spark: SparkSession, folder: str, sql: str | None = None, root: str | None = None, **args) -> DataFrame:
+    """Run a trusted SELECT over the marts and metric tables it names (default: revenue by store city).
+
+    With ``root`` they are read from a previous ``warehouse_rebuild`` under that folder, else built from the feeds.
+    """
+    w = Warehouse(spark, folder, stored=root)
     sql = sql or ("SELECT store_city, SUM(revenue) AS revenue, COUNT(*) AS orders FROM fact_orders "
                   "WHERE order_status = :status GROUP BY store_city")
     if not args and ":status" in sql:
         args = {"status": orders.DELIVERED}
+    named = set(re.findall(r"\w+", sql.lower()))
+    for layer, name in Warehouse.MODELS:
+        if layer in ("marts", "metrics") and name in named:
+            w.model(name).createOrReplaceTempView(name)
     return io.adhoc_sql(spark, sql, **args)
 
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import churn, dates, customers, metrics, operations, orders, products, staging
+from ..sources import io
 from ..sources.raw import RawTables
 
 DEFAULT_AS_OF = staging.DEFAULT_AS_OF
@@ -24,15 +25,20 @@ def to_date(d) -> dt.date:
 
 
 class Warehouse:
-    """All models of the quick-commerce warehouse over the raw feeds in ``folder``."""
+    """All models of the quick-commerce warehouse over the raw feeds in ``folder``.
+
+    With ``stored``, the root folder of an earlier rebuild, models are read from
+    their current stored version where there is one, instead of being built.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                 calendar_start=DEFAULT_CALENDAR_START, raw: RawTables | None = None):
+                 calendar_start=DEFAULT_CALENDAR_START, raw: RawTables | None = None, stored: str | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = to_date(as_of)
         self.calendar_start = to_date(calendar_start)
         self.raw = raw or RawTables(spark, folder)
+        self.stored = stored
 
     # staging ---------------------------------------------------------------
     @cached_property
@@ -191,4 +197,10 @@ class Warehouse:
                                           "marketing_performance", "customer_ltv", "product_performance"]])
 
     def model(self, name: str) -> DataFrame:
+        """A published model by name: its stored rows if this warehouse reads stored models and has it, else built from the feeds."""
+        if self.stored and name not in self.__dict__:
+            layer = next(layer for layer, known in self.MODELS if known == name)
+            rows = io.stored_table(self.spark, self.stored, layer, name)
+            if rows is not None:
+                self.__dict__[name] = rows
         return getattr(self, name)

@@ -1,9 +1,9 @@
 """Sinks and catalog publishing: raw loads, views, stored marts, CSV exports and ad hoc SQL.
 
 Stored tables live in one folder per layer (``<root>/<layer>/<table>``) and are
-registered in the session catalog as ``<layer>.<table>``. Each write replaces
-the table whole through Spark's overwrite commit, so a rerun after a stop
-part-way gives the same tables again.
+registered in the session catalog as ``<layer>.<table>``. Each write adds a
+whole new version of the table, to which the name then switches: results read
+from an earlier version stay readable, and a write that fails changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ..operators.quarantine import ACCEPTED, MISSING_VALUE, REJECTED, REPEATED_KEY, sort_out
+from . import versions
 from .raw import read_raw, read_raw_csv, table_path
 from .schemas import RAW_SCHEMAS, RAW_TABLES
 
@@ -22,45 +25,54 @@ def default_root(spark: SparkSession) -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "dashcart")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
+def _write_version(df: DataFrame, root: str, layer: str, name: str) -> str:
+    path = versions.new_version(df.sparkSession, os.path.join(root, layer, name))
+    df.write.parquet(path)
+    versions.complete(df.sparkSession, path)
+    return path
+
+
+def point_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Let the catalog table ``table`` read the Parquet files under ``path`` from now on."""
+    known = spark.catalog.tableExists(table)
+    if known and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
 def publish_view(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Write a model's rows under ``root/layer/name`` and expose them as the view ``layer.name``, replacing an earlier one.
+    """Write a model's rows as a new version under ``root/layer/name`` and let the view ``layer.name`` show it.
 
     Unlike a temporary view it is there for every session on the catalog, and its
     readers scan stored rows instead of building the model again.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    path = os.path.join(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
+    path = _write_version(df, root, layer, name)
     spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
     return spark.read.parquet(path)
 
 
-def publish_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a model whole as Parquet under ``root/layer/name``, register ``layer.name`` and return the stored table."""
+def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write a model as a new version under ``root/layer/name``, let ``layer.name`` read it and return the stored rows."""
     spark = df.sparkSession
     ensure_layer(spark, layer)
-    path = os.path.join(root, layer, name)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
-    return spark.read.parquet(path)
+    path = _write_version(df, root, layer, name)
+    stored = spark.read.parquet(path)
+    point_table(spark, f"{layer}.{name}", path, stored.schema)
+    return stored
+
+
+def stored_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The current version of a stored model, None if it was never stored."""
+    path = versions.current(spark, os.path.join(root, layer, name))
+    return spark.read.parquet(path) if path else None
 
 
 def load_raw_tables(spark: SparkSession, source: str, root: str, tables: list[str] | None = None) -> DataFrame:
@@ -73,11 +85,11 @@ def load_raw_tables(spark: SparkSession, source: str, root: str, tables: list[st
     results = []
     for t in tables or RAW_TABLES:
         parquet, csv = table_path(source, t), table_path(source, t, "csv")
-        if not (_exists(spark, parquet) or _exists(spark, csv)):
+        if not (versions.exists(spark, parquet) or versions.exists(spark, csv)):
             results.append((t, "missing", 0))
             continue
         try:
-            if _exists(spark, parquet):
+            if versions.exists(spark, parquet):
                 df = read_raw(spark, source, t)
             else:
                 df = read_raw_csv(spark, source, t)
@@ -88,6 +100,32 @@ def load_raw_tables(spark: SparkSession, source: str, root: str, tables: list[st
     return spark.createDataFrame(results, "table_name string, status string, rows bigint")
 
 
+def quarantine_feeds(spark: SparkSession, feeds: dict[str, DataFrame], required: dict[str, list[str]], root: str) -> DataFrame:
+    """Split each feed into the tables ``accepted.<feed>`` and ``rejected.<feed>``, the latter with the reason.
+
+    A feed is sorted out and written once, both parts together as one version
+    under ``root/sorted/<feed>``, so they always add up to the rows read. The key
+    of a feed is its first column; ``required`` names further columns that must
+    be filled. Returns the number of rows read, accepted and rejected per feed.
+    """
+    counts = []
+    for layer in (ACCEPTED, REJECTED):
+        ensure_layer(spark, layer)
+    for name, feed in feeds.items():
+        path = versions.new_version(spark, os.path.join(root, "sorted", name))
+        seen = Observation()
+        (sort_out(feed, feed.columns[0], required.get(name, []))
+         .observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
+                  *[F.count_if(F.col("reason") == reason).alias(reason) for reason in (MISSING_VALUE, REPEATED_KEY)])
+         .write.partitionBy("outcome").parquet(path))
+        versions.complete(spark, path)
+        point_table(spark, f"{ACCEPTED}.{name}", f"{path}/outcome={ACCEPTED}", feed.schema)
+        point_table(spark, f"{REJECTED}.{name}", f"{path}/outcome={REJECTED}", StructType([*feed.schema, StructField("reason", StringType())]))
+        counts.append((name, *[seen.get[c] for c in ("read", "accepted", MISSING_VALUE, REPEATED_KEY)]))
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, accepted_rows bigint, missing_value_rows bigint, "
+                                         "repeated_key_rows bigint")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header; NULL is an empty field, timestamps are ISO text without zone."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
@@ -129,6 +167,26 @@ RAW_LOAD_STATUS_SQL = "\nUNION ALL\n".join(
 CSV_EXPORT_STATUS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
 
+# Columns besides the first that a row of a raw feed must fill.
+REQUIRED_VALUES = {
+    "delivery_partners": ["store_id"],
+    "delivery_orders": ["customer_id", "store_id"],
+    "order_items": ["order_id", "product_id"],
+    "order_issues": ["order_id"],
+    "marketing_spend": ["date", "channel"],
+}
+
+
+def _sorted_feed_sql(name: str) -> str:
+    key = RAW_SCHEMAS[name].fieldNames()[0]
+    whole = " AND ".join(f"{c} IS NOT NULL" for c in [key, *REQUIRED_VALUES.get(name, [])])
+    return (f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(DISTINCT {key}) FILTER (WHERE {whole}) AS accepted_rows, "
+            f"count(*) FILTER (WHERE NOT ({whole})) AS missing_value_rows, "
+            f"count(*) FILTER (WHERE {whole}) - count(DISTINCT {key}) FILTER (WHERE {whole}) AS repeated_key_rows FROM {name}")
+
+
+QUARANTINE_COUNTS_SQL = "\nUNION ALL\n".join(map(_sorted_feed_sql, RAW_TABLES))
+
 STAGING_VIEWS = ["stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_dark_stores",
                  "stg_delivery_partners", "stg_order_issues", "stg_events", "stg_marketing_spend"]
 

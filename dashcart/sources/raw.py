@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .schemas import RAW_SCHEMAS
 
+# What a missing file, a file in another format or damaged rows raise; some failed jobs arrive unconverted.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{table}.{fmt}")

@@ -8,7 +8,7 @@ for DuckDB over the raw tables registered as views under their own names.
 from __future__ import annotations
 
 from .operators import (checks, churn, customers, dates, metrics, operations, orders, products, quality, repeat_business,
-                        staging, utilities)
+                        sessions, staging, utilities)
 from .plans import questions, rebuild, reports
 from .sources import io
 from .streaming import incremental
@@ -85,6 +85,7 @@ def reference_sql() -> dict[str, str]:
         "churn_training_set": churn.CHURN_TRAINING_SQL,
         "streaming_daily_conversion": metrics.DAILY_FUNNEL_SQL,
         "streaming_store_daily": incremental.STORE_DAY_TOTALS_SQL,
+        "session_conversion": sessions.SESSION_CONVERSION_SQL,
         "cohort_retention": repeat_business.COHORT_RETENTION_SQL,
         "basket_affinity": repeat_business.BASKET_AFFINITY_SQL,
         "pivot_values": utilities.STATUS_PIVOT_SQL,
@@ -127,6 +128,7 @@ def reference_sql() -> dict[str, str]:
         "adhoc_sql": questions.DELIVERED_REVENUE_BY_CITY_SQL,
         "dim_date": dates.CALENDAR_SQL,
         "load_raw_tables": io.RAW_LOAD_STATUS_SQL,
+        "quarantine_feeds": io.QUARANTINE_COUNTS_SQL,
         "export_tables_csv": io.CSV_EXPORT_STATUS_SQL,
         "publish_staging": io.STAGING_STATUS_SQL,
         "warehouse_rebuild": rebuild.REBUILD_STATUS_SQL,

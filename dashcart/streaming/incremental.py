@@ -22,11 +22,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expr import MONEY, round_money
+from ..functions.expr import round_money
 from ..functions.session import checkpoint_dir
 from ..operators import metrics, staging
 from ..operators.orders import DELIVERED
 from ..sources.schemas import RAW_SCHEMAS
+from ..sources.versions import exists
 
 
 def job_folder(spark: SparkSession, name: str, source: str) -> str:
@@ -60,6 +61,11 @@ def _run(query_df: DataFrame, batch_fn, ckpt: str) -> None:
     q.awaitTermination()
 
 
+def _result(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The result table so far, with the columns of ``empty``; no rows if the stream never held any."""
+    return spark.read.parquet(path).select(*empty.columns) if exists(spark, path) else empty
+
+
 def streaming_daily_conversion(spark: SparkSession, source: str, base: str | None = None,
                                max_files: int | None = None) -> DataFrame:
     """Keep the daily funnel current over a clickstream folder read as a stream; returns the result table."""
@@ -86,10 +92,9 @@ def streaming_daily_conversion(spark: SparkSession, source: str, base: str | Non
         part.unpersist()
 
     _run(events, batch, os.path.join(base, "checkpoint"))
-    cols = ["event_date", "total_events", "unique_visitors", "page_viewers", "add_to_carters", "reorder_clickers",
-            "purchasers", "view_to_cart_pct", "overall_conversion_pct", "cart_to_purchase_pct",
-            "reorder_click_rate_pct"]
-    return spark.read.parquet(result).select(*cols)
+    # An empty feed leaves no result files, so the columns come from the plan over no rows.
+    empty = metrics.daily_conversion(staging.clean_events(spark.createDataFrame([], RAW_SCHEMAS["app_events"])))
+    return _result(spark, result, empty)
 
 
 def streaming_store_daily(spark: SparkSession, source: str, base: str | None = None,
@@ -116,8 +121,8 @@ def streaming_store_daily(spark: SparkSession, source: str, base: str | None = N
         part.unpersist()
 
     _run(orders, batch, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(result).select("order_date", "store_id", "total_orders", "delivered_orders",
-                                             F.col("delivered_revenue").cast(MONEY).alias("delivered_revenue"))
+    return _result(spark, result, spark.createDataFrame([], "order_date date, store_id string, total_orders long, "
+                                                            "delivered_orders long, delivered_revenue decimal(18,2)"))
 
 
 # Reference SQL (DuckDB over the raw tables, staging CTEs added by the staging module) for the final result.
