@@ -75,6 +75,31 @@ DIM_PRODUCT_COLUMNS = [
     "sales_performance", "margin_health"]
 
 
+def profit_at_past_costs(items: DataFrame, orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Monthly profit per product, every delivered line charged the cost price valid when it was ordered.
+
+    ``costs`` holds ``product_id``, ``cost_price``, ``valid_from`` (inclusive) and
+    ``valid_to`` (exclusive, NULL: still valid). A product's periods must not
+    overlap but may leave gaps; lines in a gap count as uncosted. Lines and
+    orders loaded twice count once. Lines are dealt out by order for both the
+    repeats and the join; the join with the periods keeps one row per line, so
+    adaptive execution can split a best-seller's lines.
+    """
+    delivered = (orders.where(F.col("order_status") == DELIVERED).select("order_id", "order_timestamp")
+                 .dropDuplicates(["order_id"]))
+    lines = items.repartition("order_id").dropDuplicates(["order_id", "item_id"]).join(delivered, "order_id")
+    periods = costs.where(F.col("cost_price").isNotNull()).select(
+        F.col("product_id").alias("_product"), F.col("cost_price").cast(MONEY).alias("_cost"), "valid_from", "valid_to")
+    at = F.col("order_timestamp")
+    valid = (F.col("product_id") == F.col("_product")) & (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    costed, zero = F.col("_cost").isNotNull(), F.lit(0).cast(MONEY)
+    revenue = F.coalesce("line_revenue", zero)
+    return (lines.join(periods, valid, "left").groupBy("product_id", F.to_date(F.trunc(at, "month")).alias("month_start"))
+            .agg(F.sum("quantity").alias("units"), round_money(F.sum(revenue)).alias("revenue"),
+                 F.coalesce(F.sum(F.when(~costed, F.col("quantity"))), F.lit(0)).cast("bigint").alias("uncosted_units"),
+                 round_money(F.sum(F.when(costed, revenue - F.col("quantity").cast("decimal(20,0)") * F.col("_cost")))).alias("gross_profit")))
+
+
 def dim_products(products: DataFrame, profitability: DataFrame) -> DataFrame:
     """Every catalogue product with measures (0 when unsold) and shelf-life, price, sales and margin labels."""
     measures = profitability.select(

@@ -15,7 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import checks, churn, customers, operations, orders, quality, repeat_business, sessions, utilities
+from ..operators import (audience, checks, churn, customers, neighbours, operations, orders, quality, repeat_business, sessions, store_days,
+                         utilities)
 from ..sources import io
 from ..sources.raw import READ_ERRORS, RawTables, read_raw
 from ..sources.schemas import RAW_TABLES
@@ -211,6 +212,12 @@ def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_business.basket_affinity(w.stg_order_items, w.stg_orders)
 
 
+def active_customers(spark: SparkSession, folder: str, start=dt.date(2024, 1, 1), end=dt.date(2026, 6, 30)) -> DataFrame:
+    """Different customers per day, week and 30 days. Daily summaries are stored, from which ``audience.active_customers`` answers other ranges."""
+    sketches = _published(audience.daily_customer_sketches(_w(spark, folder).stg_orders), "metrics", "daily_customer_sketches")
+    return audience.active_customers(sketches, to_date(start), to_date(end))
+
+
 # products, stores, riders ----------------------------------------------------
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _w(spark, folder).product_sales
@@ -240,6 +247,16 @@ def dim_stores(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, normalize_
     return _published(_w(spark, folder, as_of).dim_dark_stores_for(normalize_store_ids), "marts", "dim_dark_stores")
 
 
+def unusual_store_days(spark: SparkSession, folder: str, start=dt.date(2024, 1, 1), end=dt.date(2026, 6, 30)) -> DataFrame:
+    """Orders per store and day beside what is normal for the weekday."""
+    return store_days.unusual_store_days(_w(spark, folder).stg_orders, to_date(start), to_date(end))
+
+
+def nearest_stores(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k nearest other dark stores of every store, in any city."""
+    return neighbours.nearest_sites(_w(spark, folder).stg_dark_stores, k)
+
+
 def rider_stats(spark: SparkSession, folder: str) -> DataFrame:
     return operations.rider_stats(_w(spark, folder).stg_orders)
 

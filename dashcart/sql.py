@@ -7,8 +7,8 @@ for DuckDB over the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from .operators import (checks, churn, customers, dates, metrics, operations, orders, products, quality, repeat_business,
-                        sessions, staging, utilities)
+from .operators import (checks, churn, customers, dates, metrics, neighbours, operations, orders, products, quality,
+                        repeat_business, sessions, staging, store_days, utilities)
 from .plans import questions, rebuild, reports
 from .sources import io
 from .streaming import incremental
@@ -85,6 +85,8 @@ def reference_sql() -> dict[str, str]:
         "churn_training_set": churn.CHURN_TRAINING_SQL,
         "streaming_daily_conversion": metrics.DAILY_FUNNEL_SQL,
         "streaming_store_daily": incremental.STORE_DAY_TOTALS_SQL,
+        "unusual_store_days": store_days.UNUSUAL_STORE_DAYS_SQL,
+        "nearest_stores": neighbours.NEAREST_STORES_SQL,
         "session_conversion": sessions.SESSION_CONVERSION_SQL,
         "cohort_retention": repeat_business.COHORT_RETENTION_SQL,
         "basket_affinity": repeat_business.BASKET_AFFINITY_SQL,
