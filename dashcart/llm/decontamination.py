@@ -99,23 +99,23 @@ def find_benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_
                           min_score: float = 0.5) -> DataFrame:
     """One row per document and benchmark item it holds: ``id_col``, ``item_id``, ``score`` (up to 1) and ``end_word``.
 
-    Seeds are the ``width``-word n-grams that at most ``max_items`` test items
-    share. Where the more common ones cover enough of an item to reach
-    ``min_score`` by themselves, as a passage with many questions does, they are
-    seeds of that item too. Null and empty
-    texts, and items under ``width`` words, match nothing. Repeated rows of one
+    Seeds are all ``width``-word n-grams that at most ``max_items`` test items
+    share. Of the more common ones, the rarest among every ``width`` neighbours is
+    a seed too, however many items share it. So each run of ``2 * width - 1``
+    copied words has a seed, also in passages that many items share, while
+    phrases with which many items merely open do not pair them all with every
+    text. Null and empty texts, and items under ``width`` words, match nothing. Repeated rows of one
     id count once. An empty table on either side gives no rows.
     """
     spark = docs.sparkSession
     tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).where("item is not null").distinct()
     grams = reliable_checkpoint(tests.mapInArrow(_ngram_rows(width), "item_id long, seed long, place long, n_words long"))
     spread = grams.join(grams.groupBy("seed").agg(F.count_distinct("item_id").alias("shared")), "seed")
-    after = F.lead("place").over(Window.partitionBy("item_id", "n_words").orderBy("place")) - F.col("place")
-    covered = (spread.where(F.col("shared") > max_items).withColumn("_new", F.least(F.lit(width), F.coalesce(after, F.lit(width))))
-               .groupBy("item_id", "n_words").agg(F.sum("_new").alias("_covered"))
-               .where(F.col("_covered") >= F.col("n_words") * F.lit(min_score)).select("item_id").distinct())
+    by_place = Window.partitionBy("item_id", "n_words").orderBy("place")
+    rarest = F.min(F.struct("shared", "place", "seed")).over(by_place.rowsBetween(1 - width, 0))
+    whole = (F.col("place") >= width - 1) | F.lead("place").over(by_place).isNull()
     chosen = spread.where(F.col("shared") <= max_items).select("seed", "item_id").unionByName(
-        spread.where(F.col("shared") > max_items).join(covered, "item_id").select("seed", "item_id")).distinct()
+        spread.select("item_id", F.when(whole, rarest["seed"]).alias("seed")).where("seed is not null")).distinct()
     # All n-grams of a shared passage belong to the same items. Such a group meets a document once, not once per n-gram.
     owners = chosen.groupBy("seed").agg(F.bit_xor(F.xxhash64("item_id")).alias("_mark"), F.count(F.lit(1)).alias("_size"))
     seeds = reliable_checkpoint(owners.select("seed", F.xxhash64("_mark", "_size").alias("group")))

@@ -36,12 +36,16 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
 # Parts of a text, which never are the container of a whole article.
 PARTS = {"p", "li", "blockquote", "pre", "ul", "ol", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "figure",
          "figcaption", "details", "summary", "address", "header", "h1", "h2", "h3", "h4", "h5", "h6"}
+ARTICLE = "article"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody", "tfoot"}
+# Hidden parts that may stand inside a line of text.
+INLINE_HIDDEN = HIDDEN - BLOCKS - VOID - set(RAW)
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead"
                    r"|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|respond|share|sharing"
                    r"|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+# A quote opens a value only after an equals sign; a stray one is an ordinary character of the tag.
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*(?:\"|$)|=\s*'[^']*(?:'|$)|[^>])*+)(?:>|$)", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?…]")
@@ -57,11 +61,17 @@ def _without_side_parts(found: list[tuple[tuple[str, ...], str, dict[int, str]]]
     for _, size, parts in prose:
         for part in parts:
             held[part] += size
-    titles = [parts for path, _, parts in found if path and path[-1].split(".")[0] == "h1"]
     total = sum(size for _, size, _ in prose)
+
+    def around(parts: dict[int, str]) -> dict[int, str]:
+        """The side parts that count for a block: an article with most of the page's prose is free of those outside it."""
+        start = max((part for part, tag in parts.items() if tag == ARTICLE and 2 * held[part] > total), default=-1)
+        return {part: tag for part, tag in parts.items() if part > start and tag != ARTICLE}
+
+    titles = [parts for path, _, parts in found if path and path[-1].split(".")[0] == "h1"]
     wrappers = {part for _, _, parts in prose for part, tag in parts.items()
                 if 2 * held[part] > total and (tag == "form" or all(part in t for t in titles))}
-    return [(path, text) for path, text, parts in found if parts.keys() <= wrappers]
+    return [(path, text) for path, text, parts in found if around(parts).keys() <= wrappers]
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -98,7 +108,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             end = re.compile(rf"</{tag}\s*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in BLOCKS or tag in HIDDEN:
+        if tag in INLINE_HIDDEN:
+            end = None if m[3].endswith("/") else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            at = end.end() if end else at
+            continue
+        if tag in BLOCKS or tag in HIDDEN and tag not in VOID:
             flush()
         if tag in VOID:
             if tag == "br":
@@ -112,10 +126,12 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             noisy = bool(NOISE.search(names))
             hidden = bool(stack and stack[-1][2]) or (tag in HIDDEN and tag != "form") or (tag == "header" and not inside)
             sides = stack[-1][3] if stack else {}
-            if tag == "main" or tag == "article" and not inside and not noisy:
-                hidden, sides = hidden and tag != "main", {}
-            elif tag == "form" or noisy and tag not in ("html", "body", "article"):
-                sides = sides | {at: tag}
+            if tag == "main":
+                hidden, sides = False, {}
+            elif tag == "form" or noisy and tag not in ("html", "body"):
+                sides = sides | {at: "side part" if tag == ARTICLE else tag}
+            elif tag == ARTICLE:
+                sides = sides | {at: ARTICLE}
             stack.append((tag, tag + ("." + names.split()[0].lower() if names else ""), hidden, sides))
     parts.append(page[at:])
     flush()

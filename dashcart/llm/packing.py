@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+LONG_BLANK = 10_000
+BLANK_RUN = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
 
 
 class ByteTokenizer:
     """Ids of ``<name>.json`` in a tokenizer folder.
 
     The same vocabulary lies beside it as ranks, which ``tiktoken`` encodes
-    several times faster. A text that spells out the special token goes to the
-    ``tokenizers`` library, which knows it.
+    several times faster. Two kinds of text go to the ``tokenizers`` library: those
+    that spell out the special token, which it knows, and those with very long
+    runs of white space, on which the faster one runs out of stack.
     """
 
     def __init__(self, folder: str | None = None, name: str = "byte_bpe_50k"):
@@ -43,7 +47,7 @@ class ByteTokenizer:
         self.full = None
 
     def encode(self, text: str) -> list[int]:
-        if SPECIAL not in text:
+        if SPECIAL not in text and not (len(text) >= LONG_BLANK and BLANK_RUN.search(text)):
             return self.fast.encode_ordinary(text)
         if self.full is None:
             from tokenizers import Tokenizer

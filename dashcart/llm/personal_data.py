@@ -158,11 +158,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
                        base_spans(whole).alias("_base"))
     more = reliable_checkpoint(discovered_spans(thin, **bootstrap))
     small = more.limit(broadcast_rows + 1).count() <= broadcast_rows
-    keyed = rows.withColumns({"_hash": F.xxhash64(whole), "pii_base": base_spans(whole)})
-    joined = keyed.join((F.broadcast(more) if small else more).withColumnRenamed("_hash", "_own_hash"),
-                        F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_own_hash")), "left")
-    every = F.sort_array(F.concat("pii_base", F.coalesce("_more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
-    return joined.withColumn("pii_spans", every).drop("_hash", "_own_hash", "_id", "_more")
+    # The documents may have columns of any name, so those of the join are told apart by a prefix.
+    added = more.select(*[F.col(c).alias(f"__pii{c}") for c in more.columns])
+    keyed = rows.withColumns({"__pii_key": F.xxhash64(whole), "pii_base": base_spans(whole)})
+    joined = keyed.join(F.broadcast(added) if small else added,
+                        F.col(id_col).eqNullSafe(F.col("__pii_id")) & (F.col("__pii_key") == F.col("__pii_hash")), "left")
+    every = F.sort_array(F.concat("pii_base", F.coalesce("__pii_more", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
+    return joined.withColumn("pii_spans", every).drop("__pii_key", *added.columns)
 
 
 def count_kind(spans: Column, number: int) -> Column:
