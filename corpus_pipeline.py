@@ -16,8 +16,11 @@ from dashcart.llm import decontamination, line_quality, near_duplicates, packing
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failing lines, and the documents that fail the text rules or lose too much."""
-    kept = line_quality.score_lines(docs).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    # The whole row travels as one column, so that no column of the corpus meets one of the statistics.
+    rows = docs.select("text", F.struct("*").alias("document"))
+    kept = line_quality.score_lines(rows).where("kept")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return kept.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
