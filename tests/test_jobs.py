@@ -133,14 +133,14 @@ def test_rebuild_twice_gives_identical_tables(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     first = {(r["layer"], r["table_name"], r["rows"]) for r in jobs.warehouse_rebuild(spark, folder, scratch)
              .collect()}
-    fact1 = spark.read.parquet(os.path.join(scratch, "marts", "fact_orders")).cache()
-    fact1.count()
+    fact1 = io.stored_table(spark, scratch, "marts", "fact_orders")
     second = {(r["layer"], r["table_name"], r["rows"]) for r in jobs.warehouse_rebuild(spark, folder, scratch)
               .collect()}
-    fact2 = spark.read.parquet(os.path.join(scratch, "marts", "fact_orders"))
+    fact2 = io.stored_table(spark, scratch, "marts", "fact_orders")
+    assert fact1.inputFiles() != fact2.inputFiles()
     assert first == second and len(first) == 25
     assert fact1.exceptAll(fact2).count() == 0
-    tests = spark.read.parquet(os.path.join(scratch, "tests", "run_checks"))
+    tests = io.stored_table(spark, scratch, "tests", "run_checks")
     assert tests.count() == 62
 
 
