@@ -71,7 +71,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(*toxicity.training_sample(docs, labels))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
-                         F.size("spans").alias("n_spans"))
+                         F.size("spans").alias("n_spans"), "spans")
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,23 @@
 
 Only documents carry labels, so token labels are derived first: words and word
 beginnings that are over-represented in toxic documents, by a likelihood-ratio
-test, mark the tokens of toxic documents. A chain with the states "fine" and
-"toxic" is trained on these sequences. For every document, forward-backward
-gives each word's probability of being toxic; a document's score is a logistic
-function of its strongest word and of the expected number of toxic words.
-
-The model is fitted on the driver from a bounded sample of labelled documents;
-scoring reads every text whole, in passages of 64 words.
+test, mark the tokens of toxic documents. A beginning that is harmless once may
+mark a toxic text where several words share it, so that counts as a cue of its own. A chain
+with the states "fine" and "toxic" is trained on these sequences. For every document,
+forward-backward gives each word's probability of being toxic; a document's score is a
+logistic function of its strongest word and of the expected number of toxic words.
+
+The model is fitted on the driver from a bounded sample of labelled documents.
+Scoring reads every text whole. For speed it works on passages of 64 words side
+by side, and hands each passage the chain's state before and after it, so the
+result is that of one chain over the whole text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +31,11 @@ PASSAGE = 64
 BEGINNINGS = (4, 5, 6)
 
 
+def _words(text: str) -> list[str]:
+    """Lower-cased words. Each is lower-cased alone, as that can change a text's length and its word borders."""
+    return [w.lower() for w in WORD.findall(text)]
+
+
 def _cues(word: str) -> list[str]:
     """The word itself, and its beginnings marked with a star."""
     return [word, *[word[:n] + "*" for n in BEGINNINGS if len(word) >= n]]
@@ -35,7 +43,11 @@ def _cues(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the chain (``cues``, ``bias``, ``moves`` between states) and of the document score."""
+    """Weights of the chain (``cues``, ``bias``, ``moves`` between states) and of the document score.
+
+    A cue is a word, a beginning (``abcd*``) or a beginning that several words of the text share (``abcd**``).
+    A word counts for the first cue that it fits.
+    """
 
     cues: dict[str, float] = field(default_factory=dict)
     bias: float = -6.0
@@ -47,31 +59,56 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(a + b * top + c * np.log1p(expected))))
 
 
-class _Emissions(dict):
-    """Score of each word for the toxic state, remembered for a bounded number of words."""
+class _CueFinder(dict):
+    """Finds the first fitting cue of each word; remembers a bounded number of words between calls."""
 
-    def __init__(self, model: ToxicityModel, most: int = 200_000):
+    def __init__(self, cues: Iterable[str], most: int = 200_000):
         super().__init__()
-        self.model, self.most = model, most
+        self.place = {c: i for i, c in enumerate(cues)}
+        self.none, self.most = len(self.place), most
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = self.model.bias + max([0.0, *[self.model.cues[c] for c in _cues(word) if c in self.model.cues]])
+    def __missing__(self, word: str) -> tuple[int, int]:
+        own = _cues(word)
+        value = self[word] = (min(self.place.get(c, self.none) for c in own),
+                              min([self.place.get(c + "*", self.none) for c in own[1:]], default=self.none))
         return value
 
+    def find(self, tokens: list[list[str]]) -> np.ndarray:
+        """Place of every word's cue in the list of cues, or the list's length for none."""
+        if len(self) > self.most:
+            self.clear()
+        counts = [len(ws) for ws in tokens]
+        alone, shared = np.array([self[w] for ws in tokens for w in ws], int).reshape(-1, 2).T
+        at = np.flatnonzero(shared < self.none)
+        if len(at):
+            text = np.repeat(np.arange(len(tokens)), counts)[at]
+            _, group, size = np.unique(text * self.none + shared[at], return_inverse=True, return_counts=True)
+            at = at[size[group] >= 2]
+            alone[at] = np.minimum(alone[at], shared[at])
+        return alone
 
-def marginals(emissions: np.ndarray, real: np.ndarray, moves: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
+
+def _emissions(model: ToxicityModel, finder: _CueFinder, tokens: list[list[str]]) -> np.ndarray:
+    """Score of every word for the toxic state."""
+    return model.bias + np.array([*model.cues.values(), 0.0])[finder.find(tokens)]
+
+
+def marginals(emissions: np.ndarray, real: np.ndarray, moves: tuple[float, float], before: np.ndarray | float = 1.0,
+              after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward for many passages at once (rows: passages, columns: words).
 
     Returns the probability of the toxic state per word, and of staying in it
     from the word before. ``real`` is false for padding after a passage's end.
+    ``before`` and ``after`` (rows: states, columns: passages) weigh the states of
+    the first and last word by the text around the passage.
     """
     n, steps = emissions.shape
     pot = np.where(real, np.exp(np.clip(emissions, -30, 30)), 1.0)
     enter, stay = np.exp(moves[0]), np.exp(moves[1])
     forward, backward = np.empty((2, n, steps)), np.ones((2, n, steps))
     forward[0, :, 0], forward[1, :, 0] = 1.0, np.where(real[:, 0], pot[:, 0], 0.0)
+    forward[:, :, 0] *= before
+    backward[:, :, -1] *= after
     forward[:, :, 0] /= forward[:, :, 0].sum(0)
     for t in range(1, steps):
         fine, toxic = forward[:, :, t - 1]
@@ -102,6 +139,34 @@ def _passages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first[:-1] * PASSAGE, counts) + within, first
 
 
+def _surroundings(grid: np.ndarray, real: np.ndarray, first: np.ndarray, moves: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
+    """What the text before and after each passage says about the states of its first and last word."""
+    before, after = np.ones((2, len(grid))), np.ones((2, len(grid)))
+    rows = np.diff(first)
+    long = np.flatnonzero(np.repeat(rows > 1, rows))
+    if not len(long):
+        return before, after
+    step = np.array([[1.0, np.exp(moves[0])], [1.0, np.exp(moves[1])]])
+    pot = np.where(real[long], np.exp(np.clip(grid[long], -30, 30)), 0.0)
+    through = np.zeros((len(grid), 2, 2))  # from the first word's state to the last word's, up to a factor
+    part = np.zeros((len(long), 2, 2))
+    part[:, 0, 0], part[:, 1, 1] = 1.0, pot[:, 0]
+    for t in range(1, grid.shape[1]):
+        part = part @ step
+        part[:, :, 1] *= pot[:, t, None]
+        part /= part.sum((1, 2), keepdims=True)
+    through[long] = part
+    for k in range(1, rows.max()):
+        at = first[:-1][rows > k] + k
+        state = np.einsum("sn,nse->ne", before[:, at - 1], through[at - 1]) @ step
+        before[:, at] = (state / state.sum(1, keepdims=True)).T
+    for k in range(rows.max() - 1, 0, -1):
+        at = first[:-1][rows > k] + k
+        state = np.einsum("nse,en->ns", through[at], after[:, at]) @ step.T
+        after[:, at - 1] = (state / state.sum(1, keepdims=True)).T
+    return before, after
+
+
 def word_probabilities(model: ToxicityModel, emissions: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability of being toxic for every word of several documents, given the documents' word counts."""
     place, first = _passages(counts)
@@ -110,7 +175,8 @@ def word_probabilities(model: ToxicityModel, emissions: np.ndarray, counts: np.n
     grid[place], real[place] = emissions, True
     if not len(grid):
         return grid
-    return marginals(grid.reshape(-1, PASSAGE), real.reshape(-1, PASSAGE), model.moves)[0].reshape(-1)[place]
+    grid, real = grid.reshape(-1, PASSAGE), real.reshape(-1, PASSAGE)
+    return marginals(grid, real, model.moves, *_surroundings(grid, real, first, model.moves))[0].reshape(-1)[place]
 
 
 def _summaries(p: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,31 +199,39 @@ def _unrelated(tokens: list[list[str]], run: int = 8) -> list[int]:
     return kept
 
 
-def fit(texts: list[str], toxic: list[int], min_evidence: float = 30.0, steps: int = 50, passages: int = 3000) -> ToxicityModel:
-    """Fit the chain and the document score to labelled texts. Without both labels, the model keeps its low default scores."""
-    model, tokens = ToxicityModel(), [WORD.findall(t.lower()) for t in texts]
-    kept = _unrelated(tokens)
-    tokens, labels = [tokens[i] for i in kept], np.array([toxic[i] for i in kept], int)
-    if not 0 < labels.sum() < len(labels):
-        return model
+def _strong_cues(tokens: list[list[str]], labels: np.ndarray, min_evidence: float) -> list[str]:
+    """Cues that stand mostly in toxic texts, strongest first."""
     seen = (Counter(), Counter())
     for words, label in zip(tokens, labels, strict=True):
-        seen[label].update({c for w in set(words) for c in _cues(w)})
+        found = {c for w in set(words) for c in _cues(w)}
+        shared = Counter(w[:n] for w in words for n in BEGINNINGS if len(w) >= n)
+        seen[label].update(found | {b + "**" for b, n in shared.items() if n >= 2})
     share = labels.mean()
     strong = {}
     for cue, a in seen[1].items():
         b = seen[0][cue]
         rate = a / (a + b)
         evidence = 2 * (a * np.log(rate / share) + (b * np.log((1 - rate) / (1 - share)) if b else 0.0))
-        if rate > max(0.9, share) and evidence >= min_evidence:
+        if rate > max(0.7 if cue.endswith("**") else 0.9, share) and evidence >= min_evidence:
             strong[cue] = evidence
+    return sorted(strong, key=lambda c: (-strong[c], c))
+
+
+def fit(texts: list[str], toxic: list[int], min_evidence: float = 30.0, steps: int = 50, passages: int = 3000) -> ToxicityModel:
+    """Fit the chain and the document score to labelled texts. Without both labels, the model keeps its low default scores.
+
+    ``min_evidence`` is the least likelihood ratio (twice its logarithm) of a cue. The chain learns from at most
+    ``passages`` passages of 64 words with a cue and as many without; the cues and the document score use all texts.
+    """
+    model, tokens = ToxicityModel(), [_words(t) for t in texts]
+    kept = _unrelated(tokens)
+    tokens, labels = [tokens[i] for i in kept], np.array([toxic[i] for i in kept], int)
+    if not 0 < labels.sum() < len(labels):
+        return model
+    strong = _strong_cues(tokens, labels, min_evidence)
     counts = np.array([len(w) for w in tokens])
-    cue_of = {c: i + 1 for i, c in enumerate(strong)}
-    best: dict[str, int] = {}
-    for w in {w for ws in tokens for w in ws}:
-        known = [c for c in _cues(w) if c in strong]
-        best[w] = cue_of[max(known, key=strong.get)] if known else 0
-    cue = np.array([best[w] for ws in tokens for w in ws], int)
+    finder = _CueFinder(strong)
+    cue = (finder.find(tokens) + 1) % (len(strong) + 1)  # 0 for none
     place, first = _passages(counts)
     target = (cue > 0) & (np.repeat(labels, counts) == 1)
     # Passages without a cue all look alike, so a few of them are enough to learn the background.
@@ -180,10 +254,9 @@ def fit(texts: list[str], toxic: list[int], min_evidence: float = 30.0, steps: i
                                 np.bincount(grid.reshape(-1), error.reshape(-1), len(strong) + 1)[1:]]) - 0.1 * weights
         speed, spread = 0.9 * speed + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights += 0.3 * (speed / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    model = ToxicityModel({c: float(weights[i + 2]) for c, i in cue_of.items()}, float(weights[0]),
+    model = ToxicityModel({c: float(w) for c, w in zip(strong, weights[3:], strict=True)}, float(weights[0]),
                           (float(weights[1]), float(weights[2])))
-    scores = _Emissions(model)
-    p = word_probabilities(model, np.array([scores[w] for ws in tokens for w in ws]), counts)
+    p = word_probabilities(model, _emissions(model, finder, tokens), counts)
     top, expected = _summaries(p, counts)
     x = np.column_stack([np.ones(len(labels)), top, np.log1p(expected)])
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -214,24 +287,21 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     Null and empty texts get the score of a text without toxic words. Repeated rows are scored alike.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emissions = _Emissions(model)
+        finder = _CueFinder(model.cues)
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                texts = [(t or "").lower() for t in part.column(1).to_pylist()]
-                tokens = [WORD.findall(t) for t in texts]
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                tokens = [_words(t) for t in texts]
                 counts = np.array([len(w) for w in tokens])
-                values = np.fromiter((emissions[w] for ws in tokens for w in ws), float, int(counts.sum()))
-                p = word_probabilities(model, values, counts)
+                p = word_probabilities(model, _emissions(model, finder, tokens), counts)
                 top, expected = _summaries(p, counts)
                 ends = np.cumsum(counts)
                 spans: list[list[dict]] = [[] for _ in texts]
                 for i in np.flatnonzero(top >= 0.5):
-                    # Lower-casing can change a text's length, so places are taken from the text itself.
-                    places = [m.span() for m in WORD.finditer(part.column(1)[int(i)].as_py())]
+                    places = [m.span() for m in WORD.finditer(texts[i])]
                     own = p[ends[i] - counts[i]:ends[i]]
-                    if len(places) == len(own):
-                        spans[i] = [{"start": places[k][0], "end": places[k][1], "probability": own[k]} for k in np.flatnonzero(own >= 0.5)]
+                    spans[i] = [{"start": places[k][0], "end": places[k][1], "probability": own[k]} for k in np.flatnonzero(own >= 0.5)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(model.document_score(top, expected)),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])))],
