@@ -6,6 +6,10 @@ wrapped sentences and permission paragraphs in comment blocks are compared whole
 For a wanted coefficient t, only segments with between t/(2-t) and (2-t)/t
 times a template's number of bigrams can reach it, so the rest are never
 compared with that template.
+
+Some licences differ in one word that changes what is allowed. A segment
+therefore only counts for a template if both name the same conditions, such as
+non-commercial use, and if it holds the template's version number.
 """
 
 from __future__ import annotations
@@ -15,6 +19,15 @@ from pyspark.sql import functions as F
 
 from .columns import any_of, let
 
+# Words that tell related licences apart, in full and as abbreviations.
+CONDITIONS = ["affero", "lesser", "nc", "nd", "noncommercial", "noderivatives", "sa", "sharealike"]
+
+# The six Creative Commons licences with attribution.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # Notices as their licences word them, one per form in common use.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,26 +40,24 @@ TEMPLATES = [
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
             "conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-            "option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *[(f"GPL-{v}.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                     f"Public License as published by the Free Software Foundation, either version {v} of the License, or (at your "
+                     "option) any later version.") for v in (3, 2)],
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
-             "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
-             "option) any later version."),
+    *[("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+               f"Public License as published by the Free Software Foundation; either version {v} of the License, or (at your "
+               "option) any later version.") for v in ("2.1", "3")],
     ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
              "option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {full} 4.0 International License.")
+      for short, full in CREATIVE_COMMONS.items()],
+    *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS],
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC0-1.0", "Released under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
@@ -54,7 +65,10 @@ TEMPLATES = [
 
 
 def _normalised(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Lower-cased words with one blank between them; conditions are spelled as one word."""
+    words = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    joined = F.regexp_replace(words, r"\b(non|share) (commercial|alike)\b", "$1$2")
+    return F.regexp_replace(joined, r"\bno ?deriv(s|atives?|ative works)\b", "noderivatives")
 
 
 def _bigrams(plain: Column) -> Column:
@@ -63,11 +77,24 @@ def _bigrams(plain: Column) -> Column:
         F.slice(w, F.lit(1), F.size(w) - 1), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))))))
 
 
+def _template_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
 def _template_bigrams(text: str) -> list[str]:
-    w = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    w = _template_words(text)
     return sorted(set(map(" ".join, zip(w, w[1:], strict=False))))
 
 
+def _same_terms(template: str) -> Column:
+    """Whether a segment's ``_words`` name the template's conditions, no others, and its version."""
+    words = _template_words(template)
+    conditions = " ".join(c for c in CONDITIONS if c in words)
+    same = F.col("_conditions") == conditions
+    version = next((w for w in words if w.isdigit()), None)
+    return same if version is None else same & F.array_contains("_words", version)
+
+
 def _anchors(templates: list[list[str]], low: float) -> list[str]:
     """Few words such that every segment that can reach the coefficient with a template has one of them.
 
@@ -92,10 +119,11 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     """One row per document and licence found: ``id_col``, ``license``, ``dice`` (best) and ``notices`` (distinct segments).
 
     Null and empty texts give no rows. Repeated documents under one id count
-    once. A segment counts for its closest template only, as some licences differ
-    in a word; of templates with the same coefficient, the first in the list wins.
+    once. A segment counts for its closest template only, among those with the same
+    conditions and version; of templates with the same coefficient, the first in the list wins.
     """
-    known = [(name, _template_bigrams(t)) for name, t in (TEMPLATES if templates is None else templates)]
+    templates = TEMPLATES if templates is None else templates
+    known = [(name, _template_bigrams(t)) for name, t in templates]
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
     shortest, longest = min(len(b) for _, b in known) * low, max(len(b) for _, b in known) * high
     anchors = _anchors([b for _, b in known], low)
@@ -117,13 +145,14 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     fitting = parts.withColumn("_plain", _normalised(F.col("segment"))) \
         .withColumn("_gaps", F.length(F.regexp_replace("_plain", "[^ ]++", ""))) \
         .where((F.col("_gaps") >= shortest) & (F.col("_gaps") <= 2 * longest))
-    sized = fitting.select(id_col, "segment", _bigrams(F.col("_plain")).alias("_own")) \
-        .where(F.size("_own").between(shortest, longest) & F.arrays_overlap("_own", vocabulary))
+    sized = fitting.select(id_col, "segment", F.split("_plain", " ").alias("_words"), _bigrams(F.col("_plain")).alias("_own")) \
+        .where(F.size("_own").between(shortest, longest) & F.arrays_overlap("_own", vocabulary)) \
+        .withColumn("_conditions", F.array_join(F.array_intersect(F.array(*map(F.lit, CONDITIONS)), "_words"), " "))
 
     def dice(bigrams: list[str], name: str, place: int) -> Column:
         n = F.size("_own")
         shared = F.size(F.array_intersect("_own", F.array(*[F.lit(b) for b in bigrams])))
-        return F.when(n.between(len(bigrams) * low, len(bigrams) * high), F.struct(
+        return F.when(n.between(len(bigrams) * low, len(bigrams) * high) & _same_terms(templates[place][1]), F.struct(
             (2.0 * shared / (n + len(bigrams))).alias("dice"), F.lit(-place).alias("order"), F.lit(name).alias("license")))
 
     scored = sized.withColumn("_hit", F.array_max(F.array(*[dice(b, n, i) for i, (n, b) in enumerate(known)]))) \
