@@ -86,13 +86,12 @@ def _template_bigrams(text: str) -> list[str]:
     return sorted(set(map(" ".join, zip(w, w[1:], strict=False))))
 
 
-def _same_terms(template: str) -> Column:
-    """Whether a segment's ``_words`` name the template's conditions, no others, and its version."""
-    words = _template_words(template)
-    conditions = " ".join(c for c in CONDITIONS if c in words)
-    same = F.col("_conditions") == conditions
-    version = next((w for w in words if w.isdigit()), None)
-    return same if version is None else same & F.array_contains("_words", version)
+def _template_row(place: int, name: str, text: str) -> Column:
+    """A template as one constant value."""
+    words, bigrams = _template_words(text), _template_bigrams(text)
+    return F.struct(F.array(*map(F.lit, bigrams)).alias("bigrams"), F.lit(" ".join(c for c in CONDITIONS if c in words)).alias("conditions"),
+                    F.lit(next((w for w in words if w.isdigit()), "")).alias("version"), F.lit(-place).alias("order"),
+                    F.lit(name).alias("license"))
 
 
 def _anchors(templates: list[list[str]], low: float) -> list[str]:
@@ -149,14 +148,23 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
         .where(F.size("_own").between(shortest, longest) & F.arrays_overlap("_own", vocabulary)) \
         .withColumn("_conditions", F.array_join(F.array_intersect(F.array(*map(F.lit, CONDITIONS)), "_words"), " "))
 
-    def dice(bigrams: list[str], name: str, place: int) -> Column:
-        n = F.size("_own")
-        shared = F.size(F.array_intersect("_own", F.array(*[F.lit(b) for b in bigrams])))
-        return F.when(n.between(len(bigrams) * low, len(bigrams) * high) & _same_terms(templates[place][1]), F.struct(
-            (2.0 * shared / (n + len(bigrams))).alias("dice"), F.lit(-place).alias("order"), F.lit(name).alias("license")))
+    # One constant array of templates keeps the plan small, however many there are.
+    rows = F.array(*[_template_row(i, name, t) for i, (name, t) in enumerate(templates)])
 
-    scored = sized.withColumn("_hit", F.array_max(F.array(*[dice(b, n, i) for i, (n, b) in enumerate(known)]))) \
-        .where(F.col("_hit.dice") >= min_dice)
+    def closest(segment: Column) -> Column:
+        own, words, conditions = segment["own"], segment["words"], segment["conditions"]
+
+        def compare(t: Column) -> Column:
+            n, m = F.size(own), F.size(t["bigrams"])
+            fits = n.between(m * low, m * high) & (t["conditions"] == conditions) \
+                & ((t["version"] == "") | F.array_contains(words, t["version"]))
+            return F.when(fits, F.struct((2.0 * F.size(F.array_intersect(own, t["bigrams"])) / (n + m)).alias("dice"),
+                                         t["order"].alias("order"), t["license"].alias("license")))
+
+        return F.array_max(F.transform(rows, compare))
+
+    segment = F.struct(F.col("_own").alias("own"), F.col("_words").alias("words"), F.col("_conditions").alias("conditions"))
+    scored = sized.withColumn("_hit", let(segment, closest)).where(F.col("_hit.dice") >= min_dice)
     return (scored.groupBy(id_col, F.col("_hit.license").alias("license"), F.xxhash64("segment").alias("_segment"))
             .agg(F.max("_hit.dice").alias("dice")).groupBy(id_col, "license")
             .agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("notices")))
