@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.session import deal_out
 from .orders import FACT_ORDERS_SQL
 
 
@@ -158,10 +159,13 @@ def check_recency(df: DataFrame, col: str, by: str, as_of, n: int = 2, unit: str
 
 def check_references(child: DataFrame, col: str, parent: DataFrame, field: str, relation: str,
                      child_filter: Column | None = None, parent_filter: Column | None = None) -> DataFrame:
-    """Non-NULL child values without an exactly equal parent value, with the child rows counted."""
+    """Non-NULL child values without an exactly equal parent value, with the child rows counted.
+
+    Parent keys are dealt out over all partitions, and the counts with them.
+    """
     c = child if child_filter is None else child.where(child_filter)
     p = parent if parent_filter is None else parent.where(parent_filter)
-    keys = p.select(F.col(field).alias("child_value")).where(F.col("child_value").isNotNull()).distinct()
+    keys = deal_out(p.select(F.col(field).alias("child_value")).where(F.col("child_value").isNotNull()), "child_value").distinct()
     counts = (c.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("child_value"))
               .agg(F.count(F.lit(1)).alias("rows")))
     return counts.join(keys, "child_value", "left_anti").select(F.lit(relation).alias("relation"), "child_value", "rows")

@@ -54,3 +54,9 @@ def test_customer_statistics_keep_orders_dealt_out(spark, no_broadcast):
     stats = customers.customer_order_stats(_orders(spark), issues)
     assert "REPARTITION_BY_NUM" in _plan(stats)
     assert sum(r.total_orders for r in stats.collect()) == 75
+
+
+def test_reference_check_keeps_keys_dealt_out(spark, no_broadcast):
+    found = checks.check_references(_items(spark), "order_id", _orders(spark).where("order_id <> '1'"), "order_id", "lines")
+    assert "REPARTITION_BY_NUM" in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("lines", "1", 4)]
