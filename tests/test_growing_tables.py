@@ -60,3 +60,10 @@ def test_reference_check_keeps_keys_dealt_out(spark, no_broadcast):
     found = checks.check_references(_items(spark), "order_id", _orders(spark).where("order_id <> '1'"), "order_id", "lines")
     assert "REPARTITION_BY_NUM" in _plan(found)
     assert [tuple(r) for r in found.collect()] == [("lines", "1", 4)]
+
+
+def test_product_sales_do_not_repeat_lines_for_distinct_counts(spark, no_broadcast):
+    sales = products.product_sales(_items(spark), _orders(spark))
+    plan = _plan(sales)
+    assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan
+    assert sorted((r.product_id, r.total_orders, r.total_line_items, r.total_units_sold) for r in sales.collect()) == [("0", 75, 75, 76), ("1", 75, 75, 76)]
