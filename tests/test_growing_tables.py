@@ -67,3 +67,9 @@ def test_product_sales_do_not_repeat_lines_for_distinct_counts(spark, no_broadca
     plan = _plan(sales)
     assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan
     assert sorted((r.product_id, r.total_orders, r.total_line_items, r.total_units_sold) for r in sales.collect()) == [("0", 75, 75, 76), ("1", 75, 75, 76)]
+
+
+def test_table_health_deals_rows_out_before_comparing_keys(spark):
+    row = quality._health_row("lines", _items(spark), "item_id", ["item_id", "order_id"])
+    assert "REPARTITION_BY_NUM" in _plan(row)
+    assert tuple(row.first()) == ("lines", 202, 2, 0.0)
