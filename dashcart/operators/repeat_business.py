@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import MONEY
+from ..functions.session import deal_out
 from .orders import DELIVERED
 
 
@@ -44,9 +45,10 @@ def basket_affinity(items: DataFrame, orders: DataFrame) -> DataFrame:
     A basket is the set of products on one order's lines, however often these
     were loaded. Pairs are formed within single baskets and counted map-side, so a product on
     a tenth of all lines only adds to counts; the result is bounded by the catalogue, not by the orders.
+    Baskets are dealt out over all partitions, as a task keeps a count for every pair that it meets.
     """
     delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id")
-    lines = (items.where(F.col("quantity") > 0).join(delivered, "order_id", "left_semi")
+    lines = (items.where(F.col("quantity") > 0).join(deal_out(delivered, "order_id"), "order_id", "left_semi")
              .select("order_id", "product_id").distinct())
     pairs = (lines.withColumnRenamed("product_id", "product_a").join(lines.withColumnRenamed("product_id", "product_b"), "order_id")
              .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))

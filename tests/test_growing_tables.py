@@ -48,6 +48,12 @@ def _items(spark):
     return lines.union(lines.where(F.col("order_id").isin("1")))
 
 
+def test_baskets_are_not_gathered_in_few_tasks(spark, no_broadcast):
+    pairs = repeat_business.basket_affinity(_items(spark), _orders(spark))
+    assert "REPARTITION_BY_NUM" in _plan(pairs)
+    assert [(r.product_a, r.product_b, r.orders_together, r.orders_a) for r in pairs.collect()] == [("0", "1", 75, 75)]
+
+
 def test_customer_statistics_keep_orders_dealt_out(spark, no_broadcast):
     issues = spark.range(3).select(F.col("id").cast("string").alias("issue_id"), F.lit("1").alias("order_id"),
                                    F.lit(1).cast("decimal(18,2)").alias("refund_amount"), F.lit("Item missing").alias("issue_type"))
