@@ -79,3 +79,18 @@ def test_table_health_deals_rows_out_before_comparing_keys(spark):
     row = quality._health_row("lines", _items(spark), "item_id", ["item_id", "order_id"])
     assert "REPARTITION_BY_NUM" in _plan(row)
     assert tuple(row.first()) == ("lines", 202, 2, 0.0)
+
+
+def test_daily_revenue_shuffles_the_fact_once(spark):
+    text = [c for c in metrics.REVENUE_DAILY_KEYS if c not in ("order_date", "is_pass_member")]
+    numbers = [c for c in metrics.REVENUE_DAILY_INPUTS if c not in ("has_order_issue", "is_on_time")]
+    i = F.col("id")
+    fact = spark.range(40).select(
+        F.date_add(F.lit(dt.date(2026, 1, 1)), (i % 2).cast("int")).alias("order_date"), *[F.concat(F.lit("x"), (i % 2).cast("string")).alias(c) for c in text],
+        (i % 2 == 0).alias("is_pass_member"), i.cast("string").alias("order_id"), (i % 4).cast("string").alias("customer_sk"),
+        *[F.lit(1).cast("int" if c.startswith("is_") else "decimal(18,2)" if c in ("revenue", "discount", "delivery_fee", "refund_amount", "net_revenue")
+                        else "bigint").alias(c) for c in numbers],
+        F.lit(False).alias("has_order_issue"), F.lit(True).alias("is_on_time"))
+    daily = metrics.revenue_daily(fact)
+    assert _plan(daily).count("Exchange hashpartitioning") == 1
+    assert [(r.total_orders, r.unique_customers) for r in daily.collect()] == [(20, 2), (20, 2)]
