@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from dashcart.operators import checks, customers, metrics, products, quality, repeat_business
 from dashcart.operators.orders import DELIVERED
+from dashcart.plans import reports
+from dashcart.plans.warehouse import Warehouse
 
 
 @pytest.fixture()
@@ -62,6 +65,13 @@ def test_customer_statistics_keep_orders_dealt_out(spark, no_broadcast):
     assert sum(r.total_orders for r in stats.collect()) == 75
 
 
+def test_customer_dimension_keeps_customers_dealt_out(spark, data_dir, no_broadcast):
+    w = Warehouse(spark, f"{data_dir}/sf0.001")
+    tiers = reports.value_tiers(w.customer_ltv)
+    assert re.search(r"hashpartitioning\(customer_id#\d+, \d+\), REPARTITION_BY_NUM", _plan(tiers))
+    assert sum(r.customers for r in tiers.collect()) == w.customer_ltv.count() > 0
+
+
 def test_reference_check_keeps_keys_dealt_out(spark, no_broadcast):
     found = checks.check_references(_items(spark), "order_id", _orders(spark).where("order_id <> '1'"), "order_id", "lines")
     assert "REPARTITION_BY_NUM" in _plan(found)
